@@ -106,12 +106,15 @@ def _rollup(wh: Warehouse, facts: DataFrame, levels: Sequence[str]) -> DataFrame
     expanded = facts.select(F.explode(F.array(*variants)).alias("_r")).select("_r.*")
     m = medians(wh, expanded, ["_level", *levels], {"med_adj": "comp_adjusted"})
     spark = facts.sparkSession
-    total_key = spark.range(1).select(
-        F.lit(len(levels)).alias("_level"), *[F.lit(None).cast("string").alias(c) for c in levels]
-    )
-    total = total_key.join(m.where(F.col("_level") == len(levels)), ["_level", *levels], "left")
-    total = total.select(
-        "_level", *levels, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "med_adj_raw", "med_adj"
+    # The grand total always has a row: an empty input gives n = 0 and NULL.
+    total_key = spark.range(1).select(F.lit(len(levels)).alias("_level"))
+    computed = m.where(F.col("_level") == len(levels)).drop(*levels)
+    total = total_key.join(computed, "_level", "left").select(
+        "_level",
+        *[F.lit(None).cast("string").alias(c) for c in levels],
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        "med_adj_raw",
+        "med_adj",
     )
     return m.where(F.col("_level") < len(levels)).unionByName(total)
 
