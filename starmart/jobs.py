@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import analyses as A
 from starmart.plans import audits as Q
+from starmart.plans import reports as R
 from starmart.plans import star as S
 from starmart.plans.views import fact_build_rows, fact_geo_view as _fact_geo_view
 from starmart.plans.warehouse import (
@@ -329,3 +330,32 @@ def survey_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "survey-csv")
     write_csv(read_survey(spark, folder), path)
     return read_typed_csv(spark, path, SURVEY_SCHEMA)
+
+
+# ------------------------------------------------------- approximate variants
+
+
+def approx_trim_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    src = RawSources.load(spark, folder)
+    return Q.approx_trim_bounds(src, _geography_dimension(src))
+
+
+def approx_language_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.approx_language_reach(RawSources.load(spark, folder))
+
+
+# ------------------------------------------------------------------- batches
+
+
+def olap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight standing analyses over the warehouse, each stored as a table."""
+    return R.run_batch(spark, _wh(spark, folder), R.OLAP_ANALYSES, scratch_path(spark, "olap-report"))
+
+
+def demo_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The walkthrough analyses over the same warehouse, each stored as a table."""
+    return R.run_batch(spark, _wh(spark, folder), R.DEMO_ANALYSES, scratch_path(spark, "demo-report"))
+
+
+def language_premium(spark: SparkSession, folder: str) -> DataFrame:
+    return A.language_premium(_wh(spark, folder))

@@ -36,23 +36,37 @@ def dense_keys(
     return df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("int"))
 
 
-def sequential_keys(df: DataFrame, order_col: str, name: str) -> DataFrame:
-    """Add ``name`` = 1 + the number of rows with a smaller ``order_col``.
+def sequential_keys(
+    df: DataFrame,
+    order_by: str | Sequence[str],
+    name: str,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``name`` = 1 + the number of rows (of the same partition group) ordered before.
 
-    ``order_col`` must be unique and non-NULL; the keys are then gap-free
-    and independent of partitioning, file order or reruns.
+    The ``order_by`` columns must be unique (within a group) and non-NULL,
+    and group columns non-NULL; keys are then gap-free and independent of
+    partitioning, file order or reruns. A large group spans several sorted
+    partitions and is numbered by them in parallel.
     """
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    groups = list(partition_by)
     checkpoint_root(df.sparkSession)
-    sorted_rows = df.orderBy(F.col(order_col).asc()).withColumn("_mid", F.monotonically_increasing_id())
+    sorted_rows = df.orderBy(*[F.col(c).asc() for c in [*groups, *order]]).withColumn(
+        "_mid", F.monotonically_increasing_id()
+    )
     sorted_rows = sorted_rows.checkpoint(eager=True)
     pid = F.shiftright(F.col("_mid"), _ROW_BITS)
     within = F.col("_mid") - F.shiftleft(pid, _ROW_BITS)
     tagged = sorted_rows.withColumn("_pid", pid).withColumn("_pos", within)
-    # One row per non-empty partition: bounded by the partition count.
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(running), F.lit(0))).drop("_cnt")
-    keyed = tagged.join(F.broadcast(offsets), "_pid", "inner")
-    return keyed.withColumn(name, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long")).drop(
-        "_mid", "_pid", "_pos", "_offset"
+    # One row per (sorted partition, group) pair: at most partitions + groups rows.
+    counts = tagged.groupBy("_pid", *groups).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first")
     )
+    w = Window.partitionBy(*groups).orderBy("_pid") if groups else Window.orderBy("_pid")
+    running = w.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(running), F.lit(0))).drop("_cnt")
+    # Without groups the offsets table has one row per partition, a proven bound.
+    keyed = tagged.join(offsets if groups else F.broadcast(offsets), ["_pid", *groups], "inner")
+    key = F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(1)
+    return keyed.withColumn(name, key.cast("long")).drop("_mid", "_pid", "_pos", "_offset", "_first")

@@ -452,3 +452,29 @@ def employment_mix_by_country(wh: Warehouse) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(w)).select(
         "country_name", "employment_status", "n", "share"
     )
+
+
+def language_premium(wh: Warehouse, min_n: int = 200) -> DataFrame:
+    """Per language: users' and non-users' exact medians and the users' premium.
+
+    Non-users are all other analysable facts, including those that list no
+    language; their median comes from rank arithmetic over one global sort
+    (``complement_medians``), never from a facts-by-languages expansion.
+    """
+    from starmart.operators.quantiles import complement_medians
+
+    facts = fact_geo_view(wh, keep_fact_key=True).select("fact_key", "comp_adjusted")
+    listed = language_facts(wh, facts.select("fact_key")).select("fact_key", "language_name")
+    others = complement_medians(facts, listed, "fact_key", "comp_adjusted", "language_name")
+    users = medians(wh, language_facts(wh, facts), ["language_name"], {"med_users": "comp_adjusted"})
+    out = users.join(others, "language_name", "inner").where(
+        (F.col("n") >= min_n) & (F.col("n_others") >= min_n)
+    )
+    return out.select(
+        "language_name",
+        F.col("n").cast("long").alias("n_users"),
+        F.col("n_others").cast("long").alias("n_non_users"),
+        "med_users",
+        round_whole(F.col("med_others")).alias("med_non_users"),
+        (F.try_divide(F.col("med_users_raw"), F.col("med_others")) - F.lit(1.0)).alias("premium"),
+    )

@@ -223,3 +223,29 @@ def trim_audit(src: RawSources, geography: DataFrame) -> DataFrame:
 
 
 TRIM_PROBABILITIES = (TRIM_LOW, TRIM_HIGH)
+
+
+def approx_trim_bounds(src: RawSources, geography: DataFrame, relative_error: float = 0.0001) -> DataFrame:
+    """Trim bounds from one mergeable sketch (rank error within ``relative_error * n``), exact counts."""
+    entering = entering_trim(src, geography)
+    accuracy = int(round(1.0 / relative_error))
+    comp = F.col("ConvertedCompYearly")
+    sketch = entering.agg(
+        F.percentile_approx(comp, [TRIM_LOW, TRIM_HIGH], accuracy).alias("_b"), F.count(F.lit(1)).alias("n_before")
+    ).collect()[0]
+    lo, hi = (sketch["_b"] or [None, None])
+    inside = (comp >= F.lit(lo)) & (comp <= F.lit(hi)) if lo is not None else F.lit(False)
+    counted = entering.agg(F.count_if(inside).cast("long").alias("n_after"), F.count(F.lit(1)).cast("long").alias("n_before"))
+    return counted.select(
+        F.lit(lo).cast("double").alias("lo_bound"), F.lit(hi).cast("double").alias("hi_bound"), "n_before", "n_after"
+    )
+
+
+def approx_language_reach(src: RawSources, relative_sd: float = 0.01) -> DataFrame:
+    """Distinct respondents per language over every delivered row, by HyperLogLog++."""
+    from starmart.functions.text import split_list
+
+    pairs = src.survey.select("ResponseId", F.explode(F.array_distinct(split_list("LanguageHaveWorkedWith"))).alias("language_name"))
+    return pairs.groupBy("language_name").agg(
+        F.approx_count_distinct("ResponseId", relative_sd).cast("long").alias("n_approx")
+    )
