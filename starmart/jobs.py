@@ -359,3 +359,23 @@ def demo_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_premium(spark: SparkSession, folder: str) -> DataFrame:
     return A.language_premium(_wh(spark, folder))
+
+
+def median_bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.plans.models import median_bootstrap_intervals as run
+
+    return run(_wh(spark, folder))
+
+
+def pay_model(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.plans.models import pay_model as run
+
+    return run(_wh(spark, folder))
+
+
+def country_remote_premium(spark: SparkSession, folder: str) -> DataFrame:
+    return A.country_remote_premium(_wh(spark, folder))
+
+
+def age_band_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return A.age_band_by_region(_wh(spark, folder))

@@ -478,3 +478,24 @@ def language_premium(wh: Warehouse, min_n: int = 200) -> DataFrame:
         round_whole(F.col("med_others")).alias("med_non_users"),
         (F.try_divide(F.col("med_users_raw"), F.col("med_others")) - F.lit(1.0)).alias("premium"),
     )
+
+
+def country_remote_premium(wh: Warehouse, min_n: int = 30) -> DataFrame:
+    """Per country: remote and in-person cohorts and the remote premium in real terms."""
+    c = _cohorts(wh, "work_mode", {"remote": REMOTE, "inperson": IN_PERSON}, ["country_name"])
+    c = c.where((F.col("n_remote") >= min_n) & (F.col("n_inperson") >= min_n))
+    return c.select(
+        "country_name",
+        "n_remote",
+        "n_inperson",
+        "med_remote",
+        "med_inperson",
+        (F.try_divide(F.col("med_remote_raw"), F.col("med_inperson_raw")) - F.lit(1.0)).alias("premium"),
+    )
+
+
+def age_band_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
+    """Median adjusted pay per age band and region, cells with enough facts."""
+    facts = fact_geo_view(wh, labels=["age_band"])
+    m = medians(wh, facts, ["age_band", "region"], {"med_adj": "comp_adjusted"})
+    return m.where(F.col("n") >= min_n).select("age_band", "region", "n", "med_adj")
