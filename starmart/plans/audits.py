@@ -175,36 +175,52 @@ def post_close_responses(src: RawSources, wh: Warehouse, close: _dt.datetime = S
 
 
 def response_funnel(src: RawSources, geography: DataFrame) -> DataFrame:
-    """How many answers survive each cleaning step, delivered rows to analysable facts."""
-    survey = src.survey
-    delivered = survey.agg(F.count(F.lit(1)).alias("n"))
-    distinct = survey.dropDuplicates()
-    with_comp = distinct.where(F.col("ConvertedCompYearly").isNotNull())
-    flagged = flag_denied(with_comp, "Country", rules_of(src.rules, "survey", "deny"), "_denied")
-    entering = entering_trim(src, geography)
-    bounds = trim_bounds(entering).collect()[0]
-    kept = apply_trim(entering, bounds["lo_bound"], bounds["hi_bound"])
-    adjusted = kept.where(F.col("_col_index").isNotNull() & (F.col("_col_index") != F.lit(0.0)))
-    steps = [
+    """How many answers survive each cleaning step, delivered rows to analysable facts.
+
+    The fully de-duplicated answers are persisted once; steps 2-4 are one
+    aggregation over them, steps 5-7 one aggregation over the trim input
+    after the bounds (two scalars) come back. The seven counts form the
+    result.
+    """
+    from pyspark import StorageLevel
+
+    comp = F.col("ConvertedCompYearly")
+    delivered = src.survey.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
+    distinct = src.survey.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        flagged = flag_denied(distinct, "Country", rules_of(src.rules, "survey", "deny"), "_denied")
+        early = flagged.agg(
+            F.count(F.lit(1)).alias("distinct"),
+            F.count_if(comp.isNotNull()).alias("with_compensation"),
+            F.count_if(comp.isNotNull() & ~F.col("_denied")).alias("not_denied"),
+        ).collect()[0]
+        kept = flagged.where(comp.isNotNull() & ~F.col("_denied"))
+        kept = canonicalize(kept, "Country", rules_of(src.rules, "survey", "alias"), "country_name")
+        geo = geography.select("country_name", F.col("col_index").cast("double").alias("_col_index"))
+        entering = kept.join(geo, "country_name", "inner")
+        bounds = trim_bounds(entering, size_hint=early["not_denied"]).collect()[0]
+        lo, hi = bounds["lo_bound"], bounds["hi_bound"]
+        inside = (comp >= F.lit(lo)) & (comp <= F.lit(hi)) if lo is not None else F.lit(False)
+        usable = F.col("_col_index").isNotNull() & (F.col("_col_index") != F.lit(0.0))
+        late = entering.agg(
+            F.count(F.lit(1)).alias("in_master"),
+            F.count_if(inside).alias("after_trim"),
+            F.count_if(inside & usable).alias("with_adjusted"),
+        ).collect()[0]
+    finally:
+        distinct.unpersist()
+    counts = [
         (1, "delivered", delivered),
-        (2, "distinct", distinct.agg(F.count(F.lit(1)).alias("n"))),
-        (3, "with_compensation", with_comp.agg(F.count(F.lit(1)).alias("n"))),
-        (4, "not_denied", flagged.agg(F.count_if(~F.col("_denied")).alias("n"))),
-        (5, "in_master", F.lit(int(bounds["n_before"] or 0))),
-        (6, "after_trim", kept.agg(F.count(F.lit(1)).alias("n"))),
-        (7, "with_adjusted", adjusted.agg(F.count(F.lit(1)).alias("n"))),
+        (2, "distinct", early["distinct"]),
+        (3, "with_compensation", early["with_compensation"]),
+        (4, "not_denied", early["not_denied"]),
+        (5, "in_master", late["in_master"]),
+        (6, "after_trim", late["after_trim"]),
+        (7, "with_adjusted", late["with_adjusted"]),
     ]
-    parts = []
-    for step, stage, counted in steps:
-        if isinstance(counted, Column):
-            counted = survey.sparkSession.range(1).select(counted.alias("n"))
-        parts.append(
-            counted.select(F.lit(step).alias("step"), F.lit(stage).alias("stage"), F.col("n").cast("long").alias("n_responses"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("step")
+    return src.survey.sparkSession.createDataFrame(
+        [(s, name, int(n)) for s, name, n in counts], "step int, stage string, n_responses long"
+    )
 
 
 def trim_audit(src: RawSources, geography: DataFrame) -> DataFrame:

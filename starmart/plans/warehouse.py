@@ -209,17 +209,38 @@ def derive_fact_rows(trimmed: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- dimensions
 
 
-def categorical_members(facts: DataFrame) -> DataFrame:
-    """dimension, member_key, label for the seven flat dimensions."""
-    stacked = facts.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(label).alias("label")) for d, _, _, _, label in FLAT_DIMENSIONS])
+_YEARS = "_years"
+_LANGUAGE = "_language"
+
+
+def observed_members(facts: DataFrame) -> DataFrame:
+    """Every distinct (dimension, label) the facts use, in one pass.
+
+    Covers the seven flat dimensions, the observed years (as text) and the
+    languages of the multi-valued answer. The result is small: one row per
+    member, whatever the number of facts.
+    """
+    flat = [F.struct(F.lit(d).alias("dimension"), F.col(label).alias("label")) for d, _, _, _, label in FLAT_DIMENSIONS]
+    years = F.struct(F.lit(_YEARS).alias("dimension"), F.col("_years").cast("string").alias("label"))
+    per_fact = facts.select(
+        F.concat(
+            F.array(*flat, years),
+            F.transform(
+                F.array_distinct(F.coalesce(split_list("LanguageHaveWorkedWith"), F.array().cast("array<string>"))),
+                lambda x: F.struct(F.lit(_LANGUAGE).alias("dimension"), x.alias("label")),
+            ),
         ).alias("_m")
-    ).select("_m.dimension", "_m.label")
-    unknown = facts.sparkSession.createDataFrame(
+    )
+    stacked = per_fact.select(F.explode("_m").alias("_m")).select("_m.dimension", "_m.label")
+    return stacked.where(F.col("label").isNotNull()).distinct()
+
+
+def categorical_members(observed: DataFrame) -> DataFrame:
+    """dimension, member_key, label for the seven flat dimensions (Unknown always at 0)."""
+    unknown = observed.sparkSession.createDataFrame(
         [(d[0], UNKNOWN) for d in FLAT_DIMENSIONS], "dimension string, label string"
     )
-    members = stacked.unionByName(unknown).distinct()
+    members = observed.select("dimension", "label").unionByName(unknown).distinct()
     keyed = dense_keys(
         members,
         [(F.col("label") != F.lit(UNKNOWN)).asc(), F.col("label").asc()],
@@ -237,16 +258,16 @@ def flat_dimension_table(members: DataFrame, dimension: str) -> DataFrame:
     )
 
 
-def experience_dimension(facts: DataFrame) -> DataFrame:
-    """(NULL, Unknown) at key 0, then observed years ascending from key 1."""
-    years = facts.where(F.col("_years").isNotNull()).select(F.col("_years").alias("_y")).distinct()
+def experience_dimension(observed_years: DataFrame) -> DataFrame:
+    """(NULL, Unknown) at key 0, then the observed years ascending from key 1."""
+    years = observed_years.select(F.col("label").cast("int").alias("_y")).distinct()
     keyed = dense_keys(years, [F.col("_y").asc()], "experience_key", start=1)
     observed = keyed.select(
         "experience_key",
         F.col("_y").alias("_src_years"),
         experience_band(F.col("_y")).alias("experience_band"),
     )
-    unknown = facts.sparkSession.createDataFrame(
+    unknown = observed_years.sparkSession.createDataFrame(
         [(0, None, UNKNOWN)], "experience_key int, _src_years int, experience_band string"
     )
     dim = unknown.unionByName(observed)
@@ -263,8 +284,9 @@ def language_lists(facts: DataFrame) -> DataFrame:
     return facts.withColumn("_langs", F.array_distinct(F.coalesce(split_list("LanguageHaveWorkedWith"), F.array())))
 
 
-def language_dimension(facts: DataFrame) -> DataFrame:
-    names = language_lists(facts).select(F.explode("_langs").alias("language_name")).distinct()
+def language_dimension(observed_languages: DataFrame) -> DataFrame:
+    """Languages keyed 1..n in code-point order; no Unknown member."""
+    names = observed_languages.select(F.col("label").alias("language_name")).distinct()
     keyed = dense_keys(names, [F.col("language_name").asc()], "language_key", start=1)
     return keyed.select("language_key", "language_name")
 
@@ -312,7 +334,8 @@ def build_tables(src: RawSources) -> BuiltTables:
     spark = src.survey.sparkSession
     # Small tables are checkpointed once: later plans see a leaf (with its
     # size, so joins to it broadcast) instead of re-deriving it every time.
-    geography = geography_dimension(src).checkpoint(eager=True)
+    # Duplicate names after repair surface as unique(country_name) violations.
+    geography = geography_dimension(src, check_names=False).checkpoint(eager=True)
     entering = entering_trim(src, geography).persist(StorageLevel.MEMORY_AND_DISK)
     # Two scalars come back to the driver and filter the facts as literals.
     bound_row = trim_bounds(entering).collect()[0]
@@ -320,9 +343,10 @@ def build_tables(src: RawSources) -> BuiltTables:
     facts = derive_fact_rows(apply_trim(entering, bound_row["lo_bound"], bound_row["hi_bound"]))
     facts = sequential_keys(facts, "response_id", "fact_key")
     entering.unpersist()
-    members = categorical_members(facts).checkpoint(eager=True)
-    experience = experience_dimension(facts).checkpoint(eager=True)
-    language = language_dimension(facts).checkpoint(eager=True)
+    observed = observed_members(facts).checkpoint(eager=True)
+    members = categorical_members(observed.where(F.col("dimension").isin(*[d[0] for d in FLAT_DIMENSIONS])))
+    experience = experience_dimension(observed.where(F.col("dimension") == F.lit(_YEARS)))
+    language = language_dimension(observed.where(F.col("dimension") == F.lit(_LANGUAGE)))
 
     fact = facts
     for d, _, _, key, label in FLAT_DIMENSIONS:
@@ -489,7 +513,10 @@ def rebuild_warehouse(spark: SparkSession, src: RawSources, root: str) -> BuildR
         listing = "; ".join(f"{r['table_name']}: {r['check']} = {r['n_violations']}" for r in failing)
         raise WarehouseValidationError(f"warehouse not written, constraint violations: {listing}")
     bounds = built.bounds.collect()[0].asDict()
-    manifest = write_tables(spark, built.public(), root, row_counts=counts)
+    tables = built.public()
+    dims = [n for n in tables if n.startswith("dim_")]
+    stages = [dims, ["fact_survey_response"], ["bridge_response_language"]]
+    manifest = write_tables(spark, tables, root, row_counts=counts, stages=stages)
     validation = spark.createDataFrame(
         [(r["table_name"], r["check"], int(r["n_violations"])) for r in detail_rows],
         "table_name string, check string, n_violations long",

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +31,36 @@ def write_tables(
     root: str,
     build_id: str | None = None,
     row_counts: Mapping[str, int] | None = None,
+    stages: Sequence[Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Write ``tables`` in the given order as one new build; return its manifest.
+    """Write ``tables`` as one new build; return its manifest.
 
+    ``stages`` orders the writes: the tables of one stage are written
+    concurrently (Spark runs jobs from several threads), stages one after
+    another; by default every table is its own stage, in the given order.
     The manifest has one row per table: build_id, table_name, n_rows, path.
     ``row_counts`` gives counts already known (for example from validation);
     other tables are counted from the written files.
     """
     build_id = build_id or new_build_id()
     base = f"{root.rstrip('/')}/{build_id}"
+    names = list(tables)
+    stages = [list(st) for st in stages] if stages else [[n] for n in names]
+    if sorted(n for st in stages for n in st) != sorted(names):
+        raise ValueError("stages must name every table exactly once")
+
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(f"{base}/{name}")
+
+    for stage in stages:
+        if len(stage) == 1:
+            write(stage[0])
+        else:
+            with ThreadPoolExecutor(max_workers=min(8, len(stage))) as pool:
+                list(pool.map(write, stage))
     rows = []
-    for position, (name, df) in enumerate(tables.items()):
+    for position, name in enumerate(names):
         path = f"{base}/{name}"
-        df.write.mode("errorifexists").parquet(path)
         if row_counts is not None and name in row_counts:
             n = row_counts[name]
         else:
