@@ -87,6 +87,7 @@ def exact_quantiles(
     accuracy: int = 10000,
     grid: int = 1000,
     rounds: int = 2,
+    materialize: bool = True,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles per group, as doubles.
 
@@ -99,7 +100,9 @@ def exact_quantiles(
     is at most ``direct_limit``, one aggregation with Spark's exact
     ``percentile`` is used. Without a hint, the largest group is counted
     first (one scalar comes back to the driver) to make the same choice.
-    Larger groups take the bracketed plan described in the module notes.
+    Larger groups take the bracketed plan described in the module notes;
+    with ``materialize`` its narrow input (keys and values only) is
+    checkpointed once, because the plan reads it once per round.
     """
     keys = list(keys)
     quantiles = list(quantiles)
@@ -114,7 +117,8 @@ def exact_quantiles(
     if size_hint <= direct_limit:
         return _direct_quantiles(df, keys, quantiles, count_name)
     return _bracketed_quantiles(
-        df, keys, quantiles, count_name=count_name, accuracy=accuracy, grid=grid, rounds=rounds
+        df, keys, quantiles, count_name=count_name, accuracy=accuracy, grid=grid, rounds=rounds,
+        materialize=materialize,
     )
 
 
@@ -146,6 +150,7 @@ def _bracketed_quantiles(
     accuracy: int,
     grid: int,
     rounds: int,
+    materialize: bool = False,
 ) -> DataFrame:
     """The bounded plan: sketch, prove and narrow brackets, select inside."""
     columns = list(dict.fromkeys(q.column for q in quantiles))
@@ -156,6 +161,11 @@ def _bracketed_quantiles(
             raise TypeError(f"quantiles need a numeric column, got {c}: {types[c]}")
 
     base = df.select(*keys, *[F.col(c).alias(f"_v{col_index[c]}") for c in columns])
+    if materialize:
+        from starmart.runtime import checkpoint_root
+
+        checkpoint_root(df.sparkSession)
+        base = base.checkpoint(eager=True)
     eps = 1.0 / accuracy
     grid_ps = [i / grid for i in range(grid + 1)]
     nk = len(quantiles)

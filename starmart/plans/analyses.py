@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import UNKNOWN, round_whole
+from starmart.operators import olap
 from starmart.operators.quantiles import Quantile
 from starmart.plans.views import fact_geo_view, language_facts, medians, quantiles
 from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse
@@ -35,13 +36,8 @@ EXPERT = "Expert (11+)"
 DASHBOARD_THRESHOLDS = tuple(range(10, 201, 5))
 
 
-def rank_desc(column: str) -> Column:
-    """1 + the number of rows with a strictly higher value (ties share, gaps follow)."""
-    return F.rank().over(Window.orderBy(F.col(column).desc_nulls_last())).cast("int")
-
-
-def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
-    return df.orderBy(*order).limit(k)
+rank_desc = olap.rank_groups
+top_k = olap.top_k
 
 
 def country_medians(wh: Warehouse, min_n: int = 30, labels: Sequence[str] = (), where: Column | None = None) -> DataFrame:
@@ -67,7 +63,7 @@ def ranked_countries(wh: Warehouse, min_n: int = 30) -> DataFrame:
     return (
         m.withColumn("rank_nominal", rank_desc("med_usd_raw"))
         .withColumn("rank_real", rank_desc("med_adj_raw"))
-        .withColumn("places_gained", (F.col("rank_nominal") - F.col("rank_real")).cast("int"))
+        .withColumn("places_gained", olap.rank_shift("rank_nominal", "rank_real"))
     )
 
 
@@ -86,37 +82,8 @@ def rank_climbers(wh: Warehouse, min_n: int = 30, k: int = 8) -> DataFrame:
 
 
 def _rollup(wh: Warehouse, facts: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Exact medians at every prefix of ``levels`` (a ROLLUP), total included.
-
-    Rows are expanded once per grouping level (as Spark's Expand does for
-    ROLLUP) and the exact median runs over the expanded rows, so every
-    subtotal is computed from the facts it covers. ``_level`` is the number
-    of rolled-up columns; the grand total always exists (n = 0 on no rows).
-    """
-    variants = []
-    for lvl in range(len(levels) + 1):
-        kept = len(levels) - lvl
-        variants.append(
-            F.struct(
-                F.lit(lvl).alias("_level"),
-                *[(F.col(c) if i < kept else F.lit(None).cast("string")).alias(c) for i, c in enumerate(levels)],
-                F.col("comp_adjusted").alias("comp_adjusted"),
-            )
-        )
-    expanded = facts.select(F.explode(F.array(*variants)).alias("_r")).select("_r.*")
-    m = medians(wh, expanded, ["_level", *levels], {"med_adj": "comp_adjusted"})
-    spark = facts.sparkSession
-    # The grand total always has a row: an empty input gives n = 0 and NULL.
-    total_key = spark.range(1).select(F.lit(len(levels)).alias("_level"))
-    computed = m.where(F.col("_level") == len(levels)).drop(*levels)
-    total = total_key.join(computed, "_level", "left").select(
-        "_level",
-        *[F.lit(None).cast("string").alias(c) for c in levels],
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        "med_adj_raw",
-        "med_adj",
-    )
-    return m.where(F.col("_level") < len(levels)).unionByName(total)
+    """Exact adjusted-pay medians at every level of ``levels`` (see ``olap.rollup_medians``)."""
+    return olap.rollup_medians(facts, levels, "comp_adjusted", size_hint=wh.fact_rows, out="med_adj")
 
 
 def geo_rollup(wh: Warehouse) -> DataFrame:
@@ -173,28 +140,9 @@ def smoke_ranking(wh: Warehouse, min_n: int = 30, k: int = 10) -> DataFrame:
 
 
 def _cohorts(wh: Warehouse, label: str, cohorts: dict[str, str], keys: Sequence[str]) -> DataFrame:
-    """Per group of ``keys``: count and exact median of each cohort (label value).
-
-    The cohort becomes a grouping key, so each (group, cohort) median is one
-    exact quantile group; the cohorts are then pivoted into columns.
-    """
-    facts = fact_geo_view(wh, labels=[label]).where(F.col(label).isin(*cohorts.values()))
-    m = medians(wh, facts.withColumnRenamed(label, "_cohort"), [*keys, "_cohort"], {"med": "comp_adjusted"})
-    aggs = []
-    for name, value in cohorts.items():
-        is_c = F.col("_cohort") == F.lit(value)
-        aggs += [
-            F.coalesce(F.max(F.when(is_c, F.col("n"))), F.lit(0)).cast("long").alias(f"n_{name}"),
-            F.max(F.when(is_c, F.col("med_raw"))).alias(f"med_{name}_raw"),
-            F.max(F.when(is_c, F.col("med"))).alias(f"med_{name}"),
-        ]
-    groups = fact_geo_view(wh).select(*keys).distinct()
-    return groups.join(m.groupBy(*keys).agg(*aggs), list(keys), "left").select(
-        *keys,
-        *[F.coalesce(F.col(f"n_{name}"), F.lit(0)).cast("long").alias(f"n_{name}") for name in cohorts],
-        *[F.col(f"med_{name}_raw") for name in cohorts],
-        *[F.col(f"med_{name}") for name in cohorts],
-    )
+    """Per group of ``keys``: count and exact median of each cohort (see ``olap.cohort_medians``)."""
+    facts = fact_geo_view(wh, labels=[label])
+    return olap.cohort_medians(facts, keys, label, cohorts, "comp_adjusted", size_hint=wh.fact_rows)
 
 
 def remote_vs_inperson(wh: Warehouse, a: str = REMOTE, b: str = IN_PERSON, min_n: int = 30) -> DataFrame:
@@ -389,8 +337,7 @@ def devtype_country_medians(wh: Warehouse, min_n: int = 30) -> DataFrame:
     facts = fact_geo_view(wh, labels=["devtype_name"])
     m = medians(wh, facts, ["country_name", "devtype_name"], {"med_adj": "comp_adjusted"})
     m = m.where(F.col("n") >= min_n)
-    w = Window.partitionBy("country_name").orderBy(F.col("med_adj_raw").desc())
-    return m.withColumn("rank_in_country", F.rank().over(w).cast("int")).select(
+    return m.withColumn("rank_in_country", olap.rank_groups("med_adj_raw", ["country_name"])).select(
         "country_name", "devtype_name", "n", "med_adj", "rank_in_country"
     )
 

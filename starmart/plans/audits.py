@@ -186,7 +186,11 @@ def response_funnel(src: RawSources, geography: DataFrame) -> DataFrame:
 
     comp = F.col("ConvertedCompYearly")
     delivered = src.survey.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    distinct = src.survey.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+    # Fully repeated rows share the id and a 64-bit hash of every column, so
+    # the de-duplication shuffles four columns instead of whole rows.
+    row_hash = F.xxhash64(*[F.col(c) for c in src.survey.columns]).alias("_row_hash")
+    narrow = src.survey.select("ResponseId", row_hash, "Country", "ConvertedCompYearly")
+    distinct = narrow.dropDuplicates(["ResponseId", "_row_hash"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         flagged = flag_denied(distinct, "Country", rules_of(src.rules, "survey", "deny"), "_denied")
         early = flagged.agg(

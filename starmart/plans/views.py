@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numeric import round_whole
+from starmart.operators.olap import group_medians
 from starmart.operators.quantiles import Quantile, exact_quantiles
 from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse
 
@@ -95,19 +95,28 @@ def medians(
 
     The fact count bounds every group, so it is passed as the size hint.
     """
-    q = exact_quantiles(
-        df,
-        keys,
-        [Quantile(f"{name}_raw", col, 0.5) for name, col in measures.items()],
-        count_name=count_name,
-        size_hint=wh.fact_rows,
-    )
-    for name in measures:
-        q = q.withColumn(name, round_whole(F.col(f"{name}_raw")))
-    return q
+    return group_medians(df, keys, measures, count_name=count_name, size_hint=wh.fact_rows)
 
 
 def quantiles(
     wh: Warehouse, df: DataFrame, keys: Sequence[str], wanted: Sequence[Quantile], count_name: str | None = "n"
 ) -> DataFrame:
     return exact_quantiles(df, keys, wanted, count_name=count_name, size_hint=wh.fact_rows)
+
+
+def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
+    """Expose the stored tables (and the analysable-facts view) as temporary SQL views."""
+    names = []
+    for name, df in wh.tables.items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    fact_geo_view(wh).createOrReplaceTempView(prefix + "v_fact_geo")
+    names.append(prefix + "v_fact_geo")
+    return names
+
+
+def warehouse_sql(wh: Warehouse, text: str, **args) -> DataFrame:
+    """Run SQL over the warehouse views with named parameters (``:name`` in ``text``)."""
+    spark = wh.fact.sparkSession
+    register_views(wh)
+    return spark.sql(text, args=args or None)

@@ -34,3 +34,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint directory."""
     return f"{checkpoint_root(spark)}/starmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Session settings these jobs are designed for on a cluster. The library
+# reads, and does not change, the session's settings (streams excepted,
+# see ``streaming.survey``); apply these when building the session.
+RECOMMENDED_SETTINGS = {
+    # Re-plan at run time: coalesce small shuffle partitions, split skewed
+    # join partitions, and turn joins to broadcast when a side is small.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits and shuffle width sized so a task's share fits in memory;
+    # raise the shuffle partitions with the data (about one per 256 MB shuffled).
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "2000",
+    # Large streaming de-duplication state lives on local disk, not the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def apply_recommended(builder, overrides: dict[str, str] | None = None):
+    """Return ``builder`` with the recommended settings (and ``overrides``) applied."""
+    for key, value in {**RECOMMENDED_SETTINGS, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder

@@ -73,3 +73,10 @@ def choose_export(spark: SparkSession, folder: str, keyword: str = "public") ->
     if not rows:
         raise FileNotFoundError(f"no .csv file in {folder}")
     return f"{folder.rstrip('/')}/{rows[0]['file_name']}"
+
+
+def scan_export(spark: SparkSession, folder: str, schema, keyword: str = "public") -> DataFrame:
+    """Choose a folder's export and read it as typed CSV (declared schema, tokens NULL)."""
+    from starmart.sources.csv_io import read_typed_csv
+
+    return read_typed_csv(spark, choose_export(spark, folder, keyword), schema)

@@ -93,3 +93,13 @@ def read_tables(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], d
     tables = {e["table_name"]: spark.read.parquet(e["path"]) for e in entries}
     counts = {e["table_name"]: int(e["n_rows"]) for e in entries}
     return tables, counts
+
+
+def append_table(df: DataFrame, path: str, schema) -> None:
+    """Append rows to a Parquet table, cast by name to its declared schema.
+
+    Columns missing from ``df`` fail the append; extra columns are dropped.
+    Spark writes the new files in parallel, so there is no batch size to tune.
+    """
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed.write.mode("append").parquet(path)

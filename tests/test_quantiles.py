@@ -83,3 +83,19 @@ def test_global_quantile_of_no_rows_is_null(spark):
     for limit in (0, 10):
         row = exact_quantiles(df, [], [median("m", "x")], direct_limit=limit).collect()[0]
         assert row["n"] == 0 and row["m"] is None
+
+
+def test_bracketed_path_equals_direct_path_on_real_facts(spark, sf001):
+    from starmart.plans.views import fact_geo_view
+    from starmart.plans.warehouse import warehouse_for
+
+    facts = fact_geo_view(warehouse_for(spark, sf001), labels=["work_mode"])
+    qs = [Quantile("m_adj", "comp_adjusted", 0.5), Quantile("m_usd", "comp_usd", 0.5), Quantile("q1", "comp_adjusted", 0.25)]
+    keys = ["region", "work_mode"]
+    direct = {(r.region, r.work_mode): r for r in exact_quantiles(facts, keys, qs, direct_limit=10**9).collect()}
+    bracketed = {(r.region, r.work_mode): r for r in exact_quantiles(facts, keys, qs, direct_limit=0).collect()}
+    assert set(direct) == set(bracketed)
+    for k in direct:
+        assert direct[k].n == bracketed[k].n
+        for q in ("m_adj", "m_usd", "q1"):
+            assert abs(direct[k][q] - bracketed[k][q]) < 1e-6

@@ -93,3 +93,28 @@ def test_store_reads_the_newest_complete_build(spark):
     tables, counts = read_tables(spark, root)
     assert counts == {"t": 5, "u": 1}
     assert tables["t"].agg(F.max("id")).collect()[0][0] == 4
+
+
+def test_append_table_casts_by_name(spark):
+    from pyspark.sql import types as T
+
+    from starmart.sources.store import append_table
+
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
+    path = os.path.join(tempfile.mkdtemp(prefix="starmart-append-"), "t")
+    append_table(spark.createDataFrame([("x", 1, "extra")], "b string, a int, c string"), path, schema)
+    append_table(spark.createDataFrame([("y", 2)], "b string, a int"), path, schema)
+    back = spark.read.parquet(path)
+    assert back.schema == schema
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "x"), (2, "y")]
+
+
+def test_parameterised_sql_over_the_warehouse(spark, sf0001):
+    from starmart.plans.views import warehouse_sql
+    from starmart.plans.warehouse import warehouse_for
+
+    wh = warehouse_for(spark, sf0001)
+    text = "SELECT country_name, count(*) AS n FROM v_fact_geo GROUP BY country_name HAVING count(*) >= :thr"
+    low = warehouse_sql(wh, text, thr=1).count()
+    high = warehouse_sql(wh, text, thr=30).count()
+    assert low >= high > 0
