@@ -49,11 +49,6 @@ def round_whole(x: Column | str) -> Column:
     return F.round(x.try_cast("decimal(38,6)"), 0).cast("long")
 
 
-def round_whole_decimal(x: Column | str) -> Column:
-    """Round an exact decimal half away from zero to a long."""
-    return F.round(_col(x), 0).cast("long")
-
-
 def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
     """Linear interpolation ``lo + (hi - lo) * frac`` between two order statistics."""
     return lo + (hi - lo) * frac

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numeric import UNKNOWN, round_whole
 from starmart.operators import olap
-from starmart.operators.quantiles import Quantile
+from starmart.operators.quantiles import Quantile, approx_quantiles
 from starmart.plans.views import fact_geo_view, language_facts, medians, quantiles
 from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse
 
@@ -46,7 +46,7 @@ def country_medians(wh: Warehouse, min_n: int = 30, labels: Sequence[str] = (),
     if where is not None:
         facts = facts.where(where)
     m = medians(wh, facts, ["country_name"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"})
-    return m.where(F.col("n") >= F.lit(min_n))
+    return olap.min_support(m, min_n)
 
 
 def top_countries(wh: Warehouse, min_n: int = 30, k: int = 15) -> DataFrame:
@@ -90,8 +90,8 @@ def geo_rollup(wh: Warehouse) -> DataFrame:
     """Sub-regions, region subtotals and a world total of median adjusted pay."""
     r = _rollup(wh, fact_geo_view(wh), ["region", "sub_region"])
     return r.select(
-        F.when(F.col("_level") == 2, F.lit(WORLD_LABEL)).otherwise(F.col("region")).alias("region"),
-        F.when(F.col("_level") >= 1, F.lit(ALL_LABEL)).otherwise(F.col("sub_region")).alias("sub_region"),
+        olap.grouping_label("region", "_level", 2, WORLD_LABEL),
+        olap.grouping_label("sub_region", "_level", 1, ALL_LABEL),
         "n",
         "med_adj",
         F.col("_level"),
@@ -105,7 +105,7 @@ def region_rollup(wh: Warehouse, region: str = "Europe", label: str = "** TOTALE
     facts = fact_geo_view(wh).where(F.col("region") == F.lit(region))
     r = _rollup(wh, facts, ["sub_region"])
     return r.select(
-        F.when(F.col("_level") == 1, F.lit(label)).otherwise(F.col("sub_region")).alias("sub_region"),
+        olap.grouping_label("sub_region", "_level", 1, label),
         "n",
         "med_adj",
         "_level",
@@ -237,7 +237,7 @@ def country_focus(wh: Warehouse, country: str = "Varenland", min_n: int = 30) ->
 
 
 def countries_above_threshold(wh: Warehouse, min_n: int = 30) -> DataFrame:
-    sizes = fact_geo_view(wh).groupBy("country_name").agg(F.count(F.lit(1)).alias("n"))
+    sizes = olap.group_count(fact_geo_view(wh), ["country_name"])
     return sizes.agg(F.count_if(F.col("n") >= F.lit(min_n)).cast("long").alias("n_countries"))
 
 
@@ -358,13 +358,11 @@ def alternative_index_ranking(wh: Warehouse, min_n: int = 30) -> DataFrame:
 
 def approx_country_medians(wh: Warehouse, min_n: int = 30, relative_error: float = 0.001) -> DataFrame:
     """Approximate medians in one mergeable aggregation; rank error within ``relative_error * n``."""
-    accuracy = int(round(1.0 / relative_error))
-    facts = fact_geo_view(wh)
-    m = facts.groupBy("country_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col("comp_adjusted").cast("double"), 0.5, accuracy).alias("med_adj_approx"),
+    m = approx_quantiles(
+        fact_geo_view(wh), ["country_name"], [Quantile("med_adj_approx", "comp_adjusted", 0.5)],
+        relative_error=relative_error,
     )
-    return m.where(F.col("n") >= min_n)
+    return olap.min_support(m, min_n).select("country_name", F.col("n").cast("long").alias("n"), "med_adj_approx")
 
 
 def country_profile(wh: Warehouse, min_n: int = 30) -> DataFrame:

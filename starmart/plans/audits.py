@@ -25,7 +25,6 @@ from starmart.plans.warehouse import (
     TRIM_HIGH,
     TRIM_LOW,
     Warehouse,
-    apply_trim,
     entering_trim,
     repaired_master,
     trim_bounds,
@@ -242,8 +241,6 @@ def trim_audit(src: RawSources, geography: DataFrame) -> DataFrame:
     )
 
 
-TRIM_PROBABILITIES = (TRIM_LOW, TRIM_HIGH)
-
 
 def approx_trim_bounds(src: RawSources, geography: DataFrame, relative_error: float = 0.0001) -> DataFrame:
     """Trim bounds from one mergeable sketch (rank error within ``relative_error * n``), exact counts."""

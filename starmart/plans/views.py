@@ -12,12 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.olap import group_medians
+from starmart.operators.olap import bridge_join, group_medians, star_join
 from starmart.operators.quantiles import Quantile, exact_quantiles
 from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse
 
-GEO_COLUMNS = ("country_name", "alpha3", "sub_region", "region", "col_index", "col_rent_index")
-
 # Decoded column -> (dimension table, key column).
 LABEL_SOURCES = {
     **{label: (table, key) for _, _, table, key, label in FLAT_DIMENSIONS},
@@ -30,10 +28,6 @@ FACT_BUILD_COLUMNS = (
     *[d[4] for d in FLAT_DIMENSIONS], "comp_usd", "comp_adjusted",
 )
 
-FACT_GEO_COLUMNS = (
-    "response_id", "country_name", "sub_region", "region", "col_index", "comp_usd", "comp_adjusted",
-)
-
 
 def decoded_facts(
     wh: Warehouse,
@@ -46,17 +40,18 @@ def decoded_facts(
     fact = wh.fact
     if analysable_only:
         fact = fact.where(F.col("comp_adjusted").isNotNull())
-    out = fact
+    dims = []
     joined_tables = set()
     for label in labels:
         table, key = LABEL_SOURCES[label]
         if table in joined_tables:
             continue
         dim_cols = [c for c in wh[table].columns if c != key and c in LABEL_SOURCES and c in labels]
-        out = out.join(wh[table].select(key, *dim_cols), key, "inner")
+        dims.append((wh[table].select(key, *dim_cols), key))
         joined_tables.add(table)
     if geo:
-        out = out.join(wh.geography.select("geography_key", *geo), "geography_key", "inner")
+        dims.append((wh.geography.select("geography_key", *geo), "geography_key"))
+    out = star_join(fact, dims)
     cols = ["response_id", *(["fact_key"] if keep_fact_key else []), *geo, *labels, "comp_usd", "comp_adjusted"]
     return out.select(*dict.fromkeys(cols))
 
@@ -80,8 +75,8 @@ def fact_build_rows(wh: Warehouse) -> DataFrame:
 
 def language_facts(wh: Warehouse, base: DataFrame) -> DataFrame:
     """``base`` (with fact_key) once per language each fact lists, with language_name."""
-    bridge = wh.bridge.join(wh["dim_language"], "language_key", "inner").select("fact_key", "language_name")
-    return base.join(bridge, "fact_key", "inner")
+    names = wh["dim_language"].select("language_key", "language_name")
+    return bridge_join(base, wh.bridge, names, "fact_key", "language_key").drop("language_key")
 
 
 def medians(

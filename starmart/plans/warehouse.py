@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +40,7 @@ from starmart.functions.numeric import (
 from starmart.functions.text import split_list, strip_ws
 from starmart.operators.checks import Reference, TableSpec, check_report
 from starmart.operators.keys import dense_keys, sequential_keys
+from starmart.operators.olap import add_default_member, drop_incomplete, project_rename, union_all
 from starmart.operators.quantiles import Quantile, exact_quantiles
 from starmart.operators.reconcile import (
     canonicalize,
@@ -63,17 +63,6 @@ FLAT_DIMENSIONS = (
     ("industry", "Industry", "dim_industry", "industry_key", "industry_name"),
     ("age", "Age", "dim_age", "age_key", "age_band"),
 )
-LABEL_COLUMNS = tuple(d[4] for d in FLAT_DIMENSIONS)
-
-# Table names in write order: dimensions, fact, bridge.
-TABLE_ORDER = (
-    "dim_geography",
-    "dim_experience",
-    *[d[2] for d in FLAT_DIMENSIONS],
-    "dim_language",
-    "fact_survey_response",
-    "bridge_response_language",
-)
 
 FACT_COLUMNS = (
     "fact_key", "response_id", "geography_key", "experience_key",
@@ -115,7 +104,7 @@ def reconciled_cost(src: RawSources) -> DataFrame:
 
 def geography_dimension(src: RawSources, check_names: bool = True) -> DataFrame:
     """One row per master country with a full hierarchy, indices attached by name."""
-    master = repaired_master(src).where(F.col("region").isNotNull() & F.col("sub_region").isNotNull())
+    master = drop_incomplete(repaired_master(src), ["region", "sub_region"])
     cost = reconciled_cost(src)
     if check_names:
         _require_unique(master, "country_name", "master name after repair")
@@ -237,10 +226,14 @@ def observed_members(facts: DataFrame) -> DataFrame:
 
 def categorical_members(observed: DataFrame) -> DataFrame:
     """dimension, member_key, label for the seven flat dimensions (Unknown always at 0)."""
-    unknown = observed.sparkSession.createDataFrame(
-        [(d[0], UNKNOWN) for d in FLAT_DIMENSIONS], "dimension string, label string"
+    members = union_all(
+        [
+            add_default_member(observed.where(F.col("dimension") == F.lit(d)), "label", UNKNOWN).select(
+                F.lit(d).alias("dimension"), "label"
+            )
+            for d, _, _, _, _ in FLAT_DIMENSIONS
+        ]
     )
-    members = observed.select("dimension", "label").unionByName(unknown).distinct()
     keyed = dense_keys(
         members,
         [(F.col("label") != F.lit(UNKNOWN)).asc(), F.col("label").asc()],
@@ -253,9 +246,7 @@ def categorical_members(observed: DataFrame) -> DataFrame:
 
 def flat_dimension_table(members: DataFrame, dimension: str) -> DataFrame:
     _, _, _, key, label = next(d for d in FLAT_DIMENSIONS if d[0] == dimension)
-    return members.where(F.col("dimension") == dimension).select(
-        F.col("member_key").alias(key), F.col("label").alias(label)
-    )
+    return project_rename(members.where(F.col("dimension") == dimension), {"member_key": key, "label": label})
 
 
 def experience_dimension(observed_years: DataFrame) -> DataFrame:
@@ -542,7 +533,3 @@ def build_for(spark: SparkSession, folder: str) -> BuildResult:
 def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse of the raw tables in ``folder``, built on first use."""
     return build_for(spark, folder).warehouse
-
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), dfs)

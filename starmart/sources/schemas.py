@@ -31,9 +31,6 @@ SURVEY_SCHEMA = T.StructType(
     ]
 )
 SURVEY_COLUMNS = tuple(f.name for f in SURVEY_SCHEMA.fields)
-SURVEY_STRING_COLUMNS = tuple(
-    f.name for f in SURVEY_SCHEMA.fields if isinstance(f.dataType, T.StringType)
-)
 
 MASTER_SCHEMA = T.StructType(
     [
@@ -89,6 +86,3 @@ COST_INDEX_COLUMNS = (
     ("RestaurantPriceIndex", "restaurant_index"),
     ("LocalPurchasingPowerIndex", "lpp_index"),
 )
-
-INDEX_TYPE = T.DecimalType(6, 1)
-MEASURE_TYPE = T.DecimalType(12, 2)

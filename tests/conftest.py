@@ -47,7 +47,3 @@ def sf001(data_dir) -> str:
 def sf0001(data_dir) -> str:
     return os.path.join(data_dir, "sf0.001")
 
-
-@pytest.fixture()
-def tmp_out():
-    return tempfile.mkdtemp(prefix="starmart-out-")

@@ -118,3 +118,18 @@ def test_parameterised_sql_over_the_warehouse(spark, sf0001):
     low = warehouse_sql(wh, text, thr=1).count()
     high = warehouse_sql(wh, text, thr=30).count()
     assert low >= high > 0
+
+
+def test_scan_export_reads_the_chosen_file_typed(spark):
+    from pyspark.sql import types as T
+
+    from starmart.sources.landing import scan_export
+
+    folder = tempfile.mkdtemp(prefix="starmart-scan-")
+    with open(os.path.join(folder, "answers_public.csv"), "w") as f:
+        f.write('a,b\n1,"x, y"\n2,NA\n')
+    with open(os.path.join(folder, "bigger.csv"), "w") as f:
+        f.write("a,b\n" + "9,z\n" * 50)
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
+    rows = sorted(tuple(r) for r in scan_export(spark, folder, schema, "public").collect())
+    assert rows == [(1, "x, y"), (2, None)]
