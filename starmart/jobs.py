@@ -11,7 +11,6 @@ the functions in ``starmart.plans`` take the parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.plans import analyses as A
 from starmart.plans import audits as Q
@@ -235,8 +234,7 @@ def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Constraint violations per table of the build (all zero, or the build was refused)."""
-    detail = build_for(spark, folder).validation
-    return detail.groupBy("table_name").agg(F.sum("n_violations").cast("long").alias("n_violations"))
+    return build_for(spark, folder).validation_summary
 
 
 # ------------------------------------------------------------------- quality

@@ -83,68 +83,76 @@ def _flagged(spec: TableSpec) -> tuple[DataFrame, list[tuple[str, str]]]:
     return out, flags
 
 
-def check_report(specs: Sequence[TableSpec]) -> tuple[DataFrame, DataFrame]:
-    """Return ``(details, summary)``.
-
-    ``details``: table_name, check, n_violations for every check.
-    ``summary``: table_name, n_violations, n_rows: rows breaking any check,
-    where a duplicated key counts every row beyond the first (the first
-    being a row that passes the other checks when there is one), and the
-    table's row count.
+def check_report(specs: Sequence[TableSpec]) -> DataFrame:
+    """One row per (logical) table: table_name, n_rows, n_violations, checks.
+
+    ``checks`` is an array of (check, n_violations) for every check of the
+    table. ``n_violations`` counts the rows breaking any check, where a
+    duplicated key counts every row beyond the first (the first being a row
+    that passes the other checks when there is one), plus the rows beyond
+    the first of each duplicated unique value.
+
+    Per table, one aggregation by the key computes every row check and the
+    duplicates together; each extra unique constraint adds one aggregation.
+    All tables form one small union, so a validation is a single job.
     """
-    details = []
-    summaries = []
+    rows = []
     for spec in specs:
         split = [spec.split_by] if spec.split_by else []
         flagged, flags = _flagged(spec)
-        if flags:
-            row_counts = flagged.groupBy(*split).agg(*[F.count_if(F.col(f)).alias(f) for f, _ in flags])
-            details.append(
-                row_counts.select(
-                    spec.table_name().alias("table_name"),
-                    F.explode(
-                        F.array(
-                            *[F.struct(F.lit(c).alias("check"), F.col(f).cast("long").alias("n")) for f, c in flags]
-                        )
-                    ).alias("_e"),
-                ).select("table_name", F.col("_e.check").alias("check"), F.col("_e.n").alias("n_violations"))
-            )
         key = list(dict.fromkeys([*split, *spec.key]))
-        per_key = flagged.groupBy(*key).agg(F.count(F.lit(1)).alias("_c"), F.count_if(F.col("_bad")).alias("_b"))
-        key_stats = per_key.groupBy(*split).agg(
-            F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c") - 1)), F.lit(0)).cast("long").alias("dup"),
-            F.coalesce(F.sum(F.greatest(F.col("_c") - 1, F.col("_b"))), F.lit(0)).cast("long").alias("rows"),
-            F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n_rows"),
+        per_key = flagged.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("_c"),
+            F.count_if(F.col("_bad")).alias("_b"),
+            *[F.count_if(F.col(f)).alias(f) for f, _ in flags],
         )
-        key_stats = key_stats.select(spec.table_name().alias("table_name"), "dup", "rows", "n_rows")
-        details.append(
-            key_stats.select(
-                "table_name",
-                F.lit(f"unique_key({', '.join(spec.key)})").alias("check"),
-                F.col("dup").alias("n_violations"),
-            )
+        stats = per_key.groupBy(*split).agg(
+            F.sum("_c").cast("long").alias("n_rows"),
+            F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c") - 1)), F.lit(0)).cast("long").alias("_dup"),
+            F.sum(F.greatest(F.col("_c") - 1, F.col("_b"))).cast("long").alias("_rows_bad"),
+            *[F.sum(f).cast("long").alias(f) for f, _ in flags],
         )
-        parts = [key_stats.select("table_name", F.col("rows").alias("n"), "n_rows")]
-        for cols in spec.unique:
+        unique_cols = []
+        for i, cols in enumerate(spec.unique):
             cols = list(dict.fromkeys([*split, *cols]))
             present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
             counted = spec.df.where(present).groupBy(*cols).count().where(F.col("count") > 1)
-            dup = counted.groupBy(*split).agg(
-                F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("n")
-            )
-            dup = dup.select(spec.table_name().alias("table_name"), "n")
-            details.append(
-                dup.select(
-                    "table_name",
-                    F.lit(f"unique({', '.join(cols)})").alias("check"),
-                    F.col("n").alias("n_violations"),
-                )
+            dup = counted.groupBy(*split).agg(F.sum(F.col("count") - 1).cast("long").alias(f"_u{i}"))
+            if split:
+                stats = stats.join(dup, split, "left")
+            else:
+                # Both sides are global aggregates: one row each at most.
+                stats = stats.withColumn("_one", F.lit(1)).join(
+                    F.broadcast(dup.withColumn("_one", F.lit(1))), "_one", "left"
+                ).drop("_one")
+            unique_cols.append((f"_u{i}", f"unique({', '.join(cols)})"))
+        entries = [F.struct(F.lit(c).alias("check"), F.coalesce(F.col(f), F.lit(0)).cast("long").alias("n_violations")) for f, c in flags]
+        entries.append(
+            F.struct(F.lit(f"unique_key({', '.join(spec.key)})").alias("check"), F.col("_dup").alias("n_violations"))
+        )
+        entries += [
+            F.struct(F.lit(c).alias("check"), F.coalesce(F.col(f), F.lit(0)).cast("long").alias("n_violations"))
+            for f, c in unique_cols
+        ]
+        total = reduce(lambda a, b: a + b, [F.coalesce(F.col(f), F.lit(0)) for f, _ in unique_cols], F.col("_rows_bad"))
+        rows.append(
+            stats.select(
+                spec.table_name().alias("table_name"),
+                F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+                F.coalesce(total, F.lit(0)).cast("long").alias("n_violations"),
+                F.array(*entries).alias("checks"),
             )
-            parts.append(dup.withColumn("n_rows", F.lit(0).cast("long")))
-        total = reduce(lambda a, b: a.unionByName(b), parts).groupBy("table_name").agg(
-            F.sum("n").cast("long").alias("n_violations"), F.sum("n_rows").cast("long").alias("n_rows")
         )
-        summaries.append(total)
-    detail_df = reduce(lambda a, b: a.unionByName(b), details)
-    summary_df = reduce(lambda a, b: a.unionByName(b), summaries)
-    return detail_df, summary_df
+    return reduce(lambda a, b: a.unionByName(b), rows)
+
+
+def check_details(report: DataFrame) -> DataFrame:
+    """table_name, check, n_violations: one row per check of a report."""
+    return report.select("table_name", F.explode("checks").alias("_c")).select(
+        "table_name", F.col("_c.check").alias("check"), F.col("_c.n_violations").alias("n_violations")
+    )
+
+
+def check_summary(report: DataFrame) -> DataFrame:
+    """table_name, n_violations, n_rows: one row per table of a report."""
+    return report.select("table_name", "n_violations", "n_rows")

@@ -438,8 +438,8 @@ def warehouse_specs(b: BuiltTables) -> list[TableSpec]:
     return specs
 
 
-def validation_report(b: BuiltTables) -> tuple[DataFrame, DataFrame]:
-    """(per-check details, per-table summary) of a build."""
+def validation_report(b: BuiltTables) -> DataFrame:
+    """One row per table of a build: n_rows, n_violations and every check's count."""
     return check_report(b.specs())
 
 
@@ -482,6 +482,7 @@ class BuildResult:
     manifest: DataFrame
     validation: DataFrame
     bounds: dict
+    validation_summary: DataFrame | None = None
 
 
 def rebuild_warehouse(spark: SparkSession, src: RawSources, root: str) -> BuildResult:
@@ -491,16 +492,16 @@ def rebuild_warehouse(spark: SparkSession, src: RawSources, root: str) -> BuildR
     constraint is broken.
     """
     built = build_tables(src)
-    details, summary = validation_report(built)
-    # One job computes every check of every table.
-    report = details.select("table_name", "check", "n_violations", F.lit(None).cast("long").alias("n_rows")).unionByName(
-        summary.select("table_name", F.lit(None).cast("string").alias("check"), "n_violations", "n_rows")
-    )
-    rows = report.collect()
-    detail_rows = [r for r in rows if r["check"] is not None]
-    counts = {r["table_name"]: int(r["n_rows"]) for r in rows if r["check"] is None}
+    # One job computes every check of every table; a row per table comes back.
+    rows = validation_report(built).collect()
+    counts = {r["table_name"]: int(r["n_rows"]) for r in rows}
+    detail_rows = [
+        {"table_name": r["table_name"], "check": c["check"], "n_violations": int(c["n_violations"])}
+        for r in rows
+        for c in r["checks"]
+    ]
     failing = [r for r in detail_rows if r["n_violations"] > 0]
-    if failing:
+    if failing or any(r["n_violations"] > 0 for r in rows):
         listing = "; ".join(f"{r['table_name']}: {r['check']} = {r['n_violations']}" for r in failing)
         raise WarehouseValidationError(f"warehouse not written, constraint violations: {listing}")
     bounds = built.bounds.collect()[0].asDict()
@@ -512,7 +513,10 @@ def rebuild_warehouse(spark: SparkSession, src: RawSources, root: str) -> BuildR
         [(r["table_name"], r["check"], int(r["n_violations"])) for r in detail_rows],
         "table_name string, check string, n_violations long",
     )
-    return BuildResult(Warehouse.read(spark, root), manifest, validation, bounds)
+    summary = spark.createDataFrame(
+        [(r["table_name"], int(r["n_violations"])) for r in rows], "table_name string, n_violations long"
+    )
+    return BuildResult(Warehouse.read(spark, root), manifest, validation, bounds, summary)
 
 
 # One build per input folder and Spark application: analyses in the same

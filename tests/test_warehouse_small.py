@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.checks import Reference, TableSpec, check_report
+from starmart.operators.checks import Reference, TableSpec, check_details, check_report, check_summary
 from starmart.plans import analyses as A
 from starmart.plans.views import fact_build_rows
 from starmart.plans.warehouse import WarehouseValidationError, rebuild_warehouse
@@ -180,13 +180,13 @@ def test_constraint_checks_count_each_violation(spark):
         TableSpec("dim", dim, key=["k"], required=["label"], row_checks={"len3": F.length("code") != 3}),
         TableSpec("fact", fact, key=["id"], references=[Reference(["k"], dim.select("k").distinct(), ["k"], "dim")]),
     ]
-    details, summary = check_report(specs)
-    d = {(r.table_name, r.check): r.n_violations for r in details.collect()}
+    report = check_report(specs)
+    d = {(r.table_name, r.check): r.n_violations for r in check_details(report).collect()}
     assert d[("dim", "unique_key(k)")] == 1
     assert d[("dim", "not_null(label)")] == 1
     assert d[("dim", "len3")] == 1
     assert d[("fact", "references(dim)")] == 1
-    s = {r.table_name: r.n_violations for r in summary.collect()}
+    s = {r.table_name: r.n_violations for r in check_summary(report).collect()}
     assert s == {"dim": 2, "fact": 1}
 
 
