@@ -100,7 +100,8 @@ def exact_quantiles(
     is at most ``direct_limit``, one aggregation with Spark's exact
     ``percentile`` is used. Without a hint, the largest group is counted
     first (one scalar comes back to the driver) to make the same choice.
-    Larger groups take the bracketed plan described in the module notes;
+    Otherwise groups above the limit take the bracketed plan described in
+    the module notes and the others the single aggregation;
     with ``materialize`` its narrow input (keys and values only) is
     checkpointed once, because the plan reads it once per round.
     """
@@ -116,10 +117,28 @@ def exact_quantiles(
         size_hint = largest if size_hint is None else min(size_hint, largest)
     if size_hint <= direct_limit:
         return _direct_quantiles(df, keys, quantiles, count_name)
-    return _bracketed_quantiles(
-        df, keys, quantiles, count_name=count_name, accuracy=accuracy, grid=grid, rounds=rounds,
-        materialize=materialize,
+
+    def bracketed(rows: DataFrame) -> DataFrame:
+        return _bracketed_quantiles(
+            rows, keys, quantiles, count_name=count_name, accuracy=accuracy, grid=grid, rounds=rounds,
+            materialize=materialize,
+        )
+
+    if not keys:
+        return bracketed(df)
+    # Only the groups above the limit take the bracketed plan. At most
+    # rows / direct_limit groups can exceed it, so their key list is small.
+    large = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > F.lit(direct_limit))
+        .select(*[F.col(k).alias(f"_lk{i}") for i, k in enumerate(keys)], F.lit(True).alias("_large"))
     )
+    cond = [df[k].eqNullSafe(large[f"_lk{i}"]) for i, k in enumerate(keys)]
+    tagged = df.join(F.broadcast(large), cond, "left").drop(*[f"_lk{i}" for i in range(len(keys))])
+    small_rows = tagged.where(F.col("_large").isNull()).drop("_large")
+    large_rows = tagged.where(F.col("_large").isNotNull()).drop("_large")
+    return _direct_quantiles(small_rows, keys, quantiles, count_name).unionByName(bracketed(large_rows))
 
 
 def largest_group(df: DataFrame, keys: Sequence[str]) -> int:

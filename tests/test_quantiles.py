@@ -48,7 +48,8 @@ def test_skewed_groups_with_ties_match_brute_force(spark):
     probs = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
     qs = [Quantile(f"q{i}", "x", p) for i, p in enumerate(probs)]
     # A coarse sketch forces several refinement rounds and bracket fallbacks.
-    for accuracy, grid, limit in ((10000, 1000, 0), (20, 10, 0), (10000, 1000, 10**6)):
+    # Limit 100 splits the groups: the hot one is bracketed, the rest direct.
+    for accuracy, grid, limit in ((10000, 1000, 0), (20, 10, 0), (10000, 1000, 100), (10000, 1000, 10**6)):
         result = exact_quantiles(df, ["g"], qs, accuracy=accuracy, grid=grid, direct_limit=limit)
         got = {r["g"]: r for r in result.collect()}
         groups = {}
