@@ -115,6 +115,8 @@ def rollup_medians(
 ) -> DataFrame:
     """ROLLUP over ``levels`` with exact medians at every level, grand total included.
 
+    ``size_hint`` bounds the rows of ``df``.
+
     Each row is expanded once per level (as Spark's Expand does for ROLLUP),
     so every subtotal's median is computed from the rows it covers, never
     from medians of medians. ``_level`` is the number of rolled-up columns
@@ -132,7 +134,9 @@ def rollup_medians(
             )
         )
     expanded = df.select(F.explode(F.array(*variants)).alias("_r")).select("_r.*")
-    m = group_medians(expanded, ["_level", *levels], {out: measure}, size_hint=size_hint)
+    # Expanding multiplies the rows by the number of levels.
+    hint = None if size_hint is None else size_hint * (len(levels) + 1)
+    m = group_medians(expanded, ["_level", *levels], {out: measure}, size_hint=hint)
     total_key = df.sparkSession.range(1).select(F.lit(len(levels)).alias("_level"))
     computed = m.where(F.col("_level") == len(levels)).drop(*levels)
     total = total_key.join(computed, "_level", "left").select(

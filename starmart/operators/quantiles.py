@@ -71,9 +71,11 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return joined.drop(*[f"_jk{i}" for i in range(len(keys))])
 
 
-# Largest group that may go through one exact ``percentile`` buffer. Spark
-# keeps a map of distinct values per group, so this bounds task memory.
-DIRECT_GROUP_LIMIT = 1_000_000
+# Largest input (in rows) that may go through Spark's exact ``percentile``.
+# Its buffers keep every distinct value per group and task and are not
+# spillable, so the bound is on the whole input: a few hundred MB of maps
+# across all tasks at most, whatever the grouping.
+DIRECT_ROWS_LIMIT = 4_000_000
 
 
 def exact_quantiles(
@@ -83,7 +85,7 @@ def exact_quantiles(
     *,
     count_name: str | None = "n",
     size_hint: int | None = None,
-    direct_limit: int = DIRECT_GROUP_LIMIT,
+    direct_limit: int = DIRECT_ROWS_LIMIT,
     accuracy: int = 10000,
     grid: int = 1000,
     rounds: int = 2,
@@ -95,14 +97,13 @@ def exact_quantiles(
     the keys, ``count_name`` (rows in the group, if given) and one column per
     requested quantile, NULL when the group's column has no non-NULL value.
 
-    ``size_hint`` is an upper bound on any group's row count that the caller
-    already knows (for example the input's total row count). When the bound
-    is at most ``direct_limit``, one aggregation with Spark's exact
-    ``percentile`` is used. Without a hint, the largest group is counted
-    first (one scalar comes back to the driver) to make the same choice.
-    Otherwise groups above the limit take the bracketed plan described in
-    the module notes and the others the single aggregation;
-    with ``materialize`` its narrow input (keys and values only) is
+    ``size_hint`` is an upper bound on the number of input rows that the
+    caller already knows (for example a stored table's row count). When the
+    input has at most ``direct_limit`` rows, one aggregation with Spark's
+    exact ``percentile`` is used; without a usable hint the rows are counted
+    first (one scalar comes back to the driver). Larger inputs take the
+    bracketed plan described in the module notes, whose memory per group is
+    bounded; with ``materialize`` its narrow input (keys and values only) is
     checkpointed once, because the plan reads it once per round.
     """
     keys = list(keys)
@@ -113,39 +114,14 @@ def exact_quantiles(
         if not 0.0 <= q.p <= 1.0:
             raise ValueError(f"probability out of range: {q.p}")
     if size_hint is None or size_hint > direct_limit:
-        largest = largest_group(df, keys)
-        size_hint = largest if size_hint is None else min(size_hint, largest)
+        rows = df.count()
+        size_hint = rows if size_hint is None else min(size_hint, rows)
     if size_hint <= direct_limit:
         return _direct_quantiles(df, keys, quantiles, count_name)
-
-    def bracketed(rows: DataFrame) -> DataFrame:
-        return _bracketed_quantiles(
-            rows, keys, quantiles, count_name=count_name, accuracy=accuracy, grid=grid, rounds=rounds,
-            materialize=materialize,
-        )
-
-    if not keys:
-        return bracketed(df)
-    # Only the groups above the limit take the bracketed plan. At most
-    # rows / direct_limit groups can exceed it, so their key list is small.
-    large = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > F.lit(direct_limit))
-        .select(*[F.col(k).alias(f"_lk{i}") for i, k in enumerate(keys)], F.lit(True).alias("_large"))
+    return _bracketed_quantiles(
+        df, keys, quantiles, count_name=count_name, accuracy=accuracy, grid=grid, rounds=rounds,
+        materialize=materialize,
     )
-    cond = [df[k].eqNullSafe(large[f"_lk{i}"]) for i, k in enumerate(keys)]
-    tagged = df.join(F.broadcast(large), cond, "left").drop(*[f"_lk{i}" for i in range(len(keys))])
-    small_rows = tagged.where(F.col("_large").isNull()).drop("_large")
-    large_rows = tagged.where(F.col("_large").isNotNull()).drop("_large")
-    return _direct_quantiles(small_rows, keys, quantiles, count_name).unionByName(bracketed(large_rows))
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest group (0 for no rows); one scalar to the driver."""
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    row = sizes.agg(F.max("_rows").alias("m")).collect()[0]
-    return int(row["m"] or 0)
 
 
 def _direct_quantiles(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numeric import UNKNOWN, round_whole
 from starmart.operators import olap
 from starmart.operators.quantiles import Quantile, approx_quantiles
-from starmart.plans.views import fact_geo_view, language_facts, medians, quantiles
+from starmart.plans.views import bridge_rows, fact_geo_view, language_facts, medians, quantiles
 from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse
 
 WORLD_LABEL = "** MONDO **"
@@ -194,7 +194,7 @@ def experience_region_matrix(wh: Warehouse, min_n: int = 30) -> DataFrame:
 def language_medians(wh: Warehouse, min_n: int = 200, keys: Sequence[str] = ()) -> DataFrame:
     """Per language (and ``keys``): facts listing it and their exact median adjusted pay."""
     facts = language_facts(wh, fact_geo_view(wh, keep_fact_key=True))
-    m = medians(wh, facts, ["language_name", *keys], {"med_adj": "comp_adjusted"})
+    m = medians(wh, facts, ["language_name", *keys], {"med_adj": "comp_adjusted"}, rows_bound=bridge_rows(wh))
     return m.where(F.col("n") >= min_n)
 
 
@@ -317,7 +317,10 @@ def attribute_medians(wh: Warehouse, min_n: int = 30) -> DataFrame:
         "comp_usd",
         "comp_adjusted",
     ).select("_d.dimension", "_d.label", "comp_usd", "comp_adjusted")
-    m = medians(wh, stacked, ["dimension", "label"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"})
+    m = medians(
+        wh, stacked, ["dimension", "label"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"},
+        rows_bound=wh.fact_rows * len(labels),
+    )
     return m.where(F.col("n") >= min_n).select("dimension", "label", "n", "med_usd", "med_adj")
 
 
@@ -411,7 +414,9 @@ def language_premium(wh: Warehouse, min_n: int = 200) -> DataFrame:
     facts = fact_geo_view(wh, keep_fact_key=True).select("fact_key", "comp_adjusted")
     listed = language_facts(wh, facts.select("fact_key")).select("fact_key", "language_name")
     others = complement_medians(facts, listed, "fact_key", "comp_adjusted", "language_name")
-    users = medians(wh, language_facts(wh, facts), ["language_name"], {"med_users": "comp_adjusted"})
+    users = medians(
+        wh, language_facts(wh, facts), ["language_name"], {"med_users": "comp_adjusted"}, rows_bound=bridge_rows(wh)
+    )
     out = users.join(others, "language_name", "inner").where(
         (F.col("n") >= min_n) & (F.col("n_others") >= min_n)
     )

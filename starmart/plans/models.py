@@ -65,7 +65,7 @@ def median_bootstrap_intervals(
     )
     rep_med = exact_quantiles(
         expanded, ["country_name", "replicate"], [Quantile("med", "comp_adjusted", 0.5)], count_name=None,
-        size_hint=wh.fact_rows * MAX_WEIGHT,
+        size_hint=wh.fact_rows * replicates * MAX_WEIGHT,
     )
     w = Window.partitionBy("replicate").orderBy(F.col("med").desc())
     rep_med = rep_med.withColumn("rank", F.rank().over(w).cast("double"))

@@ -73,6 +73,11 @@ def fact_build_rows(wh: Warehouse) -> DataFrame:
     return decoded_facts(wh, labels=labels).select(*FACT_BUILD_COLUMNS)
 
 
+def bridge_rows(wh: Warehouse) -> int:
+    """Rows of the bridge: a bound on any selection of facts joined to their languages."""
+    return wh.counts["bridge_response_language"]
+
+
 def language_facts(wh: Warehouse, base: DataFrame) -> DataFrame:
     """``base`` (with fact_key) once per language each fact lists, with language_name."""
     names = wh["dim_language"].select("language_key", "language_name")
@@ -85,12 +90,15 @@ def medians(
     keys: Sequence[str],
     measures: dict[str, str],
     count_name: str | None = "n",
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Exact medians per group: ``{out_name: column}``; ``<out>_raw`` unrounded, ``<out>`` rounded.
 
-    The fact count bounds every group, so it is passed as the size hint.
+    ``rows_bound`` bounds the rows of ``df``; by default the fact count,
+    which holds for any selection of facts (one row per fact).
     """
-    return group_medians(df, keys, measures, count_name=count_name, size_hint=wh.fact_rows)
+    bound = wh.fact_rows if rows_bound is None else rows_bound
+    return group_medians(df, keys, measures, count_name=count_name, size_hint=bound)
 
 
 def quantiles(
