@@ -10,6 +10,8 @@ the functions in ``starmart.plans`` take the parameters.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import analyses as A
@@ -31,6 +33,9 @@ from starmart.sources.schemas import SURVEY_SCHEMA
 from starmart.sources.tables import RawSources, read_source_files, read_survey, typed_survey
 
 
+LOG = logging.getLogger("starmart")
+
+
 def _wh(spark: SparkSession, folder: str):
     return warehouse_for(spark, folder)
 
@@ -229,6 +234,11 @@ def fact_slice(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """A fresh, full rebuild into a new folder; one row per written table."""
     result = rebuild_warehouse(spark, RawSources.load(spark, folder), scratch_path(spark, "rebuild"))
+    # After the load: the quality metrics and the smoke ranking (a few rows each).
+    for row in S.quality_report(result.warehouse).collect():
+        LOG.info("quality %s = %s", row["metric"], row["value"])
+    for row in A.smoke_ranking(result.warehouse).collect():
+        LOG.info("smoke ranking %s n=%s med_adj=%s", row["country_name"], row["n"], row["med_adj"])
     return result.manifest.orderBy("position").select("table_name", "n_rows")
 
 
@@ -320,7 +330,14 @@ def post_close_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_file_selection(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.select_sources(read_source_files(spark, folder), keyword="public")
+    """The export to load per landing folder; folders without a CSV are reported as errors."""
+    listing = read_source_files(spark, folder)
+    errors = landing.folders_without_csv(listing)
+    n_errors = errors.count()
+    if n_errors:
+        examples = ", ".join(r["folder"] for r in errors.orderBy("folder").take(5))
+        LOG.error("%d landing folders hold no .csv file, for example: %s", n_errors, examples)
+    return landing.select_sources(listing, keyword="public")
 
 
 def survey_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
