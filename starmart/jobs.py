@@ -364,12 +364,14 @@ def approx_language_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def olap_report(spark: SparkSession, folder: str) -> DataFrame:
     """The eight standing analyses over the warehouse, each stored as a table."""
-    return R.run_batch(spark, _wh(spark, folder), R.OLAP_ANALYSES, scratch_path(spark, "olap-report"))
+    wh = _wh(spark, folder)
+    return R.run_batch(spark, wh, R.OLAP_ANALYSES, R.report_root(wh, "olap-report"))
 
 
 def demo_report(spark: SparkSession, folder: str) -> DataFrame:
     """The walkthrough analyses over the same warehouse, each stored as a table."""
-    return R.run_batch(spark, _wh(spark, folder), R.DEMO_ANALYSES, scratch_path(spark, "demo-report"))
+    wh = _wh(spark, folder)
+    return R.run_batch(spark, wh, R.DEMO_ANALYSES, R.report_root(wh, "demo-report"))
 
 
 def language_premium(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,15 @@ DEMO_ANALYSES: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 
+def report_root(wh: Warehouse, name: str) -> str:
+    """The stored results of a batch sit beside the warehouse they were computed from.
+
+    Reruns write a newer build below the same root, which readers then see
+    instead of the earlier results.
+    """
+    return f"{wh.root.rstrip('/')}-{name}"
+
+
 def run_batch(
     spark: SparkSession, wh: Warehouse, analyses: dict[str, Callable[[Warehouse], DataFrame]], root: str
 ) -> DataFrame:

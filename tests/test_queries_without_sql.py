@@ -84,3 +84,17 @@ def test_report_batches_store_every_analysis(spark, sf001, name):
     rows = {r.analysis: r.n_rows for r in getattr(jobs, name)(spark, sf001).collect()}
     assert len(rows) == 8
     assert rows.get("top_countries", rows.get("top10_countries")) in (10, 15)
+
+
+def test_a_rerun_replaces_the_stored_report(spark, sf001):
+    from starmart.plans import reports as R
+    from starmart.sources.store import latest_manifest
+
+    wh = warehouse_for(spark, sf001)
+    first = jobs.olap_report(spark, sf001).collect()
+    root = R.report_root(wh, "olap-report")
+    build_one = latest_manifest(spark, root).select("build_id").first()[0]
+    second = jobs.olap_report(spark, sf001).collect()
+    build_two = latest_manifest(spark, root).select("build_id").first()[0]
+    assert sorted(first) == sorted(second)
+    assert build_two > build_one
