@@ -51,3 +51,39 @@ def test_daily_counts_keep_late_answers_in_their_own_day(spark):
     S.daily_counts(spark, landing + "/part=*", out, ckpt, files_per_batch=1)
     got = {r.day: r.n_responses for r in S.read_daily_counts(spark, out).collect()}
     assert got == {dt.date(2026, 6, 1): 2, dt.date(2026, 6, 10): 1}
+
+
+def test_country_counts_resume_after_a_restart(spark):
+    from starmart.sources.schemas import COST_SCHEMA, MASTER_SCHEMA, RULES_SCHEMA
+    from starmart.sources.tables import RawSources
+
+    # Invented countries and rules.
+    src = RawSources(
+        survey=spark.createDataFrame([], SURVEY_SCHEMA),
+        master=spark.createDataFrame(
+            [("Aland", "AA", "XAA", "001", "Europe", "North", None), ("Bland", "BB", "XBB", "002", "Asia", "East", None)],
+            MASTER_SCHEMA,
+        ),
+        cost=spark.createDataFrame([], COST_SCHEMA),
+        rules=spark.createDataFrame(
+            [(1, "survey", "alias", "Republic of Aland", "Aland"), (2, "survey", "deny", "Nowhere", None)], RULES_SCHEMA
+        ),
+    )
+    day = dt.datetime(2026, 6, 1)
+
+    def answer(rid, country, comp):
+        row = list(_answer(rid, day))
+        row[11], row[14] = country, comp
+        return tuple(row)
+
+    first = [answer(1, "Aland", 10.0), answer(2, " Republic of Aland ", None), answer(3, "Bland", 5.0)]
+    second = [answer(3, "Bland", 5.0), answer(4, "Nowhere", 1.0), answer(5, "Cland", 1.0), answer(6, "Bland", None)]
+    root = tempfile.mkdtemp(prefix="starmart-counts-")
+    landing, out, ckpt = (os.path.join(root, n) for n in ("landing", "out", "ckpt"))
+    spark.createDataFrame(first, SURVEY_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "part=0"))
+    S.country_counts(spark, src, landing + "/part=*", out, ckpt)
+    spark.createDataFrame(second, SURVEY_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "part=1"))
+    # A second run on the same checkpoint picks up only the new file.
+    S.country_counts(spark, src, landing + "/part=*", out, ckpt)
+    got = {r.country_name: (r.n_responses, r.n_with_compensation) for r in S.read_country_counts(spark, out).collect()}
+    assert got == {"Aland": (2, 1), "Bland": (2, 1)}
