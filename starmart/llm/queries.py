@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 from starmart.llm.exact_dedup import find_copies
 from starmart.llm.language import language_of, learn_profiles
 from starmart.llm.mixing import mix_report
+from starmart.llm.personal_data import personal_data_report
 from starmart.llm.pieces import encode_documents
+from starmart.llm.secrets import secrets_report
 from starmart.llm.sharding import even_tree, shard_documents
 from starmart.llm.simhash import near_duplicates
 from starmart.llm.tables import read_table
+from starmart.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
 VOCABULARY = "piece_bpe_32k.model"
+URL_RULES = [
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+]
 N_SHARDS = 8
 SHINGLE_WORDS, MAX_BITS = 4, 4
 SOURCE_WEIGHTS, MAX_EPOCHS, MIX_SEED = [5, 2, 1], 3, 20_240
@@ -69,3 +79,18 @@ def predicted_language(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
     return encode_documents(read_table(spark, folder, "documents"), vocabulary())
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data_report(read_table(spark, folder, "documents"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return secrets_report(read_table(spark, folder, "documents"))
