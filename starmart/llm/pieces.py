@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 BLANK = "▁"
 BLOCK_CHARS = 4_000_000  # texts whose words are sorted together
-KEPT_WORDS = 500_000  # encodings after which a worker forgets those it has not used lately
+BLOCK_TEXTS = 1_000  # texts decoded together
+KEPT_WORDS = 300_000  # encodings after which a worker forgets those it has not used lately
 
 
 class Pieces:
@@ -65,12 +66,22 @@ class Pieces:
         self.apart: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
         self.known_before: dict[str, bytes] = {}
+        # A word is a run of blank marks with what follows, up to a line break if no piece has one.
+        stops = "" if any("\n" in piece for piece in ordinary) else "\n"
+        self.word = re.compile(f"{BLANK}+[^{BLANK}{stops}]*|[^{BLANK}{stops}]+" + f"|{stops}+" * bool(stops))
         if any(BLANK in piece.lstrip(BLANK) for piece in ordinary):
             self.word = re.compile(r".+", re.DOTALL)  # pieces may cross blanks
-        elif any("\n" in piece for piece in ordinary):
-            self.word = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
-        else:
-            self.word = re.compile(f"{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+|\n+")
+            stops = ""
+        # Texts can be split at single blanks if the vocabulary changes nothing but blanks.
+        every = "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x110000)])).replace(" ", "x")
+        self.plain = bool(stops) and p.normalize(every) == BLANK + every
+
+    def words(self, text: str) -> list[str]:
+        """The marked words of a text, in order."""
+        if not self.plain or not text or text[0] == " " or "  " in text or BLANK in text or "\0" in text:
+            return self.word.findall(self.processor.normalize(text))
+        # Every part but one that starts with a line break had a blank before it.
+        return (" " + text).replace("\n", "\0\n").replace(" ", "\0" + BLANK).split("\0")[1:]
 
     def merge(self, text: str) -> list[str]:
         """Merge neighbours, the best-scored first and the leftmost of equals, as long as any can be."""
@@ -137,34 +148,27 @@ class Pieces:
         """The ids of each text; a NULL counts as empty."""
         found, at = [], 0
         while at < len(texts):
-            words, ends, chars = [], [0], 0
+            words, chars = [], 0
             while at < len(texts) and chars < BLOCK_CHARS:
-                words += self.word.findall(self.processor.normalize(texts[at] or ""))
-                ends.append(len(words))
+                words.append(self.words(texts[at] or ""))
                 chars += len(texts[at] or "")
                 at += 1
-            found.append(self._encode_block(pa.array(words, pa.string()).dictionary_encode(), np.array(ends)))
-        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
+            found += self._encode_block(words)
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
+        ids = pa.array(np.frombuffer(b"".join(found), np.int32), pa.int32())
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
-    def _encode_block(self, words: pa.DictionaryArray, ends: np.ndarray) -> pa.ListArray:
-        """The ids of texts, given as their words one after another and where each text ends."""
-        distinct = words.dictionary.to_pylist()
+    def _encode_block(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of texts that are given as their words."""
         if len(self.known) > KEPT_WORDS:
             self.known, self.known_before = {}, self.known
-        known, before, new = self.known, self.known_before, []
-        for word in distinct:
-            if word not in known:
-                if found := before.get(word):
-                    known[word] = found
-                else:
-                    new.append(word)
+        known, before = self.known, self.known_before
+        new = {word for words in texts for word in words if word not in known}
+        for word in [w for w in new if w in before]:
+            known[word] = before[word]
+            new.remove(word)
         self.encode_words(new)
-        codes = list(map(known.__getitem__, distinct))
-        sizes = np.array([0, *map(len, codes)], np.int64) // 4
-        ids = pa.array(np.frombuffer(b"".join(codes), np.int32), pa.int32())
-        by_word = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), ids).take(words.indices)
-        starts = by_word.offsets.to_numpy()[ends]
-        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), by_word.values)
+        return [b"".join(map(known.__getitem__, words)) for words in texts]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, without the blank that encoding puts first."""
@@ -198,7 +202,8 @@ def decode_column(model: bytes):
     """A column function: an array of piece ids to text; NULL stays NULL."""
 
     def of(ids: pa.Array) -> pa.Array:
-        return _pieces(model).decode(ids)
+        parts = [ids.slice(at, BLOCK_TEXTS) for at in range(0, len(ids), BLOCK_TEXTS)]
+        return pa.concat_arrays([_pieces(model).decode(part) for part in parts] or [pa.array([], pa.string())])
 
     return F.arrow_udf(of, "string")
 
