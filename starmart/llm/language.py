@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 PROFILE_LENGTH = 400  # n-grams in a profile and in a document's list
 TRAINING_DOCS = 10_000  # documents that a language's profile is learned from, about
 PIECE_CHARS = 1_000_000  # longer texts are counted in pieces, cut at blanks
-BLOCK_DOCS, BLOCK_CHARS = 2_000, 2_000_000  # texts counted together
+BLOCK_TEXTS, BLOCK_CHARS = 500, 500_000  # texts counted together
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
 _GRAM_BITS = 26  # two bits for the length, 24 for the bytes
@@ -72,7 +72,7 @@ def count_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nda
         for piece in _pieces(text or ""):
             block.append((number, piece))
             chars += len(piece)
-            if chars > BLOCK_CHARS or len(block) >= BLOCK_DOCS:
+            if chars > BLOCK_CHARS or len(block) >= BLOCK_TEXTS:
                 found.append(_count_block(block))
                 block, chars = [], 0
     if block:
@@ -113,19 +113,21 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
 
     Rows without a language or text are passed over. About ``TRAINING_DOCS``
     documents of each language are used, chosen by a hash of their text.
+    There is one row of shares, and one profile, for each value of ``lang``;
+    these are taken to be languages and therefore few.
     """
     usable = labelled.where("lang is not null and text is not null").select("lang", "text")
     shares = usable.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(TRAINING_DOCS) / F.count(F.lit(1))).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    chosen = usable.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
+    chosen = usable.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = np.array(batch["lang"].to_pylist(), object)
-            docs, grams, counts = count_grams(batch["text"].to_pylist())
-            table = pa.table({"lang": pa.array(langs[docs], pa.string()), "gram": grams, "n": counts})
-            summed = table.group_by(["lang", "gram"]).aggregate([("n", "sum")])
-            yield from summed.select(["lang", "gram", "n_sum"]).rename_columns(["lang", "gram", "n"]).to_batches()
+            for part in (batch.slice(at, BLOCK_TEXTS) for at in range(0, batch.num_rows, BLOCK_TEXTS)):
+                docs, grams, counts = count_grams(part["text"].to_pylist())
+                table = pa.table({"lang": part["lang"].take(pa.array(docs)), "gram": grams, "n": counts})
+                summed = table.group_by(["lang", "gram"]).aggregate([("n", "sum")])
+                yield from summed.select(["lang", "gram", "n_sum"]).rename_columns(["lang", "gram", "n"]).to_batches()
 
     counts = chosen.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
@@ -148,7 +150,8 @@ def predict(texts: list[str | None], profiles: Profiles) -> tuple[list[str], lis
     """
     if not profiles.languages or not texts:
         return [UNKNOWN] * len(texts), [0.0] * len(texts)
-    far = distances(texts, profiles)
+    parts = [texts[at : at + BLOCK_TEXTS] for at in range(0, len(texts), BLOCK_TEXTS)]
+    far = np.concatenate([distances(part, profiles) for part in parts])
     best = far.argmin(axis=1)
     has_letters = [bool(t and _LETTER.search(t)) for t in texts]
     names = [profiles.languages[b] if ok else UNKNOWN for b, ok in zip(best, has_letters, strict=True)]

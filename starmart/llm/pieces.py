@@ -123,18 +123,14 @@ class Pieces:
                 shared += 1
             del states[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                start, possible = end - 1, []
+                start, last = end - 1, -1
                 while start >= 0 and (piece := endings.get(word[start:end])) is not None:
                     if piece >= 0:
-                        possible.append((start, piece))
+                        found = apart.get(states[start] << 32 | piece)
+                        if self.stay_apart(states[start], piece) if found is None else found:
+                            last = piece
+                            break
                     start -= 1
-                last = possible[0][1] if possible and possible[0][0] == end - 1 else -1
-                while possible:
-                    start, piece = possible.pop()
-                    found = apart.get(states[start] << 32 | piece)
-                    if self.stay_apart(states[start], piece) if found is None else found:
-                        last = piece
-                        break
                 states.append(last if last >= 0 else self.new_character(word[end - 1]))
             before, end, path = word, len(word), []
             while end:
