@@ -4,8 +4,9 @@ Strict patterns give the base spans. Beside them, every long run of key
 characters is judged by two character models, one of random strings and one
 of ordinary identifiers: each knows how often one character follows another.
 A run whose characters are far likelier under the first is a span of the
-kind ``random``. The models learn from labelled samples: what the strict
-patterns catch is random, all other runs are ordinary.
+kind ``random``. The models learn from labelled samples: runs that the strict
+patterns catch are random, and other runs made of nothing but words, short
+numbers and separators are ordinary.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ KINDS = ["assign", "access", "hex"]
 RANDOM = "random"
 TRAINING_DOCS = 20_000  # documents that the models learn from, about
 LEAST_RATIO = 12.0  # log-likelihood ratio from which a run counts as random
+BACK_OFF = 5.0
 MORE_PER_CHARACTER = 0.25  # and how much of it each character must give on average
 
 _ASSIGN = re.compile(
@@ -32,6 +34,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 _RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+_WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]{1,4}+|[+/_=-])++")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _PLACE = np.zeros(128, np.int64)
 _PLACE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
@@ -60,7 +63,9 @@ def learn_models(docs: DataFrame) -> np.ndarray:
     """For each pair of characters, how much likelier it is in random strings (log ratio).
 
     About TRAINING_DOCS documents are used, chosen by a hash of their text.
-    Pairs never seen count as seen once, so without samples all ratios are 0.
+    Each character's followers are counted on top of BACK_OFF ones that are
+    spread like all characters of the model. If either model has no sample,
+    all ratios are 0.
     """
     size = len(ALPHABET) ** 2
     share = TRAINING_DOCS / max(1, docs.count())
@@ -71,19 +76,22 @@ def learn_models(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch["text"].to_pylist():
                 for _, run, is_random in runs(text, base_spans(text)):
-                    seen[int(is_random)] += np.bincount(_steps(run), minlength=size)
+                    if is_random or _WORDS.fullmatch(run):
+                        np.add.at(seen[int(is_random)], _steps(run), 1)
         cells = np.flatnonzero(seen.ravel())
         yield pa.record_batch([pa.array(cells), pa.array(seen.ravel()[cells])], names=["cell", "n"])
 
     sample = docs.where(F.col("text").isNotNull() & (draw < share)).select("text")
     counts = sample.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    seen = np.ones(2 * size)
+    seen = np.zeros(2 * size)
     for row in counts.collect():  # at most two rows for each pair of characters
-        seen[row.cell] += row.n
-    if (seen.reshape(2, -1).sum(axis=1) == size).any():
-        return np.zeros(size)  # one of the models has no sample
-    rows = seen.reshape(2, len(ALPHABET), len(ALPHABET))
-    ordinary, random = np.log(rows / rows.sum(axis=2, keepdims=True)).reshape(2, size)
+        seen[row.cell] = row.n
+    seen = seen.reshape(2, len(ALPHABET), len(ALPHABET))
+    if not seen.any(axis=(1, 2)).all():
+        return np.zeros(size)
+    overall = seen.sum(axis=1, keepdims=True) + 1
+    spread = BACK_OFF * overall / overall.sum(axis=2, keepdims=True)
+    ordinary, random = np.log((seen + spread) / (seen.sum(axis=2, keepdims=True) + BACK_OFF)).reshape(2, size)
     return random - ordinary
 
 
