@@ -8,7 +8,6 @@ from starmart.functions.text import (
 )
 from starmart.functions.numeric import (
     experience_band,
-    interpolate,
     round_cents,
     round_whole,
     years_from_text,
@@ -20,7 +19,6 @@ __all__ = [
     "split_list",
     "strip_ws",
     "experience_band",
-    "interpolate",
     "round_cents",
     "round_whole",
     "years_from_text",

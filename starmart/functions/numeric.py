@@ -49,9 +49,7 @@ def round_whole(x: Column | str) -> Column:
     return F.round(x.try_cast("decimal(38,6)"), 0).cast("long")
 
 
-def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
-    """Linear interpolation ``lo + (hi - lo) * frac`` between two order statistics."""
-    return lo + (hi - lo) * frac
+PLAIN_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def years_from_text(c: Column | str, fail_on_junk: bool = True) -> Column:
@@ -62,8 +60,9 @@ def years_from_text(c: Column | str, fail_on_junk: bool = True) -> Column:
     fails the job when ``fail_on_junk``; otherwise it becomes NULL.
     """
     c = _col(c)
-    d = c.try_cast("double")
-    valid = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(2.0e9))
+    # The cast alone would also take 5d, 5f and 0x1p3.
+    d = F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))
+    valid = d.isNotNull() & (F.abs(d) < F.lit(2.0e9))
     if fail_on_junk:
         bad = F.raise_error(F.concat(F.lit("years of experience is not a number: "), c))
     else:

@@ -333,10 +333,10 @@ def source_file_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The export to load per landing folder; folders without a CSV are reported as errors."""
     listing = read_source_files(spark, folder)
     errors = landing.folders_without_csv(listing)
-    n_errors = errors.count()
-    if n_errors:
-        examples = ", ".join(r["folder"] for r in errors.orderBy("folder").take(5))
-        LOG.error("%d landing folders hold no .csv file, for example: %s", n_errors, examples)
+    if n_errors := errors.count():
+        path = scratch_path(spark, "folders-without-csv")
+        errors.write.parquet(path)
+        LOG.error("%d landing folders hold no .csv file; all are listed in %s", n_errors, path)
     return landing.select_sources(listing, keyword="public")
 
 

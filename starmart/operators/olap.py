@@ -46,10 +46,6 @@ def group_count(df: DataFrame, keys: Sequence[str] = (), name: str = "n") -> Dat
     return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias(name))
 
 
-def count_distinct(df: DataFrame, column: str, name: str = "n_distinct") -> DataFrame:
-    return df.agg(F.count_distinct(column).cast("long").alias(name))
-
-
 def group_medians(
     df: DataFrame,
     keys: Sequence[str],
@@ -170,10 +166,6 @@ def rank_shift(before: str, after: str) -> Column:
     return (F.col(before) - F.col(after)).cast("int")
 
 
-def multi_key_sort(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    return df.orderBy(*keys)
-
-
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """First ``k`` rows of a total order (planned as TakeOrderedAndProject)."""
     return df.orderBy(*order).limit(k)

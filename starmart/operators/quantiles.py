@@ -76,6 +76,7 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 # spillable, so the bound is on the whole input: a few hundred MB of maps
 # across all tasks at most, whatever the grouping.
 DIRECT_ROWS_LIMIT = 4_000_000
+NOISE_FREE_DIGITS = 4  # digits kept below the last one of a decimal column
 
 
 def exact_quantiles(
@@ -117,11 +118,27 @@ def exact_quantiles(
         rows = df.count()
         size_hint = rows if size_hint is None else min(size_hint, rows)
     if size_hint <= direct_limit:
-        return _direct_quantiles(df, keys, quantiles, count_name)
-    return _bracketed_quantiles(
-        df, keys, quantiles, count_name=count_name, accuracy=accuracy, grid=grid, rounds=rounds,
-        materialize=materialize,
-    )
+        found = _direct_quantiles(df, keys, quantiles, count_name)
+    else:
+        found = _bracketed_quantiles(
+            df, keys, quantiles, count_name=count_name, accuracy=accuracy, grid=grid, rounds=rounds,
+            materialize=materialize,
+        )
+    return found.withColumns(_without_noise(df, quantiles))
+
+
+def _without_noise(df: DataFrame, quantiles: list[Quantile]) -> dict[str, Column]:
+    """Quantiles of decimal columns, rounded well below the column's last digit.
+
+    Interpolating in doubles leaves noise that would tell equal quantiles
+    apart; without it they tie, whichever plan found them.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return {
+        q.name: F.round(q.name, types[q.column].scale + NOISE_FREE_DIGITS)
+        for q in quantiles
+        if isinstance(types[q.column], T.DecimalType)
+    }
 
 
 def _direct_quantiles(

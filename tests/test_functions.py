@@ -49,9 +49,9 @@ def test_band_boundaries(spark):
 
 
 def test_years_junk_fails_the_job(spark):
-    df = _one_col(spark, ["abc"])
-    with pytest.raises(PySparkException):
-        df.select(years_from_text("v")).collect()
+    for junk in ["abc", "5d", "5f", "0x1p3", "NaN", ""]:
+        with pytest.raises(PySparkException):
+            _one_col(spark, [junk]).select(years_from_text("v")).collect()
 
 
 def test_cents_rounding_is_half_even_on_the_scaled_double(spark):

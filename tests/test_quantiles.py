@@ -99,3 +99,17 @@ def test_bracketed_path_equals_direct_path_on_real_facts(spark, sf001):
         assert direct[k].n == bracketed[k].n
         for q in ("m_adj", "m_usd", "q1"):
             assert abs(direct[k][q] - bracketed[k][q]) < 1e-6
+
+
+def test_equal_medians_tie_whichever_plan_finds_them(spark):
+    # Made-up pay: each pair of groups has the same mean of its two values, split differently.
+    rows = []
+    for i in range(60):
+        middle = 50_000_00 + 7_919 * i
+        rows += [(2 * i, Decimal(middle - 1) / 100), (2 * i, Decimal(middle + 2) / 100)]
+        rows += [(2 * i + 1, Decimal(middle - 33_333) / 100), (2 * i + 1, Decimal(middle + 33_334) / 100)]
+    df = spark.createDataFrame(rows, "g int, v decimal(14,2)")
+    small = {r.g: r.m for r in exact_quantiles(df, ["g"], [median("m", "v")]).collect()}
+    large = {r.g: r.m for r in exact_quantiles(df, ["g"], [median("m", "v")], direct_limit=0).collect()}
+    assert small == large
+    assert all(small[2 * i] == small[2 * i + 1] for i in range(60))
