@@ -31,9 +31,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-BLOCK_CHARS = 4_000_000  # texts whose words are sorted together
+BLOCK_CHARS = 2_000_000  # texts whose words are sorted together
 BLOCK_TEXTS = 1_000  # texts decoded together
-KEPT_WORDS = 300_000  # encodings after which a worker forgets those it has not used lately
+KEPT_WORDS = 150_000  # encodings after which a worker forgets those it has not used lately
 
 
 class Pieces:
