@@ -186,12 +186,18 @@ def _pieces(model: bytes) -> Pieces:
 
 
 def encode_column(model: bytes):
-    """A column function: text to an array of piece ids; a NULL text gives an empty one."""
+    """A column function: text to its piece ids, and whether they decode to it; a NULL counts as empty."""
 
     def of(texts: pa.Array) -> pa.Array:
-        return _pieces(model).encode(texts.to_pylist())
+        pieces, parts = _pieces(model), []
+        for at in range(0, max(1, len(texts)), BLOCK_TEXTS):
+            part = pc.fill_null(texts.slice(at, BLOCK_TEXTS), "")
+            ids = pieces.encode(part.to_pylist())
+            same = pc.equal(pieces.decode(ids), part)
+            parts.append(pa.StructArray.from_arrays([ids, same], ["token_ids", "round_trip"]))
+        return pa.concat_arrays(parts)
 
-    return F.arrow_udf(of, "array<int>")
+    return F.arrow_udf(of, "token_ids array<int>, round_trip boolean")
 
 
 def decode_column(model: bytes):
@@ -211,11 +217,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     fails only for texts that contain the blank mark itself. A NULL text
     counts as empty and has no ids.
     """
-    text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", text.alias("text"), encode_column(model)(text).alias("token_ids"))
+    encoded = docs.select("doc_id", encode_column(model)("text").alias("found")).select("doc_id", "found.*")
     return encoded.select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (decode_column(model)("token_ids") == F.col("text")).alias("round_trip"),
+        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "round_trip"
     )
