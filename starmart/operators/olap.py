@@ -51,7 +51,6 @@ def group_medians(
     keys: Sequence[str],
     measures: Mapping[str, str],
     count_name: str | None = "n",
-    size_hint: int | None = None,
 ) -> DataFrame:
     """Exact medians per group: ``<out>_raw`` unrounded, ``<out>`` rounded half away from zero."""
     q = exact_quantiles(
@@ -59,7 +58,6 @@ def group_medians(
         keys,
         [Quantile(f"{name}_raw", col, 0.5) for name, col in measures.items()],
         count_name=count_name,
-        size_hint=size_hint,
     )
     for name in measures:
         q = q.withColumn(name, round_whole(F.col(f"{name}_raw")))
@@ -77,7 +75,6 @@ def cohort_medians(
     label: str,
     cohorts: Mapping[str, str],
     measure: str,
-    size_hint: int | None = None,
 ) -> DataFrame:
     """Filtered aggregates: per group, count and exact median of each cohort side by side.
 
@@ -87,7 +84,7 @@ def cohort_medians(
     row; an empty cohort has n 0 and a NULL median.
     """
     sliced = df.where(F.col(label).isin(*cohorts.values())).withColumnRenamed(label, "_cohort")
-    m = group_medians(sliced, [*keys, "_cohort"], {"med": measure}, size_hint=size_hint)
+    m = group_medians(sliced, [*keys, "_cohort"], {"med": measure})
     aggs = []
     for name, value in cohorts.items():
         is_c = F.col("_cohort") == F.lit(value)
@@ -106,13 +103,9 @@ def cohort_medians(
     )
 
 
-def rollup_medians(
-    df: DataFrame, levels: Sequence[str], measure: str, size_hint: int | None = None, out: str = "med"
-) -> DataFrame:
+def rollup_medians(df: DataFrame, levels: Sequence[str], measure: str, out: str = "med") -> DataFrame:
     """ROLLUP over ``levels`` with exact medians at every level, grand total included.
 
-    ``size_hint`` bounds the rows of ``df``.
-
     Each row is expanded once per level (as Spark's Expand does for ROLLUP),
     so every subtotal's median is computed from the rows it covers, never
     from medians of medians. ``_level`` is the number of rolled-up columns
@@ -130,9 +123,7 @@ def rollup_medians(
             )
         )
     expanded = df.select(F.explode(F.array(*variants)).alias("_r")).select("_r.*")
-    # Expanding multiplies the rows by the number of levels.
-    hint = None if size_hint is None else size_hint * (len(levels) + 1)
-    m = group_medians(expanded, ["_level", *levels], {out: measure}, size_hint=hint)
+    m = group_medians(expanded, ["_level", *levels], {out: measure})
     total_key = df.sparkSession.range(1).select(F.lit(len(levels)).alias("_level"))
     computed = m.where(F.col("_level") == len(levels)).drop(*levels)
     total = total_key.join(computed, "_level", "left").select(

@@ -1,29 +1,17 @@
 """Exact quantiles that never gather a whole group into one task.
 
-``F.percentile`` is exact, but it keeps every distinct value of a group in
-one aggregation buffer, so a hot group (one country can hold a third of all
-answers) ends up in a single task's memory. ``exact_quantiles`` reaches the
-same answer through a bounded plan:
-
-1. One aggregation per group computes the row count and a mergeable
-   ``percentile_approx`` sketch (partial aggregation map-side, so a hot
-   group is pre-aggregated in every task before the shuffle).
-2. Each refinement round turns the sketch into a bracket ``[L, U]`` around
-   the wanted order statistics, counts exactly how many values fall below
-   and inside it, and sketches only the values inside. A bracket is kept
-   only when the exact counts prove it contains the wanted ranks; otherwise
-   the previous (proven) bracket stays, so correctness never depends on
-   the sketch's error bound, only the bracket size does.
-3. The values inside the final bracket are counted per distinct value
-   (ties collapse, so massive repeats stay small), ordered in a window
-   partitioned by group and target, and the order statistics are picked by
-   cumulative count.
-
-Each bracket holds about ``(2 / grid + 6 / accuracy)`` of its population,
-so two rounds leave roughly 1e-5 of a group for the final window whatever
-the group size. Interpolation is linear at position ``p * (n - 1)`` (the
-mean of the two middle values for the median); decimal inputs interpolate
-in exact decimal arithmetic.
+One plan serves every input size:
+
+1. Rows are counted per group and distinct value. The counting starts in
+   every task, so a group that holds a third of all rows, or a value that
+   is repeated a million times, reaches the shuffle as few rows.
+2. Values fall into steps of about a thousandth of their size. Running
+   counts over a group's steps tell in which step a wanted rank lies.
+3. Only the values of those steps are put in order, and running counts over
+   them give the value at the rank.
+
+Quantiles interpolate linearly at position ``p * (n - 1)`` (the median of an
+even number of values is the mean of the two middle ones).
 """
 
 from __future__ import annotations
@@ -50,32 +38,7 @@ def median(name: str, column: str) -> Quantile:
     return Quantile(name, column, 0.5)
 
 
-_NEG_INF = float("-inf")
-_POS_INF = float("inf")
-
-
-def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``right`` (one row per group) onto ``left`` by the group keys, NULL-safe.
-
-    With no keys the right side is a single global row; it is broadcast,
-    which is a proven one-row bound. Otherwise the planner and adaptive
-    execution choose between broadcast and shuffle from the runtime size.
-    """
-    if not keys:
-        return _global_attach(left, right, how)
-    renamed = right
-    for i, k in enumerate(keys):
-        renamed = renamed.withColumnRenamed(k, f"_jk{i}")
-    cond = [left[k].eqNullSafe(renamed[f"_jk{i}"]) for i, k in enumerate(keys)]
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"_jk{i}" for i in range(len(keys))])
-
-
-# Largest input (in rows) that may go through Spark's exact ``percentile``.
-# Its buffers keep every distinct value per group and task and are not
-# spillable, so the bound is on the whole input: a few hundred MB of maps
-# across all tasks at most, whatever the grouping.
-DIRECT_ROWS_LIMIT = 4_000_000
+STEPS_PER_E = 1024  # steps in which values grow by a factor of e
 NOISE_FREE_DIGITS = 4  # digits kept below the last one of a decimal column
 
 
@@ -85,261 +48,103 @@ def exact_quantiles(
     quantiles: Sequence[Quantile],
     *,
     count_name: str | None = "n",
-    size_hint: int | None = None,
-    direct_limit: int = DIRECT_ROWS_LIMIT,
-    accuracy: int = 10000,
-    grid: int = 1000,
-    rounds: int = 2,
-    materialize: bool = True,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles per group, as doubles.
 
     Returns one row per group of ``df`` (NULL keys form their own group):
     the keys, ``count_name`` (rows in the group, if given) and one column per
     requested quantile, NULL when the group's column has no non-NULL value.
-
-    ``size_hint`` is an upper bound on the number of input rows that the
-    caller already knows (for example a stored table's row count). When the
-    input has at most ``direct_limit`` rows, one aggregation with Spark's
-    exact ``percentile`` is used; without a usable hint the rows are counted
-    first (one scalar comes back to the driver). Larger inputs take the
-    bracketed plan described in the module notes, whose memory per group is
-    bounded; with ``materialize`` its narrow input (keys and values only) is
-    checkpointed once, because the plan reads it once per round.
+    Without keys there is one row, also for an empty input. ``frequency``
+    names a column that says how often each row counts (once by default).
     """
-    keys = list(keys)
-    quantiles = list(quantiles)
+    keys, quantiles = list(keys), list(quantiles)
     if not quantiles:
         raise ValueError("at least one quantile is required")
     for q in quantiles:
         if not 0.0 <= q.p <= 1.0:
             raise ValueError(f"probability out of range: {q.p}")
-    if size_hint is None or size_hint > direct_limit:
-        rows = df.count()
-        size_hint = rows if size_hint is None else min(size_hint, rows)
-    if size_hint <= direct_limit:
-        found = _direct_quantiles(df, keys, quantiles, count_name)
-    else:
-        found = _bracketed_quantiles(
-            df, keys, quantiles, count_name=count_name, accuracy=accuracy, grid=grid, rounds=rounds,
-            materialize=materialize,
-        )
-    return found.withColumns(_without_noise(df, quantiles))
-
-
-def _without_noise(df: DataFrame, quantiles: list[Quantile]) -> dict[str, Column]:
-    """Quantiles of decimal columns, rounded well below the column's last digit.
-
-    Interpolating in doubles leaves noise that would tell equal quantiles
-    apart; without it they tie, whichever plan found them.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return {
-        q.name: F.round(q.name, types[q.column].scale + NOISE_FREE_DIGITS)
-        for q in quantiles
-        if isinstance(types[q.column], T.DecimalType)
-    }
+    columns = list(dict.fromkeys(q.column for q in quantiles))
+    counted = _count_values(df, keys, columns, frequency)
+    steps = _running_steps(counted, keys)
+    at_ranks = _values_at_ranks(counted, _wanted_steps(steps, keys, columns, quantiles), keys)
+
+    # A group's totals and the values at its ranks meet in one row.
+    totals = steps.select(*keys, "_column", "_total", "_rows")
+    both = totals.unionByName(at_ranks, allowMissingColumns=True)
+    of_column = [F.max(F.when(F.col("_column") == i, F.col("_total"))).alias(f"_total{i}") for i in range(len(columns))]
+    ends = [F.max(F.when(F.col("_end") == e, F.col("_value"))).alias(f"_end{e}") for e in range(2 * len(quantiles))]
+    groups = both.groupBy(*keys).agg(F.coalesce(F.max("_rows"), F.lit(0)).alias("_n"), *of_column, *ends)
+    found = []
+    for k, q in enumerate(quantiles):
+        position = _position(q, F.col(f"_total{columns.index(q.column)}"))
+        low, high = F.col(f"_end{2 * k}"), F.col(f"_end{2 * k + 1}")
+        value = low + (high - low) * (position - F.floor(position))
+        found.append(_without_noise(value, df.schema[q.column].dataType).alias(q.name))
+    return groups.select(*keys, *([F.col("_n").alias(count_name)] if count_name else []), *found)
 
 
-def _direct_quantiles(
-    df: DataFrame, keys: list[str], quantiles: list[Quantile], count_name: str | None
-) -> DataFrame:
-    """One aggregation with Spark's exact, interpolating ``percentile``."""
-    aggs = []
-    if count_name:
-        aggs.append(F.count(F.lit(1)).alias(count_name))
-    for q in quantiles:
-        aggs.append(F.percentile(F.col(q.column).cast("double"), F.lit(float(q.p))).alias(q.name))
-    return df.groupBy(*keys).agg(*aggs)
+def _position(q: Quantile, total: Column) -> Column:
+    return F.lit(float(q.p)) * (total - 1)
 
 
-def _bracketed_quantiles(
-    df: DataFrame,
-    keys: list[str],
-    quantiles: list[Quantile],
-    *,
-    count_name: str | None,
-    accuracy: int,
-    grid: int,
-    rounds: int,
-    materialize: bool = False,
-) -> DataFrame:
-    """The bounded plan: sketch, prove and narrow brackets, select inside."""
-    columns = list(dict.fromkeys(q.column for q in quantiles))
-    col_index = {c: i for i, c in enumerate(columns)}
-    types = {f.name: f.dataType for f in df.schema.fields}
-    for c in columns:
-        if not isinstance(types[c], T.NumericType):
-            raise TypeError(f"quantiles need a numeric column, got {c}: {types[c]}")
-
-    base = df.select(*keys, *[F.col(c).alias(f"_v{col_index[c]}") for c in columns])
-    if materialize:
-        from starmart.runtime import checkpoint_root
-
-        checkpoint_root(df.sparkSession)
-        base = base.checkpoint(eager=True)
-    eps = 1.0 / accuracy
-    grid_ps = [i / grid for i in range(grid + 1)]
-    nk = len(quantiles)
-
-    def xd(k: int) -> Column:
-        return F.col(f"_v{col_index[quantiles[k].column]}").cast("double")
-
-    # Pass 0: counts and a sketch per value column.
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in columns:
-        v = F.col(f"_v{col_index[c]}").cast("double")
-        aggs.append(F.count(v).alias(f"_nn{col_index[c]}"))
-        aggs.append(F.percentile_approx(v, grid_ps, accuracy).alias(f"_sk0c{col_index[c]}"))
-    state = base.groupBy(*keys).agg(*aggs)
-
-    # Initial state per target: whole population, proven trivially.
-    init = []
-    for k, q in enumerate(quantiles):
-        n = F.col(f"_nn{col_index[q.column]}")
-        pos = F.lit(float(q.p)) * (n - F.lit(1)).cast("double")
-        init += [
-            F.floor(pos).cast("long").alias(f"_a{k}"),
-            F.ceil(pos).cast("long").alias(f"_b{k}"),
-            (pos - F.floor(pos)).alias(f"_f{k}"),
-            F.lit(_NEG_INF).alias(f"_L{k}"),
-            F.lit(_POS_INF).alias(f"_U{k}"),
-            F.lit(0).cast("long").alias(f"_below{k}"),
-            n.cast("long").alias(f"_m{k}"),
-            F.col(f"_sk0c{col_index[q.column]}").alias(f"_sk{k}"),
-        ]
-    state = state.select(*keys, "_rows", *[f"_nn{i}" for i in range(len(columns))], *init)
-
-    def candidate(k: int) -> tuple[Column, Column]:
-        """A narrower bracket from the current sketch of target k."""
-        m = F.col(f"_m{k}").cast("double")
-        below = F.col(f"_below{k}")
-        ta = (F.col(f"_a{k}") - below).cast("double")
-        tb = (F.col(f"_b{k}") - below).cast("double")
-        sk = F.col(f"_sk{k}")
-        i = F.floor(F.lit(float(grid)) * (F.try_divide(ta, m) - F.lit(2 * eps))) - F.lit(1)
-        j = F.ceil(F.lit(float(grid)) * (F.try_divide(tb + F.lit(1.0), m) + F.lit(2 * eps))) + F.lit(1)
-        lo = F.when(
-            i.isNotNull() & (i > F.lit(0)) & sk.isNotNull(), F.greatest(F.col(f"_L{k}"), F.element_at(sk, (i + 1).cast("int")))
-        ).otherwise(F.col(f"_L{k}"))
-        hi = F.when(
-            j.isNotNull() & (j < F.lit(grid)) & sk.isNotNull(), F.least(F.col(f"_U{k}"), F.element_at(sk, (j + 1).cast("int")))
-        ).otherwise(F.col(f"_U{k}"))
-        return lo, hi
-
-    carried = [f"_a{k}" for k in range(nk)] + [f"_b{k}" for k in range(nk)] + [f"_f{k}" for k in range(nk)]
-
-    for r in range(rounds):
-        cands = []
-        for k in range(nk):
-            lo, hi = candidate(k)
-            cands += [lo.alias(f"_cL{k}"), hi.alias(f"_cU{k}")]
-        brackets = state.select(*keys, *cands)
-        probe = _key_join(base, brackets, keys)
-        round_aggs = []
-        for k in range(nk):
-            x = xd(k)
-            inside = (x >= F.col(f"_cL{k}")) & (x <= F.col(f"_cU{k}"))
-            round_aggs += [
-                F.count_if(x < F.col(f"_cL{k}")).alias(f"_nb{k}"),
-                F.count_if(inside).alias(f"_ni{k}"),
-                F.percentile_approx(F.when(inside, x), grid_ps, accuracy).alias(f"_ns{k}"),
-            ]
-        # The candidates depend only on the keys, so grouping by them too
-        # keeps one row per group and carries them to the validation.
-        cand_cols = [f"_cL{k}" for k in range(nk)] + [f"_cU{k}" for k in range(nk)]
-        counted = probe.groupBy(*keys, *cand_cols).agg(*round_aggs)
-        merged = _key_join(state, counted, keys, "left")
-        nxt = []
-        for k in range(nk):
-            ok = (
-                (F.col(f"_nb{k}") <= F.col(f"_a{k}"))
-                & ((F.col(f"_nb{k}") + F.col(f"_ni{k}")) >= (F.col(f"_b{k}") + F.lit(1)))
-                & F.col(f"_ns{k}").isNotNull()
-            )
-            ok = F.coalesce(ok, F.lit(False))
-            nxt += [
-                F.when(ok, F.col(f"_cL{k}")).otherwise(F.col(f"_L{k}")).alias(f"_L{k}"),
-                F.when(ok, F.col(f"_cU{k}")).otherwise(F.col(f"_U{k}")).alias(f"_U{k}"),
-                F.when(ok, F.col(f"_nb{k}")).otherwise(F.col(f"_below{k}")).alias(f"_below{k}"),
-                F.when(ok, F.col(f"_ni{k}")).otherwise(F.col(f"_m{k}")).alias(f"_m{k}"),
-                F.when(ok, F.col(f"_ns{k}")).otherwise(F.col(f"_sk{k}")).alias(f"_sk{k}"),
-            ]
-        state = merged.select(*keys, "_rows", *[f"_nn{i}" for i in range(len(columns))], *carried, *nxt)
-
-    # Final pass: count distinct values inside each proven bracket; every
-    # value below it falls in one NULL bucket, which sorts first.
-    final_bounds = state.select(
-        *keys, *carried, *[f"_L{k}" for k in range(nk)], *[f"_U{k}" for k in range(nk)]
-    )
-    probe = _key_join(base, final_bounds, keys)
-    entries = []
-    for k, q in enumerate(quantiles):
-        x = xd(k)
-        v = F.col(f"_v{col_index[q.column]}")
-        val_type = types[q.column]
-        entry = F.struct(
-            F.lit(k).alias("k"),
-            F.when(x >= F.col(f"_L{k}"), v).otherwise(F.lit(None).cast(val_type)).alias("v"),
-            F.col(f"_a{k}").alias("a"),
-            F.col(f"_b{k}").alias("b"),
-        )
-        entries.append(F.when(x.isNotNull() & (x <= F.col(f"_U{k}")), entry))
-    exploded = probe.select(*keys, F.explode(F.array(*entries)).alias("_e")).where(F.col("_e").isNotNull())
-    exploded = exploded.select(*keys, "_e.k", "_e.v", "_e.a", "_e.b")
-    counts = exploded.groupBy(*keys, "k", "v", "a", "b").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys, "k").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+def _without_noise(value: Column, of: T.DataType) -> Column:
+    """A quantile of a decimal column, rounded well below the column's last digit.
+
+    Interpolating in doubles leaves noise that would tell equal quantiles apart.
+    """
+    return F.round(value, of.scale + NOISE_FREE_DIGITS) if isinstance(of, T.DecimalType) else value
+
+
+def _count_values(df: DataFrame, keys: list[str], columns: list[str], frequency: str | None) -> DataFrame:
+    """``_n``: how often each group has each value (``_value``) of each column (``_column``, by number)."""
+    values = [F.struct(F.lit(i).alias("_column"), F.col(c).cast("double").alias("_value")) for i, c in enumerate(columns)]
+    times = F.lit(1) if frequency is None else F.col(frequency)
+    each = df.select(*keys, times.cast("long").alias("_times"), F.inline(F.array(*values)))
+    counted = each.groupBy(*keys, "_column", "_value").agg(F.sum("_times").alias("_n"))
+    size = F.floor(F.log1p(F.abs("_value")) * STEPS_PER_E)
+    return counted.withColumn("_step", F.when(F.col("_value") < 0, -size).otherwise(size))
+
+
+def _running_steps(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, column and step: values before and up to its end, all values, and all rows."""
+    steps = counted.groupBy(*keys, "_column", "_step").agg(F.sum("_n").alias("_n"))
+    group = Window.partitionBy(*keys, "_column")
+    values = F.when(F.col("_step").isNotNull(), F.col("_n")).otherwise(0)
+    return steps.select(
+        *keys,
+        "_column",
+        "_step",
+        (F.sum(values).over(group.orderBy("_step")) - values).alias("_before"),
+        F.sum(values).over(group.orderBy("_step")).alias("_upto"),
+        F.sum(values).over(group).alias("_total"),
+        F.sum("_n").over(group).alias("_rows"),
     )
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w))
-    first = F.col("_cum") - F.col("_c")
-    last = F.col("_cum") - F.lit(1)
-    has_a = F.col("v").isNotNull() & (first <= F.col("a")) & (F.col("a") <= last)
-    has_b = F.col("v").isNotNull() & (first <= F.col("b")) & (F.col("b") <= last)
-    picked = ranked.where(has_a | has_b)
-    pivot = []
-    for k in range(nk):
-        is_k = F.col("k") == F.lit(k)
-        pivot += [
-            F.max(F.when(is_k & has_a, F.col("v"))).alias(f"_lo{k}"),
-            F.max(F.when(is_k & has_b, F.col("v"))).alias(f"_hi{k}"),
-        ]
-    selected = picked.groupBy(*keys).agg(*pivot)
-
-    out = state.select(*keys, "_rows", *[f"_f{k}" for k in range(nk)])
-    if keys:
-        renamed = selected
-        for i, k in enumerate(keys):
-            renamed = renamed.withColumnRenamed(k, f"_jk{i}")
-        cond = [out[k].eqNullSafe(renamed[f"_jk{i}"]) for i, k in enumerate(keys)]
-        out = out.join(renamed, cond, "left").drop(*[f"_jk{i}" for i in range(len(keys))])
-    else:
-        out = _global_attach(out, selected, "left")
-
-    results = []
-    for k, q in enumerate(quantiles):
-        lo, hi, frac = F.col(f"_lo{k}"), F.col(f"_hi{k}"), F.col(f"_f{k}")
-        if isinstance(types[q.column], T.DecimalType):
-            val = (lo + (hi - lo) * frac.cast("decimal(20,18)")).cast("double")
-        else:
-            lo_d, hi_d = lo.cast("double"), hi.cast("double")
-            val = F.when(frac == F.lit(0.0), lo_d).otherwise(lo_d + (hi_d - lo_d) * frac)
-        results.append(val.alias(q.name))
-    select = [*keys]
-    if count_name:
-        select.append(F.col("_rows").alias(count_name))
-    return out.select(*select, *results)
 
 
-def _global_attach(left: DataFrame, single: DataFrame, how: str) -> DataFrame:
-    """Attach a global aggregate (at most one row) to every row of ``left``.
+def _wanted_steps(steps: DataFrame, keys: list[str], columns: list[str], quantiles: list[Quantile]) -> DataFrame:
+    """The steps that hold a wanted rank, with the rank counted from the step's start (``_rank``).
 
-    A global aggregate has exactly one row, so broadcasting it is a proven
-    bound; the join on a constant key then adds its columns in place.
+    Every quantile lies between two ranks; ``_end`` numbers these.
     """
-    lhs = left.withColumn("_one", F.lit(1))
-    rhs = F.broadcast(single.withColumn("_one", F.lit(1)))
-    return lhs.join(rhs, "_one", how).drop("_one")
+    wanted = []
+    for k, q in enumerate(quantiles):
+        for end, rank in enumerate((F.floor(_position(q, F.col("_total"))), F.ceil(_position(q, F.col("_total"))))):
+            here = (F.col("_column") == columns.index(q.column)) & (rank >= F.col("_before")) & (rank < F.col("_upto"))
+            at = F.struct(F.lit(2 * k + end).alias("_end"), (rank - F.col("_before")).alias("_rank"))
+            wanted.append(F.when(here, at))
+    return steps.select(*keys, "_column", "_step", F.inline(F.array_compact(F.array(*wanted))))
+
+
+def _values_at_ranks(counted: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The value (``_value``) at each wanted rank of a group (``_end``)."""
+    on = [*keys, "_column", "_step"]
+    steps = wanted.select(*[F.col(c).alias(f"_wanted{i}") for i, c in enumerate(on)], "_end", "_rank")
+    same = [F.col(c).eqNullSafe(F.col(f"_wanted{i}")) for i, c in enumerate(on)]
+    upto = F.sum("_n").over(Window.partitionBy(*keys, "_end").orderBy("_value"))
+    ranked = counted.join(steps, same).withColumn("_upto", upto)
+    here = (F.col("_rank") < F.col("_upto")) & (F.col("_rank") >= F.col("_upto") - F.col("_n"))
+    return ranked.where(here).select(*keys, "_end", "_value")
 
 
 def approx_quantiles(

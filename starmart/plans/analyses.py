@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numeric import UNKNOWN, round_whole
 from starmart.operators import olap
-from starmart.operators.quantiles import Quantile, approx_quantiles
-from starmart.plans.views import bridge_rows, fact_geo_view, language_facts, medians, quantiles
+from starmart.operators.olap import group_medians
+from starmart.operators.quantiles import Quantile, approx_quantiles, exact_quantiles
+from starmart.plans.views import fact_geo_view, language_facts
 from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse
 
 WORLD_LABEL = "** MONDO **"
@@ -45,7 +46,7 @@ def country_medians(wh: Warehouse, min_n: int = 30, labels: Sequence[str] = (),
     facts = fact_geo_view(wh, labels=labels)
     if where is not None:
         facts = facts.where(where)
-    m = medians(wh, facts, ["country_name"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"})
+    m = group_medians(facts, ["country_name"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"})
     return olap.min_support(m, min_n)
 
 
@@ -83,7 +84,7 @@ def rank_climbers(wh: Warehouse, min_n: int = 30, k: int = 8) -> DataFrame:
 
 def _rollup(wh: Warehouse, facts: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Exact adjusted-pay medians at every level of ``levels`` (see ``olap.rollup_medians``)."""
-    return olap.rollup_medians(facts, levels, "comp_adjusted", size_hint=wh.fact_rows, out="med_adj")
+    return olap.rollup_medians(facts, levels, "comp_adjusted", out="med_adj")
 
 
 def geo_rollup(wh: Warehouse) -> DataFrame:
@@ -114,7 +115,7 @@ def region_rollup(wh: Warehouse, region: str = "Europe", label: str = "** TOTALE
 
 def experience_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
     facts = fact_geo_view(wh, labels=["experience_band"]).where(F.col("experience_band") != F.lit(UNKNOWN))
-    m = medians(wh, facts, ["experience_band", "region"], {"med_adj": "comp_adjusted"})
+    m = group_medians(facts, ["experience_band", "region"], {"med_adj": "comp_adjusted"})
     return m.where(F.col("n") >= min_n).select("experience_band", "region", "n", "med_adj").orderBy(
         "experience_band", F.col("med_adj").desc()
     )
@@ -122,7 +123,7 @@ def experience_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
 
 def _slice_ranking(wh: Warehouse, label: str, value: str, min_n: int, k: int) -> DataFrame:
     facts = fact_geo_view(wh, labels=[label]).where(F.col(label) == F.lit(value))
-    m = medians(wh, facts, ["country_name"], {"med_adj": "comp_adjusted"}).where(F.col("n") >= min_n)
+    m = group_medians(facts, ["country_name"], {"med_adj": "comp_adjusted"}).where(F.col("n") >= min_n)
     return top_k(m, k, [F.col("med_adj").desc(), F.col("country_name").asc()]).select("country_name", "n", "med_adj")
 
 
@@ -135,14 +136,14 @@ def fulltime_robustness(wh: Warehouse, status: str = FULL_TIME, min_n: int = 30,
 
 
 def smoke_ranking(wh: Warehouse, min_n: int = 30, k: int = 10) -> DataFrame:
-    m = medians(wh, fact_geo_view(wh), ["country_name"], {"med_adj": "comp_adjusted"}).where(F.col("n") >= min_n)
+    m = group_medians(fact_geo_view(wh), ["country_name"], {"med_adj": "comp_adjusted"}).where(F.col("n") >= min_n)
     return top_k(m, k, [F.col("med_adj").desc(), F.col("country_name").asc()]).select("country_name", "n", "med_adj")
 
 
 def _cohorts(wh: Warehouse, label: str, cohorts: dict[str, str], keys: Sequence[str]) -> DataFrame:
     """Per group of ``keys``: count and exact median of each cohort (see ``olap.cohort_medians``)."""
     facts = fact_geo_view(wh, labels=[label])
-    return olap.cohort_medians(facts, keys, label, cohorts, "comp_adjusted", size_hint=wh.fact_rows)
+    return olap.cohort_medians(facts, keys, label, cohorts, "comp_adjusted")
 
 
 def remote_vs_inperson(wh: Warehouse, a: str = REMOTE, b: str = IN_PERSON, min_n: int = 30) -> DataFrame:
@@ -194,7 +195,7 @@ def experience_region_matrix(wh: Warehouse, min_n: int = 30) -> DataFrame:
 def language_medians(wh: Warehouse, min_n: int = 200, keys: Sequence[str] = ()) -> DataFrame:
     """Per language (and ``keys``): facts listing it and their exact median adjusted pay."""
     facts = language_facts(wh, fact_geo_view(wh, keep_fact_key=True))
-    m = medians(wh, facts, ["language_name", *keys], {"med_adj": "comp_adjusted"}, rows_bound=bridge_rows(wh))
+    m = group_medians(facts, ["language_name", *keys], {"med_adj": "comp_adjusted"})
     return m.where(F.col("n") >= min_n)
 
 
@@ -212,7 +213,7 @@ def language_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
 def scorecard(wh: Warehouse, min_n: int = 30) -> DataFrame:
     """Every country over the threshold, with medians and both ranks (unrounded inside)."""
     facts = fact_geo_view(wh)
-    m = medians(wh, facts, ["country_name"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"})
+    m = group_medians(facts, ["country_name"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"})
     m = m.where(F.col("n") >= F.lit(min_n))
     geo = wh.geography.select("country_name", "alpha3", "region")
     m = m.join(geo, "country_name", "inner")
@@ -248,7 +249,7 @@ def threshold_sweep(wh: Warehouse, thresholds: Sequence[int] = DASHBOARD_THRESHO
     computed once; the thresholds form a small literal table that is
     broadcast against them.
     """
-    m = medians(wh, fact_geo_view(wh), ["country_name"], {"med_adj": "comp_adjusted"})
+    m = group_medians(fact_geo_view(wh), ["country_name"], {"med_adj": "comp_adjusted"})
     t = m.sparkSession.createDataFrame([(int(x),) for x in thresholds], "min_n int")
     pairs = m.join(F.broadcast(t), F.col("n") >= F.col("min_n"), "inner")
     # Leader: highest median, ties by the smallest name.
@@ -293,7 +294,7 @@ def reconciliation_lookup(
 
 
 def subregion_ranking(wh: Warehouse, min_n: int = 30) -> DataFrame:
-    m = medians(wh, fact_geo_view(wh), ["region", "sub_region"], {"med_adj": "comp_adjusted"})
+    m = group_medians(fact_geo_view(wh), ["region", "sub_region"], {"med_adj": "comp_adjusted"})
     m = m.where(F.col("n") >= min_n)
     return m.withColumn("rank_real", rank_desc("med_adj_raw")).select(
         "region", "sub_region", "n", "med_adj", "rank_real"
@@ -317,16 +318,14 @@ def attribute_medians(wh: Warehouse, min_n: int = 30) -> DataFrame:
         "comp_usd",
         "comp_adjusted",
     ).select("_d.dimension", "_d.label", "comp_usd", "comp_adjusted")
-    m = medians(
-        wh, stacked, ["dimension", "label"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"},
-        rows_bound=wh.fact_rows * len(labels),
+    m = group_medians(
+        stacked, ["dimension", "label"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"},
     )
     return m.where(F.col("n") >= min_n).select("dimension", "label", "n", "med_usd", "med_adj")
 
 
 def country_quartiles(wh: Warehouse, min_n: int = 30) -> DataFrame:
-    q = quantiles(
-        wh,
+    q = exact_quantiles(
         fact_geo_view(wh),
         ["country_name"],
         [Quantile("p25", "comp_adjusted", 0.25), Quantile("p50", "comp_adjusted", 0.5), Quantile("p75", "comp_adjusted", 0.75)],
@@ -338,7 +337,7 @@ def country_quartiles(wh: Warehouse, min_n: int = 30) -> DataFrame:
 
 def devtype_country_medians(wh: Warehouse, min_n: int = 30) -> DataFrame:
     facts = fact_geo_view(wh, labels=["devtype_name"])
-    m = medians(wh, facts, ["country_name", "devtype_name"], {"med_adj": "comp_adjusted"})
+    m = group_medians(facts, ["country_name", "devtype_name"], {"med_adj": "comp_adjusted"})
     m = m.where(F.col("n") >= min_n)
     return m.withColumn("rank_in_country", olap.rank_groups("med_adj_raw", ["country_name"])).select(
         "country_name", "devtype_name", "n", "med_adj", "rank_in_country"
@@ -352,7 +351,7 @@ def alternative_index_ranking(wh: Warehouse, min_n: int = 30) -> DataFrame:
     )
     facts = facts.where(F.col("_cri").isNotNull() & (F.col("_cri") != F.lit(0.0)))
     facts = facts.withColumn("rent_adjusted", F.col("comp_usd").cast("double") / (F.col("_cri") / F.lit(100.0)))
-    m = medians(wh, facts, ["country_name"], {"med_adj": "comp_adjusted", "med_rent": "rent_adjusted"})
+    m = group_medians(facts, ["country_name"], {"med_adj": "comp_adjusted", "med_rent": "rent_adjusted"})
     m = m.where(F.col("n") >= min_n)
     return m.withColumn("rank_real", rank_desc("med_adj_raw")).withColumn("rank_rent", rank_desc("med_rent_raw")).select(
         "country_name", "n", "med_adj", "med_rent", "rank_real", "rank_rent"
@@ -371,7 +370,7 @@ def approx_country_medians(wh: Warehouse, min_n: int = 30, relative_error: float
 def country_profile(wh: Warehouse, min_n: int = 30) -> DataFrame:
     """Per country: sample size, median, remote share and most listed language."""
     facts = fact_geo_view(wh, labels=["work_mode"], keep_fact_key=True)
-    m = medians(wh, facts, ["country_name"], {"med_adj": "comp_adjusted"}).where(F.col("n") >= min_n)
+    m = group_medians(facts, ["country_name"], {"med_adj": "comp_adjusted"}).where(F.col("n") >= min_n)
     remote = facts.groupBy("country_name").agg(F.count_if(F.col("work_mode") == F.lit(REMOTE)).alias("_remote"))
     users = language_facts(wh, facts.select("fact_key", "country_name")).groupBy("country_name", "language_name").agg(
         F.count(F.lit(1)).alias("_users")
@@ -414,8 +413,8 @@ def language_premium(wh: Warehouse, min_n: int = 200) -> DataFrame:
     facts = fact_geo_view(wh, keep_fact_key=True).select("fact_key", "comp_adjusted")
     listed = language_facts(wh, facts.select("fact_key")).select("fact_key", "language_name")
     others = complement_medians(facts, listed, "fact_key", "comp_adjusted", "language_name")
-    users = medians(
-        wh, language_facts(wh, facts), ["language_name"], {"med_users": "comp_adjusted"}, rows_bound=bridge_rows(wh)
+    users = group_medians(
+        language_facts(wh, facts), ["language_name"], {"med_users": "comp_adjusted"}
     )
     out = users.join(others, "language_name", "inner").where(
         (F.col("n") >= min_n) & (F.col("n_others") >= min_n)
@@ -447,5 +446,5 @@ def country_remote_premium(wh: Warehouse, min_n: int = 30) -> DataFrame:
 def age_band_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
     """Median adjusted pay per age band and region, cells with enough facts."""
     facts = fact_geo_view(wh, labels=["age_band"])
-    m = medians(wh, facts, ["age_band", "region"], {"med_adj": "comp_adjusted"})
+    m = group_medians(facts, ["age_band", "region"], {"med_adj": "comp_adjusted"})
     return m.where(F.col("n") >= min_n).select("age_band", "region", "n", "med_adj")

@@ -18,25 +18,17 @@ from starmart.operators.quantiles import Quantile, exact_quantiles
 from starmart.plans.views import fact_geo_view, language_facts
 from starmart.plans.warehouse import Warehouse
 
-MAX_WEIGHT = 10
-
-
-def _poisson_one_cdf(k_max: int = MAX_WEIGHT) -> list[float]:
-    """P(X <= k) for X ~ Poisson(1), k = 0..k_max (from the series e^-1 / k!)."""
-    out, total = [], 0.0
-    for k in range(k_max + 1):
-        total += math.exp(-1.0) / math.factorial(k)
-        out.append(total)
-    return out
-
 
 def poisson_weight(u: F.Column) -> F.Column:
-    """A Poisson(1) draw from a uniform value by the inverse distribution function."""
-    cdf = _poisson_one_cdf()
-    expr = F.when(u < F.lit(cdf[0]), F.lit(0))
-    for k, c in enumerate(cdf[1:], start=1):
-        expr = expr.when(u < F.lit(c), F.lit(k))
-    return expr.otherwise(F.lit(MAX_WEIGHT))
+    """A Poisson(1) draw from a uniform value: how many values of its distribution function ``u`` reaches."""
+    below, term, k = [], math.exp(-1.0), 0
+    total = term
+    while total + term > total:  # up to the last draw that a double can tell from 1
+        below.append(total)
+        k += 1
+        term /= k
+        total += term
+    return F.size(F.filter(F.array(*map(F.lit, below)), lambda x: u >= x))
 
 
 def _uniform(*cols: F.Column) -> F.Column:
@@ -55,17 +47,17 @@ def median_bootstrap_intervals(
     within each replicate.
     """
     facts = fact_geo_view(wh).select("response_id", "country_name", "comp_adjusted")
-    point = exact_quantiles(facts, ["country_name"], [Quantile("med", "comp_adjusted", 0.5)], size_hint=wh.fact_rows)
+    point = exact_quantiles(facts, ["country_name"], [Quantile("med", "comp_adjusted", 0.5)])
     point = point.where(F.col("n") >= min_n)
     kept = facts.join(point.select("country_name"), "country_name", "inner")
     reps = kept.select("country_name", "response_id", "comp_adjusted", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
     weighted = reps.withColumn("_w", poisson_weight(_uniform(F.col("response_id"), F.col("replicate"), F.lit(seed))))
-    expanded = weighted.where(F.col("_w") > 0).select(
-        "country_name", "replicate", "comp_adjusted", F.explode(F.array_repeat(F.lit(1), F.col("_w"))).alias("_one")
-    )
     rep_med = exact_quantiles(
-        expanded, ["country_name", "replicate"], [Quantile("med", "comp_adjusted", 0.5)], count_name=None,
-        size_hint=wh.fact_rows * replicates * MAX_WEIGHT,
+        weighted.where("_w > 0"),
+        ["country_name", "replicate"],
+        [Quantile("med", "comp_adjusted", 0.5)],
+        count_name=None,
+        frequency="_w",
     )
     w = Window.partitionBy("replicate").orderBy(F.col("med").desc())
     rep_med = rep_med.withColumn("rank", F.rank().over(w).cast("double"))

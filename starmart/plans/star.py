@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import UNKNOWN
-from starmart.operators.quantiles import Quantile
-from starmart.plans.views import FACT_BUILD_COLUMNS, decoded_facts, fact_build_rows, quantiles
+from starmart.operators.quantiles import Quantile, exact_quantiles
+from starmart.plans.views import FACT_BUILD_COLUMNS, decoded_facts, fact_build_rows
 from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse
 
 # Short descriptions of the main tables, for the inventory.
@@ -120,7 +120,7 @@ def compensation_quantiles(wh: Warehouse, probabilities: Sequence[float] = (0.1,
     wanted = []
     for i, p in enumerate(probabilities):
         wanted += [Quantile(f"u{i}", "comp_usd", float(p)), Quantile(f"a{i}", "comp_adjusted", float(p))]
-    q = quantiles(wh, wh.fact.select("comp_usd", "comp_adjusted"), [], wanted, count_name=None)
+    q = exact_quantiles(wh.fact.select("comp_usd", "comp_adjusted"), [], wanted, count_name=None)
     entries = [
         F.struct(F.lit(float(p)).alias("p"), F.col(f"u{i}").alias("q_usd"), F.col(f"a{i}").alias("q_adj"))
         for i, p in enumerate(probabilities)

@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.olap import bridge_join, group_medians, star_join
-from starmart.operators.quantiles import Quantile, exact_quantiles
+from starmart.operators.olap import bridge_join, star_join
 from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse
 
 # Decoded column -> (dimension table, key column).
@@ -73,40 +72,12 @@ def fact_build_rows(wh: Warehouse) -> DataFrame:
     return decoded_facts(wh, labels=labels).select(*FACT_BUILD_COLUMNS)
 
 
-def bridge_rows(wh: Warehouse) -> int:
-    """Rows of the bridge: a bound on any selection of facts joined to their languages."""
-    return wh.counts["bridge_response_language"]
-
-
 def language_facts(wh: Warehouse, base: DataFrame) -> DataFrame:
     """``base`` (with fact_key) once per language each fact lists, with language_name."""
     names = wh["dim_language"].select("language_key", "language_name")
     return bridge_join(base, wh.bridge, names, "fact_key", "language_key").drop("language_key")
 
 
-def medians(
-    wh: Warehouse,
-    df: DataFrame,
-    keys: Sequence[str],
-    measures: dict[str, str],
-    count_name: str | None = "n",
-    rows_bound: int | None = None,
-) -> DataFrame:
-    """Exact medians per group: ``{out_name: column}``; ``<out>_raw`` unrounded, ``<out>`` rounded.
-
-    ``rows_bound`` bounds the rows of ``df``; by default the fact count,
-    which holds for any selection of facts (one row per fact).
-    """
-    bound = wh.fact_rows if rows_bound is None else rows_bound
-    return group_medians(df, keys, measures, count_name=count_name, size_hint=bound)
-
-
-def quantiles(
-    wh: Warehouse, df: DataFrame, keys: Sequence[str], wanted: Sequence[Quantile], count_name: str | None = "n"
-) -> DataFrame:
-    return exact_quantiles(df, keys, wanted, count_name=count_name, size_hint=wh.fact_rows)
-
-
 def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
     """Expose the stored tables (and the analysable-facts view) as temporary SQL views."""
     names = []

@@ -156,14 +156,13 @@ def entering_trim(src: RawSources, geography: DataFrame) -> DataFrame:
     return s.join(geo, "country_name", "inner")
 
 
-def trim_bounds(entering: DataFrame, size_hint: int | None = None) -> DataFrame:
+def trim_bounds(entering: DataFrame) -> DataFrame:
     """One row: lo_bound, hi_bound (exact interpolated percentiles) and n_before."""
     q = exact_quantiles(
         entering,
         [],
         [Quantile("lo_bound", "ConvertedCompYearly", TRIM_LOW), Quantile("hi_bound", "ConvertedCompYearly", TRIM_HIGH)],
         count_name="n_before",
-        size_hint=size_hint,
     )
     return q.select("lo_bound", "hi_bound", F.col("n_before").cast("long"))
 
@@ -466,10 +465,6 @@ class Warehouse:
     def geography(self) -> DataFrame:
         return self.tables["dim_geography"]
 
-    @property
-    def fact_rows(self) -> int:
-        return self.counts["fact_survey_response"]
-
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Warehouse":
         tables, counts = read_tables(spark, root)

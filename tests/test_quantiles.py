@@ -26,10 +26,9 @@ def _brute(values, p):
 
 def test_median_of_two_is_their_mean(spark):
     df = spark.createDataFrame([("a", Decimal("100.00")), ("a", Decimal("101.00"))], "g string, x decimal(12,2)")
-    for limit in (0, 10):
-        row = exact_quantiles(df, ["g"], [median("m", "x")], direct_limit=limit).collect()[0]
-        assert row["n"] == 2
-        assert row["m"] == 100.5
+    row = exact_quantiles(df, ["g"], [median("m", "x")]).collect()[0]
+    assert row["n"] == 2
+    assert row["m"] == 100.5
 
 
 def test_skewed_groups_with_ties_match_brute_force(spark):
@@ -47,23 +46,26 @@ def test_skewed_groups_with_ties_match_brute_force(spark):
     df = spark.createDataFrame(rows, "g string, x double").repartition(7)
     probs = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
     qs = [Quantile(f"q{i}", "x", p) for i, p in enumerate(probs)]
-    # A coarse sketch forces several refinement rounds and bracket fallbacks.
-    for accuracy, grid, limit in ((10000, 1000, 0), (20, 10, 0), (10000, 1000, 10**6)):
-        result = exact_quantiles(df, ["g"], qs, accuracy=accuracy, grid=grid, direct_limit=limit)
-        got = {r["g"]: r for r in result.collect()}
-        groups = {}
-        for g, x in rows:
-            groups.setdefault(g, []).append(x)
-        assert set(got) == set(groups)
-        for g, vals in groups.items():
-            assert got[g]["n"] == len(vals)
-            for i, p in enumerate(probs):
-                want = _brute(vals, p)
-                have = got[g][f"q{i}"]
-                if want is None:
-                    assert have is None
-                else:
-                    assert abs(have - want) <= 1e-9 * max(1.0, abs(want)), (g, p, have, want)
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], qs).collect()}
+    groups = {}
+    for g, x in rows:
+        groups.setdefault(g, []).append(x)
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        assert got[g]["n"] == len(vals)
+        for i, p in enumerate(probs):
+            want, have = _brute(vals, p), got[g][f"q{i}"]
+            if want is None:
+                assert have is None
+            else:
+                assert abs(have - want) <= 1e-9 * max(1.0, abs(want)), (g, p, have, want)
+
+
+def test_rows_count_as_often_as_their_frequency_says(spark):
+    rows = [("a", 1.0, 3), ("a", 2.0, 1), ("a", 10.0, 3), ("a", 7.0, 0), ("b", -4.0, 1), ("b", -2.0, 1)]
+    df = spark.createDataFrame(rows, "g string, x double, times int")
+    got = {r.g: (r.n, r.m) for r in exact_quantiles(df, ["g"], [median("m", "x")], frequency="times").collect()}
+    assert got == {"a": (7, 2.0), "b": (2, -3.0)}
 
 
 def test_global_quantiles_and_spark_percentile_agree(spark):
@@ -71,7 +73,7 @@ def test_global_quantiles_and_spark_percentile_agree(spark):
     vals = [rng.lognormvariate(10, 1) for _ in range(5000)]
     df = spark.createDataFrame([(v,) for v in vals], T.StructType([T.StructField("x", T.DoubleType())]))
     qs = [Quantile("lo", "x", 0.01), Quantile("hi", "x", 0.99)]
-    got = exact_quantiles(df, [], qs, direct_limit=0).collect()[0]
+    got = exact_quantiles(df, [], qs).collect()[0]
     ref = df.select(F.percentile("x", 0.01).alias("lo"), F.percentile("x", 0.99).alias("hi")).collect()[0]
     assert abs(got["lo"] - ref["lo"]) < 1e-6
     assert abs(got["hi"] - ref["hi"]) < 1e-6
@@ -80,28 +82,30 @@ def test_global_quantiles_and_spark_percentile_agree(spark):
 
 def test_global_quantile_of_no_rows_is_null(spark):
     df = spark.createDataFrame([], "x double")
-    for limit in (0, 10):
-        row = exact_quantiles(df, [], [median("m", "x")], direct_limit=limit).collect()[0]
-        assert row["n"] == 0 and row["m"] is None
+    row = exact_quantiles(df, [], [median("m", "x")]).collect()[0]
+    assert row["n"] == 0 and row["m"] is None
 
 
-def test_bracketed_path_equals_direct_path_on_real_facts(spark, sf001):
+def test_quantiles_of_two_columns_equal_spark_percentile_on_real_facts(spark, sf001):
     from starmart.plans.views import fact_geo_view
     from starmart.plans.warehouse import warehouse_for
 
     facts = fact_geo_view(warehouse_for(spark, sf001), labels=["work_mode"])
     qs = [Quantile("m_adj", "comp_adjusted", 0.5), Quantile("m_usd", "comp_usd", 0.5), Quantile("q1", "comp_adjusted", 0.25)]
     keys = ["region", "work_mode"]
-    direct = {(r.region, r.work_mode): r for r in exact_quantiles(facts, keys, qs, direct_limit=10**9).collect()}
-    bracketed = {(r.region, r.work_mode): r for r in exact_quantiles(facts, keys, qs, direct_limit=0).collect()}
-    assert set(direct) == set(bracketed)
-    for k in direct:
-        assert direct[k].n == bracketed[k].n
-        for q in ("m_adj", "m_usd", "q1"):
-            assert abs(direct[k][q] - bracketed[k][q]) < 1e-6
-
-
-def test_equal_medians_tie_whichever_plan_finds_them(spark):
+    plain = facts.groupBy(*keys).agg(
+        F.count("*").alias("n"), *[F.percentile(F.col(q.column).cast("double"), q.p).alias(q.name) for q in qs]
+    )
+    want = {(r.region, r.work_mode): r for r in plain.collect()}
+    got = {(r.region, r.work_mode): r for r in exact_quantiles(facts, keys, qs).collect()}
+    assert set(got) == set(want)
+    for k, row in want.items():
+        assert got[k].n == row.n
+        for q in qs:
+            assert abs(got[k][q.name] - row[q.name]) < 1e-5
+
+
+def test_equal_medians_tie(spark):
     # Made-up pay: each pair of groups has the same mean of its two values, split differently.
     rows = []
     for i in range(60):
@@ -109,7 +113,5 @@ def test_equal_medians_tie_whichever_plan_finds_them(spark):
         rows += [(2 * i, Decimal(middle - 1) / 100), (2 * i, Decimal(middle + 2) / 100)]
         rows += [(2 * i + 1, Decimal(middle - 33_333) / 100), (2 * i + 1, Decimal(middle + 33_334) / 100)]
     df = spark.createDataFrame(rows, "g int, v decimal(14,2)")
-    small = {r.g: r.m for r in exact_quantiles(df, ["g"], [median("m", "v")]).collect()}
-    large = {r.g: r.m for r in exact_quantiles(df, ["g"], [median("m", "v")], direct_limit=0).collect()}
-    assert small == large
-    assert all(small[2 * i] == small[2 * i + 1] for i in range(60))
+    got = {r.g: r.m for r in exact_quantiles(df, ["g"], [median("m", "v")]).collect()}
+    assert all(got[2 * i] == got[2 * i + 1] for i in range(60))
