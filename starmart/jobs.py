@@ -2,292 +2,178 @@
 
 ``folder`` holds the raw input tables (``survey_responses``,
 ``country_master``, ``cost_indices``, ``name_rules``, ``source_files``) as
-Parquet. Jobs over the star schema share one warehouse build per folder
-and Spark application (``warehouse_for``); jobs over the raw inputs read
-them directly. Every job returns a lazy DataFrame with default parameters;
-the functions in ``starmart.plans`` take the parameters.
+Parquet. Jobs over the star schema share one lasting warehouse per folder,
+which is rebuilt when the input has changed (``warehouse_for``); jobs over
+the raw inputs read them directly. Every job returns a lazy DataFrame with
+default parameters; the functions in ``starmart.plans`` take the parameters.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import analyses as A
 from starmart.plans import audits as Q
+from starmart.plans import models as M
 from starmart.plans import reports as R
 from starmart.plans import star as S
-from starmart.plans.views import fact_build_rows, fact_geo_view as _fact_geo_view
+from starmart.plans import views as V
 from starmart.plans.warehouse import (
-    build_for,
+    Warehouse,
+    default_root,
     geography_dimension as _geography_dimension,
     public_geography,
     rebuild_warehouse,
+    validation_for,
     warehouse_for,
 )
-from starmart.runtime import scratch_path
+from starmart.runtime import scratch_path, stored
 from starmart.sources import landing
 from starmart.sources.csv_io import read_typed_csv, write_csv
 from starmart.sources.schemas import SURVEY_SCHEMA
-from starmart.sources.tables import RawSources, read_source_files, read_survey, typed_survey
-
+from starmart.sources.store import write_tables
+from starmart.sources.tables import (
+    RawSources,
+    arriving,
+    read_source_files,
+    read_survey,
+    source_version,
+    typed_survey,
+)
+from starmart.streaming import survey as T
 
 LOG = logging.getLogger("starmart")
-
-
-def _wh(spark: SparkSession, folder: str):
-    return warehouse_for(spark, folder)
-
-
-def _geo(spark: SparkSession, folder: str) -> DataFrame:
-    return _geography_dimension(RawSources.load(spark, folder))
-
-
-# ------------------------------------------------------------ standing analyses
-
-
-def top_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return A.top_countries(_wh(spark, folder))
-
-
-def nominal_vs_real_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return A.nominal_vs_real_rank(_wh(spark, folder))
-
-
-def geo_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return A.geo_rollup(_wh(spark, folder))
-
-
-def experience_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return A.experience_by_region(_wh(spark, folder))
-
-
-def devtype_drilldown(spark: SparkSession, folder: str) -> DataFrame:
-    return A.devtype_drilldown(_wh(spark, folder))
-
-
-def remote_vs_inperson(spark: SparkSession, folder: str) -> DataFrame:
-    return A.remote_vs_inperson(_wh(spark, folder))
-
-
-def language_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return A.language_ranking(_wh(spark, folder))
-
-
-def fulltime_robustness(spark: SparkSession, folder: str) -> DataFrame:
-    return A.fulltime_robustness(_wh(spark, folder))
-
-
-# ---------------------------------------------------------------- walkthrough
-
-
-def star_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return A.star_detail(_wh(spark, folder), country="Varenland")
-
-
-def top10_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return A.top_countries(_wh(spark, folder), k=10)
-
-
-def region_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return A.region_rollup(_wh(spark, folder))
-
-
-def cohort_medians(spark: SparkSession, folder: str) -> DataFrame:
-    return A.cohort_medians(_wh(spark, folder))
-
-
-def reconciliation_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return A.reconciliation_lookup(_wh(spark, folder))
-
-
-def rank_climbers(spark: SparkSession, folder: str) -> DataFrame:
-    return A.rank_climbers(_wh(spark, folder))
-
-
-def top10_languages(spark: SparkSession, folder: str) -> DataFrame:
-    return A.language_ranking(_wh(spark, folder), k=10)
-
-
-def warehouse_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return S.warehouse_inventory(_wh(spark, folder))
-
-
-# ------------------------------------------------------------------ dashboard
-
-
-def country_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return A.country_scorecard(_wh(spark, folder))
-
-
-def scorecard_top(spark: SparkSession, folder: str) -> DataFrame:
-    return A.scorecard_top(_wh(spark, folder))
-
-
-def country_focus(spark: SparkSession, folder: str) -> DataFrame:
-    return A.country_focus(_wh(spark, folder), country="Varenland")
-
-
-def countries_above_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    return A.countries_above_threshold(_wh(spark, folder))
-
-
-def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    return A.threshold_sweep(_wh(spark, folder))
-
-
-# ------------------------------------------------------------- more analyses
-
-
-def approx_country_medians(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_country_medians(_wh(spark, folder))
-
-
-def country_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return A.country_profile(_wh(spark, folder))
-
-
-def remote_premium_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return A.remote_premium_by_region(_wh(spark, folder))
-
-
-def experience_region_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return A.experience_region_matrix(_wh(spark, folder))
-
-
-def subregion_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return A.subregion_ranking(_wh(spark, folder))
-
-
-def language_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return A.language_by_region(_wh(spark, folder))
-
-
-def attribute_medians(spark: SparkSession, folder: str) -> DataFrame:
-    return A.attribute_medians(_wh(spark, folder))
-
-
-def country_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    return A.country_quartiles(_wh(spark, folder))
-
-
-def experience_premium_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return A.experience_premium_by_region(_wh(spark, folder))
-
-
-def devtype_country_medians(spark: SparkSession, folder: str) -> DataFrame:
-    return A.devtype_country_medians(_wh(spark, folder))
-
-
-def alternative_index_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return A.alternative_index_ranking(_wh(spark, folder))
-
-
-def employment_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return A.employment_mix_by_country(_wh(spark, folder))
-
-
-# --------------------------------------------------------------- star schema
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def _of_warehouse(query: Callable[..., DataFrame], **parameters) -> Job:
+    """A job that asks ``query`` of the folder's warehouse."""
+    return lambda spark, folder: query(warehouse_for(spark, folder), **parameters)
+
+
+def _of_sources(query: Callable[..., DataFrame]) -> Job:
+    """A job that asks ``query`` of the raw tables."""
+    return lambda spark, folder: query(RawSources.load(spark, folder))
+
+
+def _of_geography(query: Callable[..., DataFrame]) -> Job:
+    """A job that asks ``query`` of the raw tables and their geography, which is derived once."""
+
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        src = RawSources.load(spark, folder)
+        return query(src, stored(_geography_dimension(src), "geography"))
+
+    return job
+
+
+# Standing analyses
+top_countries = _of_warehouse(A.top_countries)
+nominal_vs_real_rank = _of_warehouse(A.nominal_vs_real_rank)
+geo_rollup = _of_warehouse(A.geo_rollup)
+experience_by_region = _of_warehouse(A.experience_by_region)
+devtype_drilldown = _of_warehouse(A.devtype_drilldown)
+remote_vs_inperson = _of_warehouse(A.remote_vs_inperson)
+language_ranking = _of_warehouse(A.language_ranking)
+fulltime_robustness = _of_warehouse(A.fulltime_robustness)
+
+# Walkthrough
+star_detail = _of_warehouse(A.star_detail, country="Varenland")
+top10_countries = _of_warehouse(A.top_countries, k=10)
+region_rollup = _of_warehouse(A.region_rollup)
+cohort_medians = _of_warehouse(A.cohort_medians)
+reconciliation_lookup = _of_warehouse(A.reconciliation_lookup)
+rank_climbers = _of_warehouse(A.rank_climbers)
+top10_languages = _of_warehouse(A.language_ranking, k=10)
+warehouse_inventory = _of_warehouse(S.warehouse_inventory)
+
+# Dashboard
+country_scorecard = _of_warehouse(A.country_scorecard)
+scorecard_top = _of_warehouse(A.scorecard_top)
+country_focus = _of_warehouse(A.country_focus, country="Varenland")
+countries_above_threshold = _of_warehouse(A.countries_above_threshold)
+threshold_sweep = _of_warehouse(A.threshold_sweep)
+warehouse_sql = _of_warehouse(V.warehouse_sql)
+
+# More comparisons
+approx_country_medians = _of_warehouse(A.approx_country_medians)
+country_profile = _of_warehouse(A.country_profile)
+remote_premium_by_region = _of_warehouse(A.remote_premium_by_region)
+experience_region_matrix = _of_warehouse(A.experience_region_matrix)
+subregion_ranking = _of_warehouse(A.subregion_ranking)
+language_by_region = _of_warehouse(A.language_by_region)
+attribute_medians = _of_warehouse(A.attribute_medians)
+country_quartiles = _of_warehouse(A.country_quartiles)
+experience_premium_by_region = _of_warehouse(A.experience_premium_by_region)
+devtype_country_medians = _of_warehouse(A.devtype_country_medians)
+alternative_index_ranking = _of_warehouse(A.alternative_index_ranking)
+employment_mix_by_country = _of_warehouse(A.employment_mix_by_country)
+language_premium = _of_warehouse(A.language_premium)
+country_remote_premium = _of_warehouse(A.country_remote_premium)
+age_band_by_region = _of_warehouse(A.age_band_by_region)
+pay_benchmark = _of_warehouse(A.pay_benchmark)
+relocation_pay = _of_warehouse(A.relocation_pay)
+median_bootstrap_intervals = _of_warehouse(M.median_bootstrap_intervals)
+pay_model = _of_warehouse(M.pay_model)
+
+# Star schema
+fact_build = _of_warehouse(V.fact_build_rows)
+fact_geo_view = _of_warehouse(V.fact_geo_view)
+bridge_build = _of_warehouse(S.bridge_pairs)
+categorical_dimensions = _of_warehouse(S.categorical_dimensions)
+experience_dimension = _of_warehouse(S.experience_dimension)
+language_dimension = _of_warehouse(S.language_dimension)
+fact_key_numbering = _of_warehouse(S.fact_key_numbering)
+fact_denormalized = _of_warehouse(S.fact_denormalized)
+fact_slice = _of_warehouse(S.fact_slice)
 
 
 def geography_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return public_geography(_geo(spark, folder))
-
-
-def fact_build(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_build_rows(_wh(spark, folder))
-
-
-def categorical_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    return S.categorical_dimensions(_wh(spark, folder))
-
-
-def experience_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return S.experience_dimension(_wh(spark, folder))
-
-
-def language_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return S.language_dimension(_wh(spark, folder))
-
-
-def bridge_build(spark: SparkSession, folder: str) -> DataFrame:
-    return S.bridge_pairs(_wh(spark, folder))
-
-
-def fact_key_numbering(spark: SparkSession, folder: str) -> DataFrame:
-    return S.fact_key_numbering(_wh(spark, folder))
-
-
-def fact_geo_view(spark: SparkSession, folder: str) -> DataFrame:
-    return _fact_geo_view(_wh(spark, folder))
-
-
-def fact_denormalized(spark: SparkSession, folder: str) -> DataFrame:
-    return S.fact_denormalized(_wh(spark, folder))
-
-
-def fact_slice(spark: SparkSession, folder: str) -> DataFrame:
-    return S.fact_slice(_wh(spark, folder))
+    """The geography dimension, straight from the raw tables."""
+    return public_geography(_geography_dimension(RawSources.load(spark, folder)))
 
 
 def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """A fresh, full rebuild into a new folder; one row per written table."""
-    result = rebuild_warehouse(spark, RawSources.load(spark, folder), scratch_path(spark, "rebuild"))
-    # After the load: the quality metrics and the smoke ranking (a few rows each).
-    for row in S.quality_report(result.warehouse).collect():
-        LOG.info("quality %s = %s", row["metric"], row["value"])
-    for row in A.smoke_ranking(result.warehouse).collect():
-        LOG.info("smoke ranking %s n=%s med_adj=%s", row["country_name"], row["n"], row["med_adj"])
+    """A fresh, full rebuild of the folder's warehouse; one row per written table.
+
+    The quality metrics and the smoke ranking of the new build are stored
+    beside it.
+    """
+    root = default_root(spark, folder)
+    result = rebuild_warehouse(spark, RawSources.load(spark, folder), root, source_version(spark, folder))
+    checks = {"quality_report": S.quality_report(result.warehouse), "smoke_ranking": A.smoke_ranking(result.warehouse)}
+    for row in write_tables(spark, checks, f"{root}-after-load").collect():
+        LOG.warning("%s of the new build: %s", row["table_name"], row["path"])
     return result.manifest.orderBy("position").select("table_name", "n_rows")
 
 
 def warehouse_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Constraint violations per table of the build (all zero, or the build was refused)."""
-    return build_for(spark, folder).validation_summary
-
-
-# ------------------------------------------------------------------- quality
-
-
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return S.quality_report(_wh(spark, folder))
-
-
-def smoke_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return A.smoke_ranking(_wh(spark, folder))
-
-
-def trim_audit(spark: SparkSession, folder: str) -> DataFrame:
-    src = RawSources.load(spark, folder)
-    return Q.trim_audit(src, _geography_dimension(src))
-
-
-def unknown_member_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return S.unknown_member_rates(_wh(spark, folder))
-
-
-def hierarchy_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    return S.hierarchy_consistency(_geo(spark, folder))
-
-
-def language_usage_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return S.language_usage_by_country(_wh(spark, folder))
-
-
-def compensation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return S.compensation_quantiles(_wh(spark, folder))
-
-
-def cost_index_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return S.cost_index_coverage(_wh(spark, folder))
-
-
-# ----------------------------------------------------------------- raw audits
-
-
-def survey_typed_read(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_survey(spark, folder)
+    """How many rows of each table break a declared constraint; above zero, the build was refused."""
+    return validation_for(spark, folder).select("table_name", "n_violations")
+
+
+# Quality
+quality_report = _of_warehouse(S.quality_report)
+unknown_member_rates = _of_warehouse(S.unknown_member_rates)
+language_usage_by_country = _of_warehouse(S.language_usage_by_country)
+compensation_quantiles = _of_warehouse(S.compensation_quantiles)
+cost_index_coverage = _of_warehouse(S.cost_index_coverage)
+smoke_ranking = _of_warehouse(A.smoke_ranking)
+trim_audit = _of_geography(Q.trim_audit)
+country_canonicalization = _of_geography(Q.country_canonicalization)
+response_funnel = _of_geography(Q.response_funnel)
+cost_match_report = _of_geography(Q.cost_match_report)
+approx_trim_bounds = _of_geography(Q.approx_trim_bounds)
+alias_suggestions = _of_geography(Q.alias_suggestions)
+master_repair_audit = _of_sources(Q.master_repair_audit)
+years_parse = _of_sources(Q.years_parse)
+daily_submissions = _of_sources(Q.daily_submissions)
+approx_language_reach = _of_sources(Q.approx_language_reach)
+language_outlook = _of_sources(Q.language_outlook)
+hierarchy_consistency = _of_geography(lambda src, geography: S.hierarchy_consistency(geography))
+survey_typed_read = typed_survey
 
 
 def raw_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,35 +184,8 @@ def repeated_responses(spark: SparkSession, folder: str) -> DataFrame:
     return Q.repeated_responses(read_survey(spark, folder))
 
 
-def country_canonicalization(spark: SparkSession, folder: str) -> DataFrame:
-    src = RawSources.load(spark, folder)
-    return Q.country_canonicalization(src, _geography_dimension(src))
-
-
-def response_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    src = RawSources.load(spark, folder)
-    return Q.response_funnel(src, _geography_dimension(src))
-
-
-def cost_match_report(spark: SparkSession, folder: str) -> DataFrame:
-    src = RawSources.load(spark, folder)
-    return Q.cost_match_report(src, _geography_dimension(src))
-
-
-def master_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.master_repair_audit(RawSources.load(spark, folder))
-
-
-def years_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.years_parse(RawSources.load(spark, folder))
-
-
-def daily_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.daily_submissions(RawSources.load(spark, folder))
-
-
 def post_close_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.post_close_responses(RawSources.load(spark, folder), _wh(spark, folder))
+    return Q.post_close_responses(RawSources.load(spark, folder), warehouse_for(spark, folder))
 
 
 def source_file_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,52 +206,48 @@ def survey_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_typed_csv(spark, path, SURVEY_SCHEMA)
 
 
-# ------------------------------------------------------- approximate variants
-
-
-def approx_trim_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    src = RawSources.load(spark, folder)
-    return Q.approx_trim_bounds(src, _geography_dimension(src))
-
-
-def approx_language_reach(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.approx_language_reach(RawSources.load(spark, folder))
-
-
-# ------------------------------------------------------------------- batches
-
-
 def olap_report(spark: SparkSession, folder: str) -> DataFrame:
     """The eight standing analyses over the warehouse, each stored as a table."""
-    wh = _wh(spark, folder)
+    wh = warehouse_for(spark, folder)
     return R.run_batch(spark, wh, R.OLAP_ANALYSES, R.report_root(wh, "olap-report"))
 
 
 def demo_report(spark: SparkSession, folder: str) -> DataFrame:
     """The walkthrough analyses over the same warehouse, each stored as a table."""
-    wh = _wh(spark, folder)
+    wh = warehouse_for(spark, folder)
     return R.run_batch(spark, wh, R.DEMO_ANALYSES, R.report_root(wh, "demo-report"))
 
 
-def language_premium(spark: SparkSession, folder: str) -> DataFrame:
-    return A.language_premium(_wh(spark, folder))
+# Streams: each reads the survey table as a stream, keeps its progress and results
+# in new folders, and returns what it has after all answers have arrived.
 
 
-def median_bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.plans.models import median_bootstrap_intervals as run
+def stream_survey_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    table = scratch_path(spark, "ingest")
+    T.ingest_survey(spark, arriving(folder, "survey_responses"), table, f"{table}-progress")
+    return T.read_ingested(spark, table)
 
-    return run(_wh(spark, folder))
 
+def stream_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "country-counts")
+    T.country_counts(spark, RawSources.load(spark, folder), arriving(folder, "survey_responses"), out, f"{out}-progress")
+    return T.read_country_counts(spark, out)
 
-def pay_model(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.plans.models import pay_model as run
 
-    return run(_wh(spark, folder))
+def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "daily-counts")
+    T.daily_counts(spark, arriving(folder, "survey_responses"), out, f"{out}-progress")
+    return T.read_daily_counts(spark, out)
 
 
-def country_remote_premium(spark: SparkSession, folder: str) -> DataFrame:
-    return A.country_remote_premium(_wh(spark, folder))
+def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "late-arrivals")
+    T.flag_late_arrivals(spark, arriving(folder, "answer_deliveries"), out, f"{out}-progress")
+    return T.read_late_arrivals(spark, out)
 
 
-def age_band_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return A.age_band_by_region(_wh(spark, folder))
+def stream_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "refreshed")
+    src = RawSources.load(spark, folder)
+    T.refresh_facts(spark, src, arriving(folder, "survey_responses"), f"{root}-answers", root, f"{root}-progress")
+    return V.fact_build_rows(Warehouse.read(spark, root))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -78,7 +78,8 @@ def _flagged(spec: TableSpec) -> tuple[DataFrame, list[tuple[str, str]]]:
     flags = [(f"_flag{i}", name) for i, (name, _) in enumerate(checks)]
     exprs = [F.coalesce(violated, F.lit(False)).alias(f"_flag{i}") for i, (_, violated) in enumerate(checks)]
     bad = reduce(lambda a, b: a | b, [e for _, e in checks]) if checks else F.lit(False)
-    keep = list(dict.fromkeys([*([spec.split_by] if spec.split_by else []), *spec.key]))
+    unique = [c for columns in spec.unique for c in columns]
+    keep = list(dict.fromkeys([*([spec.split_by] if spec.split_by else []), *spec.key, *unique]))
     out = df.select(*keep, *exprs, F.coalesce(bad, F.lit(False)).alias("_bad"))
     return out, flags
 
@@ -87,63 +88,36 @@ def check_report(specs: Sequence[TableSpec]) -> DataFrame:
     """One row per (logical) table: table_name, n_rows, n_violations, checks.
 
     ``checks`` is an array of (check, n_violations) for every check of the
-    table. ``n_violations`` counts the rows breaking any check, where a
-    duplicated key counts every row beyond the first (the first being a row
-    that passes the other checks when there is one), plus the rows beyond
-    the first of each duplicated unique value.
+    table. ``n_violations`` counts the rows breaking any check, each once. Of
+    rows with the same key or unique value every one beyond the first breaks
+    it; the first is a row that passes the other checks when there is one.
 
-    Per table, one aggregation by the key computes every row check and the
-    duplicates together; each extra unique constraint adds one aggregation.
     All tables form one small union, so a validation is a single job.
     """
-    rows = []
-    for spec in specs:
-        split = [spec.split_by] if spec.split_by else []
-        flagged, flags = _flagged(spec)
-        key = list(dict.fromkeys([*split, *spec.key]))
-        per_key = flagged.groupBy(*key).agg(
-            F.count(F.lit(1)).alias("_c"),
-            F.count_if(F.col("_bad")).alias("_b"),
-            *[F.count_if(F.col(f)).alias(f) for f, _ in flags],
-        )
-        stats = per_key.groupBy(*split).agg(
-            F.sum("_c").cast("long").alias("n_rows"),
-            F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c") - 1)), F.lit(0)).cast("long").alias("_dup"),
-            F.sum(F.greatest(F.col("_c") - 1, F.col("_b"))).cast("long").alias("_rows_bad"),
-            *[F.sum(f).cast("long").alias(f) for f, _ in flags],
-        )
-        unique_cols = []
-        for i, cols in enumerate(spec.unique):
-            cols = list(dict.fromkeys([*split, *cols]))
-            present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-            counted = spec.df.where(present).groupBy(*cols).count().where(F.col("count") > 1)
-            dup = counted.groupBy(*split).agg(F.sum(F.col("count") - 1).cast("long").alias(f"_u{i}"))
-            if split:
-                stats = stats.join(dup, split, "left")
-            else:
-                # Both sides are global aggregates: one row each at most.
-                stats = stats.withColumn("_one", F.lit(1)).join(
-                    F.broadcast(dup.withColumn("_one", F.lit(1))), "_one", "left"
-                ).drop("_one")
-            unique_cols.append((f"_u{i}", f"unique({', '.join(cols)})"))
-        entries = [F.struct(F.lit(c).alias("check"), F.coalesce(F.col(f), F.lit(0)).cast("long").alias("n_violations")) for f, c in flags]
-        entries.append(
-            F.struct(F.lit(f"unique_key({', '.join(spec.key)})").alias("check"), F.col("_dup").alias("n_violations"))
-        )
-        entries += [
-            F.struct(F.lit(c).alias("check"), F.coalesce(F.col(f), F.lit(0)).cast("long").alias("n_violations"))
-            for f, c in unique_cols
-        ]
-        total = reduce(lambda a, b: a + b, [F.coalesce(F.col(f), F.lit(0)) for f, _ in unique_cols], F.col("_rows_bad"))
-        rows.append(
-            stats.select(
-                spec.table_name().alias("table_name"),
-                F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
-                F.coalesce(total, F.lit(0)).cast("long").alias("n_violations"),
-                F.array(*entries).alias("checks"),
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), rows)
+    return reduce(lambda a, b: a.unionByName(b), map(_report_of, specs))
+
+
+def _report_of(spec: TableSpec) -> DataFrame:
+    split = [spec.split_by] if spec.split_by else []
+    rows, flags = _flagged(spec)
+    # The row number settles which of several equal rows is the first, for all constraints alike.
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
+    for i, columns in enumerate([spec.key, *spec.unique]):
+        same = Window.partitionBy(*dict.fromkeys([*split, *columns])).orderBy("_bad", "_row")
+        repeated = F.row_number().over(same) > 1
+        if i:  # a missing value is not a repeated one
+            repeated &= reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+        kind = "unique" if i else "unique_key"
+        flags.append((f"_repeated{i}", f"{kind}({', '.join(columns)})"))
+        rows = rows.withColumn(f"_repeated{i}", repeated)
+    counted = rows.groupBy(*split).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(reduce(lambda a, b: a | b, [F.col(f) for f, _ in flags])).alias("n_violations"),
+        F.array(
+            *[F.struct(F.lit(name).alias("check"), F.count_if(F.col(f)).alias("n_violations")) for f, name in flags]
+        ).alias("checks"),
+    )
+    return counted.select(spec.table_name().alias("table_name"), "n_rows", "n_violations", "checks")
 
 
 def check_details(report: DataFrame) -> DataFrame:

@@ -147,6 +147,29 @@ def _values_at_ranks(counted: DataFrame, wanted: DataFrame, keys: list[str]) ->
     return ranked.where(here).select(*keys, "_end", "_value")
 
 
+def counts_below(df: DataFrame, keys: Sequence[str], column: str, frequency: str | None = None) -> DataFrame:
+    """For each group and distinct value (``value``, a double): how many of the group's rows have a lower one.
+
+    Returns the keys, ``value`` and ``n_below``. Counts run over steps of
+    values first and over the values of a step after that, so no task holds
+    all values of a large group. A row whose ``frequency`` is 0 gets an answer
+    without being counted.
+    """
+    keys = list(keys)
+    counted = _count_values(df, keys, [column], frequency)
+    steps = counted.groupBy(*keys, "_step").agg(F.sum("_n").alias("_all"))
+    over_steps = Window.partitionBy(*keys).orderBy("_step")
+    before = steps.select(
+        *[F.col(c).alias(f"_of_{c}") for c in [*keys, "_step"]], (F.sum("_all").over(over_steps) - F.col("_all")).alias("_before")
+    )
+    over_values = Window.partitionBy(*keys, "_step").orderBy("_value")
+    within = counted.withColumn("_within", F.sum("_n").over(over_values) - F.col("_n"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*keys, "_step"]]
+    return within.join(before, same).select(
+        *keys, F.col("_value").alias("value"), (F.col("_before") + F.col("_within")).alias("n_below")
+    )
+
+
 def approx_quantiles(
     df: DataFrame,
     keys: Sequence[str],

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from starmart.functions.numeric import UNKNOWN, round_whole
 from starmart.operators import olap
 from starmart.operators.olap import group_medians
-from starmart.operators.quantiles import Quantile, approx_quantiles, exact_quantiles
-from starmart.plans.views import fact_geo_view, language_facts
+from starmart.operators.quantiles import Quantile, approx_quantiles, counts_below, exact_quantiles
+from starmart.plans.views import decoded_facts, fact_geo_view, language_facts
 from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse
+from starmart.runtime import stored
 
 WORLD_LABEL = "** MONDO **"
 ALL_LABEL = "(tutte)"
@@ -448,3 +449,98 @@ def age_band_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
     facts = fact_geo_view(wh, labels=["age_band"])
     m = group_medians(facts, ["age_band", "region"], {"med_adj": "comp_adjusted"})
     return m.where(F.col("n") >= min_n).select("age_band", "region", "n", "med_adj")
+
+
+# Whom a respondent is compared with: the closest level with enough facts.
+PEER_LEVELS = {
+    "role": ["country_name", "experience_band", "devtype_name"],
+    "experience": ["country_name", "experience_band"],
+    "country": ["country_name"],
+}
+
+
+def pay_benchmark(wh: Warehouse, min_peers: int = 30) -> DataFrame:
+    """Where every respondent's pay stands among comparable colleagues in the same country.
+
+    Peers share country, experience band and role; where they are fewer than
+    ``min_peers``, country and band; and where these are too few as well, the
+    country. ``share_below`` is the share of peers with strictly lower pay.
+    """
+    closest = PEER_LEVELS["role"]
+    facts = decoded_facts(wh, labels=["experience_band", "devtype_name"])
+    # Equal pay in equal groups is counted once; all levels start from these counts.
+    counted = facts.groupBy(*closest, "comp_usd").agg(F.count(F.lit(1)).alias("times"))
+    levels = [
+        F.struct(F.lit(level).alias("peer_level"), *[(F.col(c) if c in keys else F.lit(None)).alias(f"of_{c}") for c in closest])
+        for level, keys in PEER_LEVELS.items()
+    ]
+    group = ["peer_level", *[f"of_{c}" for c in closest]]
+    by_level = counted.select("comp_usd", "times", F.inline(F.array(*levels)))
+    medians = exact_quantiles(
+        by_level, group, [Quantile("peer_median", "comp_usd", 0.5)], count_name=None, frequency="times"
+    )
+    sizes = by_level.groupBy(*group).agg(F.sum("times").alias("n_peers"))
+    peers = sizes.join(medians, [sizes[c].eqNullSafe(medians[c]) for c in group]).select(
+        *[sizes[c] for c in group], "n_peers", "peer_median"
+    )
+    below = counts_below(by_level, group, "comp_usd", "times")
+
+    # The level of a fact depends on its groups' sizes: one row per group, not per fact.
+    def size_of(level: str) -> DataFrame:
+        keys = PEER_LEVELS[level]
+        return sizes.where(F.col("peer_level") == level).select(
+            *[F.col(f"of_{c}").alias(c) for c in keys], F.col("n_peers").alias(f"n_{level}")
+        )
+
+    chosen = size_of("role").join(size_of("experience"), PEER_LEVELS["experience"]).select(
+        *closest,
+        F.when(F.col("n_role") >= min_peers, "role")
+        .when(F.col("n_experience") >= min_peers, "experience")
+        .otherwise("country")
+        .alias("level"),
+    )
+    groups = chosen.select(
+        *closest,
+        F.col("level").alias("peer_level"),
+        F.col("country_name").alias("of_country_name"),
+        F.when(F.col("level") != "country", F.col("experience_band")).alias("of_experience_band"),
+        F.when(F.col("level") == "role", F.col("devtype_name")).alias("of_devtype_name"),
+    )
+    compared = groups.join(peers, [groups[c].eqNullSafe(peers[c]) for c in group]).select(
+        *closest, *[groups[c] for c in group], "n_peers", "peer_median"
+    )
+    compared = facts.join(compared, closest).withColumn("paid", F.col("comp_usd").cast("double"))
+    same_pay = [compared[c].eqNullSafe(below[c]) for c in group] + [F.col("paid") == F.col("value")]
+    return compared.join(below, same_pay).select(
+        "response_id",
+        compared["peer_level"],
+        "n_peers",
+        (F.col("n_below") / F.col("n_peers")).alias("share_below"),
+        "peer_median",
+    )
+
+
+def relocation_pay(wh: Warehouse, min_n: int = 30) -> DataFrame:
+    """For a move between two countries: the pay that keeps the typical purchasing power, and who earns it there.
+
+    ``needed_usd`` is the origin's median pay scaled by the two cost indices;
+    ``share_reaching`` the share of the destination's facts with at least that
+    pay. The result is every ordered pair of countries, so it is bounded by
+    the country master, not by the answers.
+    """
+    facts = fact_geo_view(wh).select("country_name", "comp_usd")
+    medians = olap.min_support(exact_quantiles(facts, ["country_name"], [Quantile("median", "comp_usd", 0.5)]), min_n)
+    index = wh.geography.select("country_name", F.col("col_index").cast("double").alias("cost"))
+    known = stored(medians.join(index, "country_name"), "country-medians")
+    origin = known.select(F.col("country_name").alias("origin"), "median", F.col("cost").alias("origin_cost"))
+    destination = known.select(F.col("country_name").alias("destination"), "n", "cost")
+    pairs = origin.join(destination, F.col("origin") != F.col("destination")).select(
+        "origin", "destination", "n", round_whole(F.col("median") * F.col("cost") / F.col("origin_cost")).alias("needed_usd")
+    )
+    # The needed amounts stand among the pay of the destination without being counted.
+    paid = facts.select(F.col("country_name").alias("destination"), F.col("comp_usd").cast("double").alias("usd"), F.lit(1).alias("times"))
+    asked = pairs.select("destination", F.col("needed_usd").cast("double").alias("usd"), F.lit(0).alias("times"))
+    below = counts_below(paid.unionByName(asked), ["destination"], "usd", "times")
+    return pairs.withColumn("value", F.col("needed_usd").cast("double")).join(below, ["destination", "value"]).select(
+        "origin", "destination", "needed_usd", ((F.col("n") - F.col("n_below")) / F.col("n")).alias("share_reaching")
+    )

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.numeric import experience_band, years_from_text
-from starmart.functions.text import is_missing, strip_ws
+from starmart.functions.text import is_missing, split_list, strip_ws
 from starmart.operators.reconcile import canonicalize, flag_denied, rules_of
 from starmart.plans.warehouse import (
     TRIM_HIGH,
@@ -29,6 +29,7 @@ from starmart.plans.warehouse import (
     repaired_master,
     trim_bounds,
 )
+from starmart.runtime import stored
 from starmart.sources.tables import RawSources
 
 SURVEY_CLOSE = _dt.datetime(2026, 6, 15, tzinfo=_dt.timezone.utc)
@@ -228,7 +229,8 @@ def response_funnel(src: RawSources, geography: DataFrame) -> DataFrame:
 
 def trim_audit(src: RawSources, geography: DataFrame) -> DataFrame:
     """The trim bounds with the answer counts before and after the trim."""
-    entering = entering_trim(src, geography)
+    # Only the pay is needed of the answers that enter the trim.
+    entering = stored(entering_trim(src, geography).select("ConvertedCompYearly"), "trim-input")
     bounds = trim_bounds(entering).collect()[0]
     lo, hi = bounds["lo_bound"], bounds["hi_bound"]
     comp = F.col("ConvertedCompYearly")
@@ -244,7 +246,7 @@ def trim_audit(src: RawSources, geography: DataFrame) -> DataFrame:
 
 def approx_trim_bounds(src: RawSources, geography: DataFrame, relative_error: float = 0.0001) -> DataFrame:
     """Trim bounds from one mergeable sketch (rank error within ``relative_error * n``), exact counts."""
-    entering = entering_trim(src, geography)
+    entering = stored(entering_trim(src, geography).select("ConvertedCompYearly"), "trim-input")
     accuracy = int(round(1.0 / relative_error))
     comp = F.col("ConvertedCompYearly")
     sketch = entering.agg(
@@ -260,9 +262,71 @@ def approx_trim_bounds(src: RawSources, geography: DataFrame, relative_error: fl
 
 def approx_language_reach(src: RawSources, relative_sd: float = 0.01) -> DataFrame:
     """Distinct respondents per language over every delivered row, by HyperLogLog++."""
-    from starmart.functions.text import split_list
-
     pairs = src.survey.select("ResponseId", F.explode(F.array_distinct(split_list("LanguageHaveWorkedWith"))).alias("language_name"))
     return pairs.groupBy("language_name").agg(
         F.approx_count_distinct("ResponseId", relative_sd).cast("long").alias("n_approx")
     )
+
+
+def alias_suggestions(src: RawSources, geography: DataFrame) -> DataFrame:
+    """The closest country name for every spelling that reaches no master country.
+
+    Distance counts inserted, deleted and substituted characters between the
+    lower-cased spelling and a lower-cased country name or known alias.
+    """
+    answers = country_canonicalization(src, geography).where(F.col("status") == "unmatched")
+    costs = cost_match_report(src, geography).where(F.col("status") == "unmatched")
+    lost = answers.select(F.lit("survey").alias("source"), F.col("raw_country").alias("raw"), F.col("n_responses").alias("n"))
+    lost = lost.unionByName(costs.select(F.lit("cost").alias("source"), F.col("cost_country").alias("raw"), F.lit(1).alias("n")))
+    spellings = lost.groupBy("source", strip_ws("raw").alias("spelling")).agg(F.sum("n").alias("n_rows"))
+
+    names = geography.select("country_name")
+    sources = F.explode(F.array(F.lit("survey"), F.lit("cost")))
+    targets = names.select(sources.alias("source"), F.col("country_name").alias("target"), "country_name")
+    aliases = src.rules.where((F.col("kind") == "alias") & F.col("source").isin("survey", "cost")).select(
+        "source", F.col("match_value").alias("target"), F.col("replacement").alias("country_name")
+    )
+    targets = targets.unionByName(aliases.join(names, "country_name", "left_semi"))
+    # One row per source: the country master and the rules bound the length of its list.
+    listed = targets.groupBy("source").agg(F.collect_list(F.struct(F.lower("target").alias("target"), "country_name")).alias("targets"))
+    distances = F.transform(
+        "targets",
+        lambda t: F.struct(
+            F.levenshtein(F.lower("spelling"), t["target"]).alias("distance"), t["country_name"].alias("suggested_name")
+        ),
+    )
+    closest = spellings.join(listed, "source").withColumn("closest", F.array_min(distances))
+    return closest.select("source", "spelling", "n_rows", "closest.suggested_name", "closest.distance")
+
+
+def language_outlook(src: RawSources) -> DataFrame:
+    """Per language: who has worked with it, who wants to, and which of its users want to keep it."""
+    answers = src.survey.select("ResponseId", "LanguageHaveWorkedWith", "LanguageWantToWorkWith").dropDuplicates()
+    none = F.array().cast("array<string>")
+    lists = answers.select(
+        F.coalesce(split_list("LanguageHaveWorkedWith"), none).alias("have"),
+        F.coalesce(split_list("LanguageWantToWorkWith"), none).alias("want"),
+    ).where(F.size("have") + F.size("want") > 0)
+    # The entry without a name counts the respondents who list anything.
+    every = F.concat(F.array_union("have", "want"), F.array(F.lit(None).cast("string")))
+    each = lists.select("have", "want", F.explode(every).alias("language_name")).select(
+        "language_name",
+        F.coalesce(F.array_contains("have", F.col("language_name")), F.lit(False)).alias("has"),
+        F.coalesce(F.array_contains("want", F.col("language_name")), F.lit(False)).alias("wants"),
+    )
+    counts = each.groupBy("language_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("has").alias("n_have"),
+        F.count_if("wants").alias("n_want"),
+        F.count_if(F.col("has") & F.col("wants")).alias("n_keep"),
+    )
+    # One row per language.
+    everyone = F.max(F.when(F.col("language_name").isNull(), F.col("n"))).over(Window.partitionBy())
+    return counts.withColumn("everyone", everyone).where(F.col("language_name").isNotNull()).select(
+        "language_name",
+        "n_have",
+        "n_want",
+        "n_keep",
+        F.try_divide("n_keep", "n_have").alias("admired"),
+        (F.col("n_want") / F.col("everyone")).alias("desired"),
+    )

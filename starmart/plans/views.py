@@ -8,6 +8,7 @@ stored table that the planner broadcasts from its file size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,8 +90,30 @@ def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
     return names
 
 
-def warehouse_sql(wh: Warehouse, text: str, **args) -> DataFrame:
-    """Run SQL over the warehouse views with named parameters (``:name`` in ``text``)."""
-    spark = wh.fact.sparkSession
+def warehouse_sql(wh: Warehouse, text: str | None = None, **values) -> DataFrame:
+    """Run SQL over the stored tables, with values for its named parameters (``:name``).
+
+    Without a text, the scorecard of countries with at least ``thr`` (30)
+    analysable facts. Values are bound, never pasted into the text.
+    """
+    if text is None:
+        text = resources.files("starmart.plans").joinpath("scorecard.sql").read_text(encoding="utf-8")
+        values = {"thr": 30, **values}
     register_views(wh)
-    return spark.sql(text, args=args or None)
+    return wh.fact.sparkSession.sql(text, args=values or None)
+
+
+def changed_facts(before: Warehouse, after: Warehouse) -> DataFrame:
+    """The facts that only one of two states of a warehouse has, and which (``added`` or ``removed``)."""
+    columns = ["country_name", "comp_usd", "comp_adjusted"]
+
+    def rows(wh: Warehouse, name: str) -> DataFrame:
+        return decoded_facts(wh).select("response_id", F.struct(*columns).alias(name))
+
+    both = rows(before, "old").join(rows(after, "new"), "response_id", "full")
+    changed = both.where(F.col("old").isNull() | F.col("new").isNull())
+    return changed.select(
+        "response_id",
+        F.when(F.col("old").isNull(), "added").otherwise("removed").alias("change"),
+        F.coalesce("new", "old").alias("fact"),
+    ).select("response_id", "change", *[f"fact.{c}" for c in columns])

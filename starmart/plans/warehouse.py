@@ -23,7 +23,8 @@ Build order (each step a DataFrame plan; actions only where noted):
 
 from __future__ import annotations
 
-import os
+import hashlib
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -48,10 +49,12 @@ from starmart.operators.reconcile import (
     patch_values,
     rules_of,
 )
-from starmart.runtime import scratch_path
+from starmart.runtime import lasting_path, stored
 from starmart.sources.schemas import COST_INDEX_COLUMNS
-from starmart.sources.store import read_tables, write_tables
-from starmart.sources.tables import RawSources
+from starmart.sources.store import all_manifests, latest_manifest, read_tables, write_tables
+from starmart.sources.tables import RawSources, source_version
+
+LOG = logging.getLogger("starmart")
 
 # The seven flat dimensions: name, survey column, table, key column, label column.
 FLAT_DIMENSIONS = (
@@ -102,13 +105,17 @@ def reconciled_cost(src: RawSources) -> DataFrame:
     return canonicalize(cost, "Country", rules_of(src.rules, "cost", "alias"), "canonical")
 
 
-def geography_dimension(src: RawSources, check_names: bool = True) -> DataFrame:
-    """One row per master country with a full hierarchy, indices attached by name."""
+def geography_dimension(src: RawSources, check_master: bool = True) -> DataFrame:
+    """One row per master country with a full hierarchy, indices attached by name.
+
+    A cost name that occurs twice after reconciliation is an error, and so is
+    a master name unless ``check_master`` is off.
+    """
     master = drop_incomplete(repaired_master(src), ["region", "sub_region"])
     cost = reconciled_cost(src)
-    if check_names:
+    if check_master:
         _require_unique(master, "country_name", "master name after repair")
-        _require_unique(cost, "canonical", "cost country after reconciliation")
+    _require_unique(cost, "canonical", "cost country after reconciliation")
     indices = cost.select(
         F.col("canonical").alias("country_name"),
         *[F.col(raw).alias(f"_src_{name}") for raw, name in COST_INDEX_COLUMNS],
@@ -126,7 +133,8 @@ def geography_dimension(src: RawSources, check_names: bool = True) -> DataFrame:
 
 
 def _require_unique(df: DataFrame, column: str, what: str) -> None:
-    dupes = df.groupBy(column).count().where(F.col("count") > 1).limit(5).collect()
+    # Names of countries: few, however many answers there are.
+    dupes = df.groupBy(column).count().where(F.col("count") > 1).orderBy(column).collect()
     if dupes:
         names = ", ".join(repr(r[column]) for r in dupes)
         raise DuplicateNameError(f"{what} occurs more than once: {names}")
@@ -152,7 +160,7 @@ def entering_trim(src: RawSources, geography: DataFrame) -> DataFrame:
     s = exclude_values(s, "Country", rules_of(src.rules, "survey", "deny"))
     s = distinct_survey(s)
     s = canonicalize(s, "Country", rules_of(src.rules, "survey", "alias"), "country_name")
-    geo = geography.select("country_name", "geography_key", F.col("col_index").cast("double").alias("_col_index"))
+    geo = geography.select("country_name", "geography_key", F.col("_src_col_index").alias("_col_index"))
     return s.join(geo, "country_name", "inner")
 
 
@@ -322,10 +330,10 @@ def build_tables(src: RawSources) -> BuiltTables:
     facts) and the checkpointed, keyed facts.
     """
     spark = src.survey.sparkSession
-    # Small tables are checkpointed once: later plans see a leaf (with its
-    # size, so joins to it broadcast) instead of re-deriving it every time.
-    # Duplicate names after repair surface as unique(country_name) violations.
-    geography = geography_dimension(src, check_names=False).checkpoint(eager=True)
+    # Small tables are stored once: later plans see files of a known size, so
+    # joins to them are planned as broadcasts. Master names that repeat after
+    # repair surface as unique(country_name) violations.
+    geography = stored(geography_dimension(src, check_master=False), "geography")
     entering = entering_trim(src, geography).persist(StorageLevel.MEMORY_AND_DISK)
     # Two scalars come back to the driver and filter the facts as literals.
     bound_row = trim_bounds(entering).collect()[0]
@@ -333,10 +341,11 @@ def build_tables(src: RawSources) -> BuiltTables:
     facts = derive_fact_rows(apply_trim(entering, bound_row["lo_bound"], bound_row["hi_bound"]))
     facts = sequential_keys(facts, "response_id", "fact_key")
     entering.unpersist()
-    observed = observed_members(facts).checkpoint(eager=True)
-    members = categorical_members(observed.where(F.col("dimension").isin(*[d[0] for d in FLAT_DIMENSIONS])))
-    experience = experience_dimension(observed.where(F.col("dimension") == F.lit(_YEARS)))
-    language = language_dimension(observed.where(F.col("dimension") == F.lit(_LANGUAGE)))
+    observed = stored(observed_members(facts), "observed-members")
+    flat = observed.where(F.col("dimension").isin(*[d[0] for d in FLAT_DIMENSIONS]))
+    members = stored(categorical_members(flat), "members")
+    experience = stored(experience_dimension(observed.where(F.col("dimension") == F.lit(_YEARS))), "experience")
+    language = stored(language_dimension(observed.where(F.col("dimension") == F.lit(_LANGUAGE))), "languages")
 
     fact = facts
     for d, _, _, key, label in FLAT_DIMENSIONS:
@@ -449,6 +458,7 @@ class Warehouse:
     root: str
     tables: dict[str, DataFrame]
     counts: dict[str, int]
+    source_version: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -467,68 +477,100 @@ class Warehouse:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The newest complete build below ``root``, whichever application made it."""
         tables, counts = read_tables(spark, root)
-        return cls(root=root, tables=tables, counts=counts)
+        version = latest_manifest(spark, root).first()["source_version"]
+        return cls(root=root, tables=tables, counts=counts, source_version=version)
 
 
 @dataclass
 class BuildResult:
     warehouse: Warehouse
     manifest: DataFrame
-    validation: DataFrame
     bounds: dict
-    validation_summary: DataFrame | None = None
 
 
-def rebuild_warehouse(spark: SparkSession, src: RawSources, root: str) -> BuildResult:
+def validation_root(root: str) -> str:
+    """Where the validation reports of a warehouse's builds are, refused ones included."""
+    return f"{root.rstrip('/')}-validation"
+
+
+def rebuild_warehouse(spark: SparkSession, src: RawSources, root: str, version: str | None = None) -> BuildResult:
     """Full, idempotent rebuild: plan, validate, then write a new build below ``root``.
 
-    Raises ``WarehouseValidationError`` without writing anything when any
-    constraint is broken.
+    The validation report is stored in any case (``validation_root``). When
+    any constraint is broken, ``WarehouseValidationError`` names each failing
+    check with its count and no table is written. ``version`` says which
+    state of the input the build is made from.
     """
     built = build_tables(src)
-    # One job computes every check of every table; a row per table comes back.
-    rows = validation_report(built).collect()
-    counts = {r["table_name"]: int(r["n_rows"]) for r in rows}
-    detail_rows = [
-        {"table_name": r["table_name"], "check": c["check"], "n_violations": int(c["n_violations"])}
-        for r in rows
-        for c in r["checks"]
-    ]
-    failing = [r for r in detail_rows if r["n_violations"] > 0]
-    if failing or any(r["n_violations"] > 0 for r in rows):
-        listing = "; ".join(f"{r['table_name']}: {r['check']} = {r['n_violations']}" for r in failing)
-        raise WarehouseValidationError(f"warehouse not written, constraint violations: {listing}")
-    bounds = built.bounds.collect()[0].asDict()
-    tables = built.public()
-    dims = [n for n in tables if n.startswith("dim_")]
-    stages = [dims, ["fact_survey_response"], ["bridge_response_language"]]
-    manifest = write_tables(spark, tables, root, row_counts=counts, stages=stages)
-    validation = spark.createDataFrame(
-        [(r["table_name"], r["check"], int(r["n_violations"])) for r in detail_rows],
-        "table_name string, check string, n_violations long",
-    )
-    summary = spark.createDataFrame(
-        [(r["table_name"], int(r["n_violations"])) for r in rows], "table_name string, n_violations long"
-    )
-    return BuildResult(Warehouse.read(spark, root), manifest, validation, bounds, summary)
+    # The keyed facts are checked first and written after; their joins run once.
+    built.fact.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # One job computes every check of every table; a row per table comes back.
+        report = stored(validation_report(built), "validation")
+        rows = report.collect()
+        write_tables(spark, {"validation": report}, validation_root(root), source_version=version)
+        if any(r["n_violations"] > 0 for r in rows):
+            failing = [f"{r['table_name']}: {c['check']} = {c['n_violations']}" for r in rows for c in r["checks"] if c["n_violations"]]
+            raise WarehouseValidationError(f"warehouse not written, constraint violations: {'; '.join(failing)}")
+        tables = built.public()
+        dims = [n for n in tables if n.startswith("dim_")]
+        manifest = write_tables(
+            spark,
+            tables,
+            root,
+            row_counts={r["table_name"]: r["n_rows"] for r in rows},
+            stages=[dims, ["fact_survey_response"], ["bridge_response_language"]],
+            source_version=version,
+        )
+    finally:
+        built.fact.unpersist()
+    return BuildResult(Warehouse.read(spark, root), manifest, built.bounds.collect()[0].asDict())
+
 
+def refresh_warehouse(spark: SparkSession, src: RawSources, root: str, version: str) -> Warehouse:
+    """The warehouse below ``root``, rebuilt first unless its newest build is of this ``version``."""
+    try:
+        held = Warehouse.read(spark, root)
+    except FileNotFoundError:
+        held = None
+    if held is not None and held.source_version == version:
+        return held
+    return rebuild_warehouse(spark, src, root, version).warehouse
 
-# One build per input folder and Spark application: analyses in the same
-# session share it instead of rebuilding the warehouse for each question.
-_BUILDS: dict[tuple[str, str], BuildResult] = {}
 
+def default_root(spark: SparkSession, folder: str) -> str:
+    """Where the warehouse of an input folder lies when the caller names no place."""
+    return lasting_path(spark, f"warehouse-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}")
 
-def build_for(spark: SparkSession, folder: str) -> BuildResult:
-    """The build of the raw tables in ``folder``, made on first use in this application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    result = _BUILDS.get(key)
-    if result is None:
-        result = rebuild_warehouse(spark, RawSources.load(spark, folder), scratch_path(spark, "warehouse"))
-        _BUILDS[key] = result
-    return result
 
+# Warehouses opened by this process: application and root to the open tables.
+_OPENED: dict[tuple[str, str], Warehouse] = {}
 
-def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse of the raw tables in ``folder``, built on first use."""
-    return build_for(spark, folder).warehouse
+
+def warehouse_for(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
+    """The up-to-date warehouse of the raw tables in ``folder``, stored below ``root``.
+
+    An earlier build is used, also one of another application, as long as
+    the input files have not changed since.
+    """
+    root = root or default_root(spark, folder)
+    version = source_version(spark, folder)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _OPENED or _OPENED[key].source_version != version:
+        _OPENED[key] = refresh_warehouse(spark, RawSources.load(spark, folder), root, version)
+    return _OPENED[key]
+
+
+def validation_for(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """``table_name``, ``n_rows``, ``n_violations`` and ``checks`` of the warehouse of ``folder``, refused or not."""
+    root = root or default_root(spark, folder)
+    try:
+        warehouse_for(spark, folder, root)
+    except WarehouseValidationError as refused:
+        LOG.error("%s", refused)
+    version = source_version(spark, folder)
+    reports = all_manifests(spark, validation_root(root)).where(F.col("source_version") == version)
+    newest = reports.orderBy(F.desc("build_id")).first()
+    return spark.read.parquet(newest["path"])

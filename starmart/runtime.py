@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,6 +36,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/starmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """The folder of that name, which a later application with the same settings finds again.
+
+    It lies below ``spark.checkpoint.dir``; without that setting it lasts as
+    long as the session's own checkpoint folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{configured.rstrip('/')}/starmart/{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    Later plans start from the files, so a lost executor costs no earlier
+    work, and Spark knows the table's true size when it plans joins.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Session settings these jobs are designed for on a cluster. The library
 # reads, and does not change, the session's settings (streams excepted,
 # see ``streaming.survey``); apply these when building the session.

@@ -12,6 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from starmart.sources.csv_io import read_typed_csv
+from starmart.sources.schemas import COST_SCHEMA, MASTER_SCHEMA, SURVEY_SCHEMA
+from starmart.sources.tables import RawSources
 
 CSV_SUFFIX = ".csv"
 
@@ -49,27 +54,29 @@ def folders_without_csv(listing: DataFrame) -> DataFrame:
 
 
 def list_csv_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files directly inside ``folder`` as a listing (no content read).
+    """The ``*.csv`` exports directly inside ``folder`` as a listing (no content read).
 
     The glob is case-sensitive and matches one level only, so subfolders
-    and ``.CSV`` files are not candidates.
+    and ``.CSV`` files are not candidates. An export written in parts is a
+    folder of its own whose name ends in ``.csv``; its parts add up.
     """
-    files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*{CSV_SUFFIX}").select("path", "length")
-    return files.select(
-        F.lit(folder).alias("folder"),
-        F.monotonically_increasing_id().alias("file_id"),
-        F.substring_index(F.col("path"), "/", -1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
+    folder = folder.rstrip("/")
+    files = spark.read.format("binaryFile").load(f"{folder}/*{CSV_SUFFIX}").select("path", "length")
+    inside = rf"/\Q{folder.rsplit('/', 1)[-1]}\E/([^/]+\.csv)(/[^/]+)?$"
+    exports = files.groupBy(F.regexp_extract("path", inside, 1).alias("file_name")).agg(F.sum("length").alias("size_bytes"))
+    return exports.select(
+        F.lit(folder).alias("folder"), F.monotonically_increasing_id().alias("file_id"), "file_name", "size_bytes"
     )
 
 
 def choose_export(spark: SparkSession, folder: str, keyword: str = "public") -> str:
     """Path of the export to load from one folder; an error when it holds no CSV."""
     try:
-        listing = list_csv_candidates(spark, folder)
-        rows = select_sources(listing, keyword).collect()
-    except Exception as exc:
-        raise FileNotFoundError(f"no .csv file in {folder}") from exc
+        rows = select_sources(list_csv_candidates(spark, folder), keyword).collect()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
     if not rows:
         raise FileNotFoundError(f"no .csv file in {folder}")
     return f"{folder.rstrip('/')}/{rows[0]['file_name']}"
@@ -77,6 +84,14 @@ def choose_export(spark: SparkSession, folder: str, keyword: str = "public") ->
 
 def scan_export(spark: SparkSession, folder: str, schema, keyword: str = "public") -> DataFrame:
     """Choose a folder's export and read it as typed CSV (declared schema, tokens NULL)."""
-    from starmart.sources.csv_io import read_typed_csv
-
     return read_typed_csv(spark, choose_export(spark, folder, keyword), schema)
+
+
+def load_exports(spark: SparkSession, survey: str, master: str, cost: str, rules: DataFrame) -> RawSources:
+    """The warehouse's inputs from the landing folders of the three exports, and the name rules."""
+    return RawSources(
+        survey=scan_export(spark, survey, SURVEY_SCHEMA, "public"),
+        master=scan_export(spark, master, MASTER_SCHEMA, "continent"),
+        cost=scan_export(spark, cost, COST_SCHEMA, "cost"),
+        rules=rules,
+    )

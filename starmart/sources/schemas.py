@@ -77,6 +77,16 @@ SOURCE_FILES_SCHEMA = T.StructType(
     ]
 )
 
+# The log of answers reaching the landing zone.
+DELIVERIES_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("ResponseId", T.LongType()),
+        T.StructField("submitted_at", T.TimestampType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
 # Cost index columns of the export and their warehouse names, in order.
 COST_INDEX_COLUMNS = (
     ("CostOfLivingIndex", "col_index"),

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 MANIFEST = "_manifest"
+MANIFEST_SCHEMA = (
+    "build_id string, position int, table_name string, n_rows long, path string, source_version string"
+)
 
 
 def new_build_id() -> str:
@@ -32,13 +35,15 @@ def write_tables(
     build_id: str | None = None,
     row_counts: Mapping[str, int] | None = None,
     stages: Sequence[Sequence[str]] | None = None,
+    source_version: str | None = None,
 ) -> DataFrame:
     """Write ``tables`` as one new build; return its manifest.
 
     ``stages`` orders the writes: the tables of one stage are written
     concurrently (Spark runs jobs from several threads), stages one after
     another; by default every table is its own stage, in the given order.
-    The manifest has one row per table: build_id, table_name, n_rows, path.
+    The manifest has one row per table: build_id, table_name, n_rows, path,
+    and the ``source_version`` of the input that the build was made from.
     ``row_counts`` gives counts already known (for example from validation);
     other tables are counted from the written files.
     """
@@ -65,24 +70,35 @@ def write_tables(
             n = row_counts[name]
         else:
             n = spark.read.parquet(path).count()
-        rows.append((build_id, position, name, int(n), path))
-    manifest = spark.createDataFrame(
-        rows, "build_id string, position int, table_name string, n_rows long, path string"
-    )
+        rows.append((build_id, position, name, int(n), path, source_version))
+    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{base}/{MANIFEST}")
     return manifest
 
 
-def latest_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Manifest rows of the newest complete build below ``root``."""
+def all_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest rows of every complete build below ``root``."""
     try:
-        all_builds = spark.read.schema(
-            "build_id string, position int, table_name string, n_rows long, path string"
-        ).json(f"{root.rstrip('/')}/*/{MANIFEST}")
+        return spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/*/{MANIFEST}")
     except AnalysisException as exc:
         raise FileNotFoundError(f"no complete build below {root}") from exc
-    newest = all_builds.agg(F.max("build_id").alias("build_id"))
-    return all_builds.join(newest, "build_id", "inner")
+
+
+def latest_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest rows of the newest complete build below ``root``."""
+    builds = all_manifests(spark, root)
+    return builds.join(builds.agg(F.max("build_id").alias("build_id")), "build_id", "inner")
+
+
+def superseded_builds(spark: SparkSession, root: str) -> DataFrame:
+    """``build_id`` and ``path`` of every table of older builds, which no new reader opens.
+
+    They are listed, not removed: only their owner knows whether a running
+    job still reads them.
+    """
+    builds = all_manifests(spark, root)
+    newest = builds.agg(F.max("build_id").alias("build_id"))
+    return builds.join(newest, "build_id", "left_anti").select("build_id", "path")
 
 
 def read_tables(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, int]]:

@@ -27,6 +27,14 @@ def _table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def arriving(folder: str, name: str) -> str:
+    """The files of a table as a stream source takes them, whether the table is one file or a folder.
+
+    A stream's plain path must be a folder, so this is a pattern that only the table matches.
+    """
+    return f"{folder.rstrip('/')}/{name}[.]parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
     """Read one Parquet table of a folder with a declared schema."""
     return spark.read.schema(schema).parquet(_table_path(folder, name))
@@ -70,6 +78,25 @@ def read_source_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "source_files", SOURCE_FILES_SCHEMA)
 
 
+WAREHOUSE_INPUTS = ("survey_responses", "country_master", "cost_indices", "name_rules")
+
+
+def source_version(spark: SparkSession, folder: str) -> str:
+    """A text that changes whenever a file of the warehouse's inputs does.
+
+    It comes from the files' paths, sizes and times; no content is read.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load([_table_path(folder, name) for name in WAREHOUSE_INPUTS])
+        .select("path", "length", "modificationTime")
+    )
+    marks = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count(F.lit(1)).alias("n"), F.sum(marks).alias("marks")).collect()[0]
+    return f"{found['n']} files {found['marks']}"
+
+
 @dataclass(frozen=True)
 class RawSources:
     """The four inputs of the warehouse build, already typed."""

@@ -13,10 +13,9 @@ resumes where it stopped without losing or repeating answers:
   closes them, so a late answer still counts in its own day; each
   micro-batch appends the updated rows with its batch id, and readers take
   the newest row per key (a replayed batch writes the same values again).
-* ``flag_late_arrivals``: the event-time watermark of the stream (the
-  largest submission time seen in earlier batches minus a delay) is read
-  inside ``applyInPandasWithState``; answers older than it are flagged,
-  not dropped.
+* ``flag_late_arrivals``: reads the log of deliveries; answers submitted
+  before the watermark (the latest submission time of all earlier arrivals
+  minus a delay) are flagged, not dropped.
 * ``refresh_facts``: each micro-batch appends its accepted answers to a
   clean raw table and rebuilds the warehouse from it as a new validated
   build, because the global trim bounds can move every fact.
@@ -27,16 +26,15 @@ stop); pass ``trigger={"processingTime": "1 minute"}`` to keep running.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from starmart.operators.reconcile import canonicalize, exclude_values, rules_of
 from starmart.plans.warehouse import geography_dimension, rebuild_warehouse
-from starmart.sources.schemas import SURVEY_COLUMNS, SURVEY_SCHEMA
+from starmart.runtime import stored
+from starmart.sources.schemas import DELIVERIES_SCHEMA, SURVEY_COLUMNS, SURVEY_SCHEMA
+from starmart.sources.store import new_build_id
 from starmart.sources.tables import RawSources, null_missing_text
 from starmart.plans.audits import utc_day
 
@@ -79,7 +77,7 @@ def ingest_survey(
     landing: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     trigger: dict | None = None,
     wait: bool = True,
 ):
@@ -120,7 +118,7 @@ def country_counts(
     landing: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     trigger: dict | None = None,
     wait: bool = True,
 ):
@@ -129,7 +127,8 @@ def country_counts(
     answers = distinct_answers(survey_stream(spark, landing, files_per_batch))
     answers = exclude_values(answers, "Country", rules_of(src.rules, "survey", "deny"))
     answers = canonicalize(answers, "Country", rules_of(src.rules, "survey", "alias"), "country_name")
-    known = geography_dimension(src, check_names=False).select("country_name")
+    # Stored, so that its size is known and it is the side that is broadcast.
+    known = stored(geography_dimension(src, check_master=False).select("country_name"), "countries")
     matched = answers.join(known, "country_name", "inner")
     counts = matched.groupBy("country_name").agg(
         F.count(F.lit(1)).cast("long").alias("n_responses"),
@@ -151,7 +150,7 @@ def daily_counts(
     landing: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     trigger: dict | None = None,
     wait: bool = True,
 ):
@@ -171,55 +170,77 @@ def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
     return latest_per_key(spark, output, ["day"])
 
 
-LATE_SCHEMA = "ResponseId long, submitted_at timestamp, _bucket int, watermark_ms long"
-
-
 def flag_late_arrivals(
     spark: SparkSession,
     landing: str,
     output: str,
     checkpoint: str,
-    delay: str = "1 day",
-    buckets: int = 64,
-    files_per_batch: int | None = 1,
+    delay: str = "24 hours",
+    files_per_batch: int | None = None,
     trigger: dict | None = None,
     wait: bool = True,
 ):
-    """Every arriving answer with the watermark it met and whether it was late.
+    """Every delivery with the watermark it met and whether it was late.
 
-    Rows are spread over ``buckets`` groups by id hash so each pandas call
-    sees a slice of a micro-batch; no per-group state is kept.
+    The watermark is the latest submission time among all deliveries that
+    arrived earlier, less ``delay``. Deliveries of one drop share their arrival
+    time, so a small table holds the latest submission of each drop; it is
+    kept from batch to batch.
     """
-    # Defined here so that it is shipped to the Python workers by value.
-    def attach_watermark(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        watermark = state.getCurrentWatermarkMs()
-        for pdf in batches:
-            yield pdf.assign(watermark_ms=watermark)
-
-    answers = survey_stream(spark, landing, files_per_batch).select("ResponseId", "submitted_at")
-    answers = answers.withWatermark("submitted_at", delay).withColumn(
-        "_bucket", F.pmod(F.xxhash64("ResponseId"), F.lit(buckets)).cast("int")
-    )
-    flagged = answers.groupBy("_bucket").applyInPandasWithState(
-        attach_watermark, LATE_SCHEMA, "unused int", "append", GroupStateTimeout.NoTimeout
-    )
-    out = flagged.select(
-        F.col("ResponseId").alias("response_id"),
-        "submitted_at",
-        F.timestamp_millis(F.col("watermark_ms")).alias("watermark"),
-        (F.unix_millis(F.col("submitted_at")) < F.col("watermark_ms")).alias("is_late"),
-    )
-    writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    query = _start(writer.option("path", output), trigger)
+    drops_log = f"{output}-drops"
+
+    def flag(batch: DataFrame, batch_id: int) -> None:
+        # A batch that runs again after a failure is a newer attempt, and the readers take its newest.
+        attempt = new_build_id()
+        drops = batch.groupBy("arrived_at").agg(F.max("submitted_at").alias("latest"))
+        drops = stored(drops, "drops")
+        earlier = _finished(spark, drops_log)
+        known = drops if earlier is None else drops.unionByName(
+            earlier.where(F.col("batch_id") < batch_id).select("arrived_at", "latest")
+        )
+        before = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
+        marks = (
+            known.groupBy("arrived_at")
+            .agg(F.max("latest").alias("latest"))
+            .select("arrived_at", (F.max("latest").over(before) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+        )
+        flagged = batch.join(marks, "arrived_at").select(
+            "delivery_id",
+            F.col("ResponseId").alias("response_id"),
+            "submitted_at",
+            "arrived_at",
+            "watermark",
+            F.coalesce(F.col("submitted_at") < F.col("watermark"), F.lit(False)).alias("is_late"),
+        )
+        mark = {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
+        flagged.withColumns(mark).write.mode("append").parquet(output)
+        # Written last: an attempt without its drops did not finish.
+        drops.withColumns(mark).write.mode("append").parquet(drops_log)
+
+    reader = spark.readStream.schema(DELIVERIES_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    writer = reader.parquet(landing).writeStream.option("checkpointLocation", checkpoint).foreachBatch(flag)
+    query = _start(writer, trigger)
     if wait:
         query.awaitTermination()
     return query
 
 
+def _finished(spark: SparkSession, drops_log: str) -> DataFrame | None:
+    """The drops of the newest finished attempt of every batch; None before the first."""
+    try:
+        log = spark.read.parquet(drops_log)
+    except AnalysisException:
+        return None
+    newest = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return log.join(newest, ["batch_id", "attempt"], "left_semi")
+
+
 def read_late_arrivals(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output)
+    attempts = _finished(spark, f"{output}-drops").select("batch_id", "attempt").distinct()
+    flagged = spark.read.parquet(output)
+    return flagged.join(attempts, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def refresh_facts(
@@ -229,7 +250,7 @@ def refresh_facts(
     clean_table: str,
     warehouse_root: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     trigger: dict | None = None,
     wait: bool = True,
 ):

@@ -16,7 +16,7 @@ import pytest
 from starmart import jobs
 from starmart.oracles import reference_sql
 
-TABLES = ("survey_responses", "country_master", "cost_indices", "name_rules", "source_files")
+TABLES = ("survey_responses", "country_master", "cost_indices", "name_rules", "source_files", "answer_deliveries")
 SQL = reference_sql()
 
 
