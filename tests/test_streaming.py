@@ -7,7 +7,7 @@ import os
 import tempfile
 import time
 
-from starmart.sources.schemas import SURVEY_SCHEMA
+from starmart.sources.schemas import DELIVERIES_SCHEMA, SURVEY_SCHEMA
 from starmart.streaming import survey as S
 
 
@@ -16,22 +16,25 @@ def _answer(rid: int, when: dt.datetime):
     return (rid, when, "Developer", "25-34", None, "Remote", None, "3", None, None, None, "Aland", "EUR", None, None, None, None, None)
 
 
-def test_late_arrivals_are_flagged_against_the_previous_batches(spark):
-    day = dt.datetime(2026, 6, 1, 12, 0, 0)
-    batches = [
-        [_answer(1, day), _answer(2, day + dt.timedelta(days=3))],
-        # Batch two: the watermark is day + 3 days - 1 day = day + 2 days.
-        [_answer(3, day + dt.timedelta(days=1)), _answer(4, day + dt.timedelta(days=2, hours=1)), _answer(5, day + dt.timedelta(days=5))],
-        # Batch three: the watermark is day + 5 days - 1 day = day + 4 days.
-        [_answer(6, day + dt.timedelta(days=3, hours=23)), _answer(7, day + dt.timedelta(days=4, hours=1))],
-    ]
+def _deliver(spark, landing, part, rows):
+    path = os.path.join(landing, f"part={part}")
+    spark.createDataFrame(rows, DELIVERIES_SCHEMA).write.parquet(path)
+
+
+def test_late_arrivals_are_flagged_against_earlier_drops_across_restarts(spark):
+    day, hour = dt.timedelta(days=1), dt.timedelta(hours=1)
+    start = dt.datetime(2026, 6, 1, 12)
+    # Invented deliveries: id, answer, submission, arrival.
+    first = [(1, 1, start, start + 4 * day), (2, 2, start + 3 * day, start + 4 * day)]
+    # The watermark of the second drop is start + 3 days - 1 day.
+    first += [(3, 3, start + 1 * day, start + 6 * day), (4, 4, start + 2 * day + hour, start + 6 * day), (5, 5, start + 5 * day, start + 6 * day)]
+    # That of the third is start + 5 days - 1 day, also when it comes after a restart.
+    second = [(6, 6, start + 4 * day - hour, start + 7 * day), (7, 7, start + 4 * day + hour, start + 7 * day)]
     root = tempfile.mkdtemp(prefix="starmart-late-")
-    landing = os.path.join(root, "landing")
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, SURVEY_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"part={i}"))
-        time.sleep(1.1)
-    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
-    S.flag_late_arrivals(spark, landing + "/part=*", out, ckpt, delay="1 day", files_per_batch=1)
+    landing, out, progress = (os.path.join(root, n) for n in ("landing", "out", "progress"))
+    for part, rows in enumerate([first, second]):
+        _deliver(spark, landing, part, rows)
+        S.flag_late_arrivals(spark, landing + "/part=*", out, progress)
     got = {r.response_id: r.is_late for r in S.read_late_arrivals(spark, out).collect()}
     assert got == {1: False, 2: False, 3: True, 4: False, 5: False, 6: True, 7: False}
 

@@ -14,10 +14,20 @@ from pyspark.sql import functions as F
 
 from starmart.operators.checks import Reference, TableSpec, check_details, check_report, check_summary
 from starmart.plans import analyses as A
-from starmart.plans.views import fact_build_rows
-from starmart.plans.warehouse import WarehouseValidationError, rebuild_warehouse
+from starmart.plans import warehouse as warehouse_module
+from starmart.plans.audits import alias_suggestions
+from starmart.plans.views import changed_facts, fact_build_rows, warehouse_sql
+from starmart.plans.warehouse import (
+    DuplicateNameError,
+    WarehouseValidationError,
+    geography_dimension,
+    rebuild_warehouse,
+    validation_for,
+    warehouse_for,
+)
 from starmart.runtime import scratch_path
 from starmart.sources.schemas import COST_SCHEMA, MASTER_SCHEMA, RULES_SCHEMA, SURVEY_SCHEMA
+from starmart.sources.store import all_manifests, latest_manifest, superseded_builds
 from starmart.sources.tables import RawSources
 
 MASTER = [
@@ -198,3 +208,104 @@ def test_a_build_that_breaks_a_key_writes_nothing(spark, raw_folder):
     with pytest.raises(WarehouseValidationError):
         rebuild_warehouse(spark, src.with_survey(src.survey.unionByName(clash)), root)
     assert not os.path.exists(root.replace("file:", ""))
+
+
+def _write_raw(spark, folder, survey, cost=COST):
+    for name, rows, schema in (
+        ("survey_responses", survey, SURVEY_SCHEMA),
+        ("country_master", MASTER, MASTER_SCHEMA),
+        ("cost_indices", cost, COST_SCHEMA),
+        ("name_rules", RULES, RULES_SCHEMA),
+    ):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_a_lasting_warehouse_is_reused_until_its_input_changes(spark):
+    folder, root = tempfile.mkdtemp(prefix="starmart-raw-"), scratch_path(spark, "lasting")
+    rows = _survey_rows()
+    _write_raw(spark, folder, rows[:200])
+    first = warehouse_for(spark, folder, root)
+    # What a later application does: nothing is open yet.
+    warehouse_module._OPENED.clear()
+    again = warehouse_for(spark, folder, root)
+    assert latest_manifest(spark, root).select("path").distinct().count() == 12
+    assert all_manifests(spark, root).select("build_id").distinct().count() == 1
+    spark.createDataFrame(rows[200:], SURVEY_SCHEMA).write.mode("append").parquet(f"{folder}/survey_responses.parquet")
+    after = warehouse_for(spark, folder, root)
+    assert superseded_builds(spark, root).select("build_id").distinct().count() == 1
+    assert changed_facts(first, again).count() == 0
+    old, new = ({r.response_id for r in wh.fact.collect()} for wh in (first, after))
+    changes = {r.response_id: r.change for r in changed_facts(first, after).collect()}
+    assert changes == {**dict.fromkeys(new - old, "added"), **dict.fromkeys(old - new, "removed")}
+    assert new == {r[0] for r in _expected_facts()[0]}
+
+
+def test_a_refused_build_reports_every_bad_row_once(spark):
+    folder, root = tempfile.mkdtemp(prefix="starmart-raw-"), scratch_path(spark, "refused")
+    rows = _survey_rows()
+    clash = list(rows[8])
+    clash[3] = "35-44"  # the same response id with another age
+    _write_raw(spark, folder, [*rows, tuple(clash)])
+    found = {r.table_name: r.n_violations for r in validation_for(spark, folder, root).collect()}
+    assert len(found) == 12
+    assert {t: n for t, n in found.items() if n} == {"fact_survey_response": 1}
+    with pytest.raises(FileNotFoundError):
+        latest_manifest(spark, root)
+
+
+def test_one_row_that_repeats_two_unique_values_counts_once(spark):
+    rows = spark.createDataFrame([(1, "x", "a"), (2, "x", "a"), (3, "y", None), (4, "z", None)], "k int, u string, v string")
+    report = check_report([TableSpec("t", rows, key=["k"], unique=[["u"], ["v"]])])
+    assert [r.n_violations for r in check_summary(report).collect()] == [1]
+
+
+def test_a_repeated_cost_name_without_a_country_fails_the_build(spark, raw_folder):
+    src = RawSources.load(spark, raw_folder)
+    twice = spark.createDataFrame([(8, "Zland", *[1.0] * 6), (9, "Zland ", *[2.0] * 6)], COST_SCHEMA)
+    broken = RawSources(src.survey, src.master, src.cost.unionByName(twice), src.rules)
+    with pytest.raises(DuplicateNameError, match="Zland"):
+        rebuild_warehouse(spark, broken, scratch_path(spark, "repeated-cost"))
+
+
+def test_sql_values_are_bound_not_pasted(built):
+    text = "SELECT count(*) AS n FROM dim_geography WHERE country_name = :name"
+    counts = [warehouse_sql(built.warehouse, text, name=n).first().n for n in ("Bland", "x' OR '1'='1")]
+    assert counts == [1, 0]
+
+
+def test_pay_benchmark_widens_the_peers_of_small_groups(built):
+    facts = fact_build_rows(built.warehouse).collect()
+    got = {r.response_id: r for r in A.pay_benchmark(built.warehouse, min_peers=10).collect()}
+    assert set(got) == {f.response_id for f in facts}
+    for f in facts:
+        for level, columns in A.PEER_LEVELS.items():
+            pay = sorted(float(p.comp_usd) for p in facts if all(p[c] == f[c] for c in columns))
+            if len(pay) >= 10 or level == "country":
+                break
+        r = got[f.response_id]
+        assert (r.peer_level, r.n_peers) == (level, len(pay))
+        assert r.share_below == sum(p < float(f.comp_usd) for p in pay) / len(pay)
+        assert r.peer_median == (pay[(len(pay) - 1) // 2] + pay[len(pay) // 2]) / 2
+
+
+def test_relocation_scales_the_median_by_the_indices(built):
+    facts = [f for f in fact_build_rows(built.warehouse).collect() if f.comp_adjusted is not None]
+    pay = {c: sorted(float(f.comp_usd) for f in facts if f.country_name == c) for c in ("Aland", "Bland")}
+    middle = (pay["Aland"][(len(pay["Aland"]) - 1) // 2] + pay["Aland"][len(pay["Aland"]) // 2]) / 2
+    got = {(r.origin, r.destination): r for r in A.relocation_pay(built.warehouse, min_n=1).collect()}
+    assert set(got) == {("Aland", "Bland"), ("Bland", "Aland")}
+    move = got["Aland", "Bland"]  # half as dear
+    assert move.needed_usd == int(middle / 2 + 0.5)
+    assert move.share_reaching == sum(p >= move.needed_usd for p in pay["Bland"]) / len(pay["Bland"])
+
+
+def test_lost_spellings_get_the_closest_country(spark, raw_folder):
+    src = RawSources.load(spark, raw_folder)
+    typos = [(*r[:11], name, *r[12:]) for r, name in zip(_survey_rows(), ["BLAND", " Republik of Aland", "Elan"], strict=False)]
+    src = src.with_survey(spark.createDataFrame([*typos, typos[0]], SURVEY_SCHEMA))
+    got = {(r.source, r.spelling): (r.n_rows, r.suggested_name, r.distance) for r in alias_suggestions(src, geography_dimension(src)).collect()}
+    assert got == {
+        ("survey", "BLAND"): (1, "Bland", 0),
+        ("survey", "Republik of Aland"): (1, "Aland", 1),
+        ("survey", "Elan"): (1, "Eland", 1),
+    }
