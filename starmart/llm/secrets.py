@@ -4,9 +4,9 @@ Strict patterns give the base spans. Beside them, every long run of key
 characters is judged by two character models, one of random strings and one
 of ordinary identifiers: each knows how often one character follows another.
 A run whose characters are far likelier under the first is a span of the
-kind ``random``. The models learn from labelled samples: runs that the strict
-patterns catch are random, and other runs made of nothing but words, short
-numbers and separators are ordinary.
+kind ``random``. The models learn from labelled runs of all documents: runs
+that the strict patterns catch are random, and other runs made of nothing but
+words, short numbers and separators are ordinary.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from starmart.llm.spans import SPANS, Span, count_kind, kind_number, spans_text
 
 KINDS = ["assign", "access", "hex"]
 RANDOM = "random"
-TRAINING_DOCS = 20_000  # documents that the models learn from, about
 LEAST_RATIO = 12.0  # log-likelihood ratio from which a run counts as random
 BACK_OFF = 5.0
 MORE_PER_CHARACTER = 0.25  # and how much of it each character must give on average
@@ -64,14 +63,12 @@ def runs(text: str, base: list[Span]) -> Iterator[tuple[int, str, bool]]:
 def learn_models(docs: DataFrame) -> np.ndarray:
     """For each pair of characters, how much likelier it is in random strings (log ratio).
 
-    About TRAINING_DOCS documents are used, chosen by a hash of their text.
-    Each character's followers are counted on top of BACK_OFF ones that are
-    spread like all characters of the model. If either model has no sample,
+    All documents are counted, as secrets may be in very few of them. Each
+    character's followers are counted on top of BACK_OFF ones that are spread
+    like all characters of the model. If either model has no run to learn from,
     all ratios are 0.
     """
     size = len(ALPHABET) ** 2
-    share = TRAINING_DOCS / max(1, docs.count())
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, size), np.int64)
@@ -83,8 +80,8 @@ def learn_models(docs: DataFrame) -> np.ndarray:
         cells = np.flatnonzero(seen.ravel())
         yield pa.record_batch([pa.array(cells), pa.array(seen.ravel()[cells])], names=["cell", "n"])
 
-    sample = docs.where(F.col("text").isNotNull() & (draw < share)).select("text")
-    counts = sample.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    texts = docs.where("text is not null").select("text")
+    counts = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     seen = np.zeros(2 * size)
     for row in counts.collect():  # at most two rows for each pair of characters
         seen[row.cell] = row.n
