@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_LENGTH = 400  # n-grams in a profile and in a document's list
-TRAINING_DOCS = 10_000  # documents that a language's profile is learned from, about
+TRAINING_TEXTS = 10_000  # distinct texts that a language's profile is learned from, about
 PIECE_CHARS = 1_000_000  # longer texts are counted in pieces, cut at blanks
 BLOCK_TEXTS, BLOCK_CHARS = 500, 500_000  # texts counted together
 UNKNOWN = "und"
@@ -111,15 +111,16 @@ def distances(texts: list[str | None], profiles: Profiles) -> np.ndarray:
 def learn_profiles(labelled: DataFrame) -> Profiles:
     """Profiles of all values of ``lang`` from the ``text`` of labelled documents.
 
-    Rows without a language or text are passed over. About ``TRAINING_DOCS``
-    documents of each language are used, chosen by a hash of their text.
+    Rows without a language or text are passed over. About ``TRAINING_TEXTS``
+    distinct texts of each language are used, chosen by hash; copies count once.
     There is one row of shares, and one profile, for each value of ``lang``;
     these are taken to be languages and therefore few.
     """
     usable = labelled.where("lang is not null and text is not null").select("lang", "text")
-    shares = usable.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(TRAINING_DOCS) / F.count(F.lit(1))).alias("share"))
+    texts = F.approx_count_distinct("text")
+    shares = usable.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(TRAINING_TEXTS) / texts).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    chosen = usable.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("lang", "text")
+    chosen = usable.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

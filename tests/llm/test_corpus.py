@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from pyspark.sql import functions as F
+
 from starmart.llm.features import fingerprint_column, fingerprints, likeness, rarity
 from starmart.llm.language import language_of, learn_profiles
 from starmart.llm.mixing import mix_documents, mix_report
@@ -33,6 +35,15 @@ def test_language_of_unseen_texts(documents):
     assert [r.g.lang for r in odd.select("doc_id", language_of(profiles)("text").alias("g")).orderBy("doc_id").collect()] == ["und"] * 3 + ["aa"]
 
 
+def test_copies_of_a_text_do_not_change_what_is_learned(spark):
+    texts = ["der hund und die katze", "ein haus am see", "wir gehen nach hause"]
+    once = spark.createDataFrame([("aa", t, i) for i, t in enumerate(texts)], "lang string, text string, n int")
+    often = once.join(spark.range(200_000), F.expr("id < 1 or n = 1"))
+    want, got = learn_profiles(once), learn_profiles(often)
+    assert got.languages == want.languages == ["aa"]
+    assert (got.grams.tolist(), got.places.tolist()) == (want.grams.tolist(), want.places.tolist())
+
+
 def test_no_profiles_without_labels(documents):
     profiles = learn_profiles(documents([]))
     assert documents([(1, "text")]).select(language_of(profiles)("text").alias("g")).first().g.lang == "und"
