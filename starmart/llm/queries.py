@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.divergence import source_divergence
 from starmart.llm.exact_dedup import find_copies
+from starmart.llm.hidden_markov import score_texts
 from starmart.llm.language import language_of, learn_profiles
+from starmart.llm.lexical_search import rank_documents
 from starmart.llm.mixing import mix_report
 from starmart.llm.personal_data import personal_data_report
 from starmart.llm.pieces import encode_documents
@@ -94,3 +97,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     return secrets_report(read_table(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ from each other and from the language."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds every document; a tenth of them, by id, it never learned from."""
+    apart = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0
+    scored = score_texts(read_table(spark, folder, "documents"), ~apart)
+    return scored.withColumn("held_out", F.coalesce(apart, F.lit(False))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
