@@ -32,9 +32,9 @@ CLASSES = 1 << 14  # of words; the end token has one more of its own
 ADDED = 0.1  # occurrences added to each word's count
 ROUNDS = 3  # of training on all texts
 WINDOW = 512  # tokens of a text that training looks at as one walk
-FIRST_WINDOWS, FIRST_ROUNDS = 2_000, 40  # from how many windows the first guess is learned, and how long
+FIRST_WINDOWS, FIRST_ROUNDS = 2_000, 40  # from how many windows the first guess is learned, about, and how long
 TRUST = 50.0  # occurrences by which a state's preferences are drawn to the overall ones
-COMMON_WORDS, COMMON_BYTES = 100_000, 64  # words whose counts every task holds, and how long these are at most
+COMMON_SHARE, COMMON_BYTES = 1 / 500_000, 64  # every task holds the counts of words that make up so much of all tokens
 HELD_WORDS = 2_000_000  # word counts that a task holds before it passes them on
 CODES_BYTES = 1_000_000  # of class numbers that are worked on together
 
@@ -170,15 +170,16 @@ _ENCODED = (
 )
 
 
-def encode(docs: DataFrame, training: Column, words: DataFrame) -> DataFrame:
+def encode(docs: DataFrame, training: Column, words: DataFrame, n_tokens: int, n_ends: int) -> DataFrame:
     """Every text as class numbers, with the summed logarithms of its words' counts.
 
-    Words that are not common are listed in ``rare``, for a join with all word counts.
+    ``words`` counts the ``n_tokens`` tokens of all training texts, ``n_ends``
+    of them ends. Words that are not common are listed in ``rare``, for a join
+    with all word counts. At most 1 / COMMON_SHARE words can be common.
     """
-    common = words.where(F.octet_length("word") <= COMMON_BYTES).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    often = (F.col("n") >= COMMON_SHARE * n_tokens) & (F.octet_length("word") <= COMMON_BYTES)
+    common = words.where(often).toArrow()
     known, log_counts = common["word"].combine_chunks(), np.log10(common["n"].to_numpy() + ADDED)
-    ends = words.where("word = ''").select("n").first()
-    n_ends = ends.n if ends else 0
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
@@ -216,15 +217,16 @@ def encode(docs: DataFrame, training: Column, words: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ training
 
 
-def train(encoded: DataFrame, overall: np.ndarray) -> Model:
-    """Baum-Welch training on the texts marked ``training``.
+def train(encoded: DataFrame, n_texts: int, overall: np.ndarray) -> Model:
+    """Baum-Welch training on the ``n_texts`` texts marked ``training``.
 
-    A first guess comes from a bounded number of windows, one of a text each;
+    A first guess comes from about FIRST_WINDOWS windows, one of a text each;
     after that every round counts all texts. ``overall`` has the share of
     each class in all training texts.
     """
     texts = encoded.where("training").select("row", "codes")
-    drawn = texts.orderBy(F.xxhash64("row"), "row").limit(FIRST_WINDOWS)
+    draw = F.pmod(F.xxhash64("row"), F.lit(1_000_000_000_000))
+    drawn = texts.where(draw < FIRST_WINDOWS / max(1, n_texts) * 1_000_000_000_000)
     window = F.substring("codes", 1, WINDOW * _CODE.itemsize).alias("codes")
     codes, lengths = _codes(drawn.select(window).toArrow()["codes"].combine_chunks())
     random = np.random.default_rng(7)
@@ -285,8 +287,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     class_words[by_class["class"].to_numpy()] = by_class["words"].to_numpy()
     # A class also has room for one word that training never saw.
     class_total = class_n + ADDED * (class_words + 1)
-    encoded = stored(encode(docs, training, words), "encoded-texts")
-    model = train(encoded, class_total / class_total.sum())
+    n_train, n_words, n_texts = int(class_n.sum()), int(class_words.sum()), int(class_n[CLASSES])
+    encoded = stored(encode(docs, training, words, n_train, n_texts), "encoded-texts")
+    model = train(encoded, n_texts, class_total / class_total.sum())
     within = Model(model.start, model.move, model.emit / class_total)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,7 +305,6 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         F.sum(F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0)).alias("rare_known"),
         F.sum(F.col("n") * F.log10(F.coalesce("seen", F.lit(0)) + ADDED)).alias("rare_logs"),
     )
-    n_train, n_words = int(class_n.sum()), int(class_words.sum())
     log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
     return walked.join(rare, "row", "left").select(
         "doc_id",

@@ -107,7 +107,7 @@ def test_recursions_equal_a_sum_over_all_walks():
 
 
 def test_plain_frequencies_and_counts(documents, monkeypatch):
-    monkeypatch.setattr(hidden_markov, "COMMON_WORDS", 4)  # all others are joined
+    monkeypatch.setattr(hidden_markov, "COMMON_SHARE", 0.1)  # all others are joined
     rows = [(i, t) for i, t in enumerate(made_up(60, 2) + ODD_TEXTS)] + [(3, "again"), (3, "again")]
     learned = F.col("doc_id") % 4 != 0
     found = hidden_markov.score_texts(documents(rows), learned).collect()
