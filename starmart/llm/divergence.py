@@ -26,7 +26,7 @@ LEAST_DOCS = 30  # documents of a language that a term is in, to be kept
 ADDED = 5  # occurrences added to each term's count
 WHOLE = 1_000_000_000  # what all shares of a source add up to, about
 LAST_RANK = 50  # of the terms listed for a source
-HELD_ROWS = 2_000_000  # counts that a task holds before it passes them on
+HELD_ROWS = 1_000_000  # counts that a task holds before it passes them on
 
 _TERM_COUNTS = "lang string, source string, term string, n long, n_docs long"
 
