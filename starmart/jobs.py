@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import analyses as A
 from starmart.plans import audits as Q
+from starmart.plans import kept as K
 from starmart.plans import models as M
 from starmart.plans import reports as R
 from starmart.plans import star as S
@@ -95,7 +96,8 @@ scorecard_top = _of_warehouse(A.scorecard_top)
 country_focus = _of_warehouse(A.country_focus, country="Varenland")
 countries_above_threshold = _of_warehouse(A.countries_above_threshold)
 threshold_sweep = _of_warehouse(A.threshold_sweep)
-warehouse_sql = _of_warehouse(V.warehouse_sql)
+warehouse_sql = _of_warehouse(K.answer)
+dashboard_answers = _of_warehouse(A.dashboard_answers)
 
 # More comparisons
 approx_country_medians = _of_warehouse(A.approx_country_medians)
@@ -121,6 +123,7 @@ pay_model = _of_warehouse(M.pay_model)
 # Star schema
 fact_build = _of_warehouse(V.fact_build_rows)
 fact_geo_view = _of_warehouse(V.fact_geo_view)
+analyst_view = _of_warehouse(V.analyst_view)
 bridge_build = _of_warehouse(S.bridge_pairs)
 categorical_dimensions = _of_warehouse(S.categorical_dimensions)
 experience_dimension = _of_warehouse(S.experience_dimension)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import round_whole
-from starmart.operators.quantiles import Quantile, exact_quantiles
+from starmart.operators.quantiles import Quantile, counted_quantiles, exact_quantiles
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -51,14 +51,17 @@ def group_medians(
     keys: Sequence[str],
     measures: Mapping[str, str],
     count_name: str | None = "n",
+    frequency: str | None = None,
 ) -> DataFrame:
-    """Exact medians per group: ``<out>_raw`` unrounded, ``<out>`` rounded half away from zero."""
-    q = exact_quantiles(
-        df,
-        keys,
-        [Quantile(f"{name}_raw", col, 0.5) for name, col in measures.items()],
-        count_name=count_name,
-    )
+    """Exact medians per group: ``<out>_raw`` unrounded, ``<out>`` rounded half away from zero.
+
+    With ``frequency``, the rows are counts of decimal values.
+    """
+    wanted = [Quantile(f"{name}_raw", col, 0.5) for name, col in measures.items()]
+    if frequency is None:
+        q = exact_quantiles(df, keys, wanted, count_name=count_name)
+    else:
+        q = counted_quantiles(df, keys, wanted, frequency, count_name=count_name)
     for name in measures:
         q = q.withColumn(name, round_whole(F.col(f"{name}_raw")))
     return q
@@ -75,6 +78,7 @@ def cohort_medians(
     label: str,
     cohorts: Mapping[str, str],
     measure: str,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Filtered aggregates: per group, count and exact median of each cohort side by side.
 
@@ -84,7 +88,7 @@ def cohort_medians(
     row; an empty cohort has n 0 and a NULL median.
     """
     sliced = df.where(F.col(label).isin(*cohorts.values())).withColumnRenamed(label, "_cohort")
-    m = group_medians(sliced, [*keys, "_cohort"], {"med": measure})
+    m = group_medians(sliced, [*keys, "_cohort"], {"med": measure}, frequency=frequency)
     aggs = []
     for name, value in cohorts.items():
         is_c = F.col("_cohort") == F.lit(value)
@@ -103,37 +107,39 @@ def cohort_medians(
     )
 
 
-def rollup_medians(df: DataFrame, levels: Sequence[str], measure: str, out: str = "med") -> DataFrame:
+def rollup_medians(
+    df: DataFrame, levels: Sequence[str], measure: str, out: str = "med", frequency: str | None = None
+) -> DataFrame:
     """ROLLUP over ``levels`` with exact medians at every level, grand total included.
 
-    Each row is expanded once per level (as Spark's Expand does for ROLLUP),
-    so every subtotal's median is computed from the rows it covers, never
-    from medians of medians. ``_level`` is the number of rolled-up columns
-    (the ``grouping`` flags, summed). The grand total always has a row: an
-    empty input gives n 0 and a NULL median.
+    Values are counted once, for the lowest level; the counts of each higher
+    level are sums of those below. So no row is copied for each level, and no
+    median is taken from medians. ``measure`` is a decimal; ``frequency``
+    says how often a row counts (once by default). ``_level`` is the number of
+    rolled-up columns (the ``grouping`` flags, summed). The grand total always
+    has a row: an empty input gives n 0 and a NULL median.
     """
-    variants = []
-    for lvl in range(len(levels) + 1):
-        kept = len(levels) - lvl
-        variants.append(
-            F.struct(
-                F.lit(lvl).alias("_level"),
-                *[(F.col(c) if i < kept else F.lit(None).cast("string")).alias(c) for i, c in enumerate(levels)],
-                F.col(measure).alias(measure),
-            )
+    times = F.lit(1) if frequency is None else F.col(frequency)
+    levels = list(levels)
+    counts = df.groupBy(*levels, measure).agg(F.sum(times).alias("_times"))
+    variants = [
+        F.struct(
+            F.lit(rolled).alias("_level"),
+            *[(F.col(c) if i < len(levels) - rolled else F.lit(None).cast("string")).alias(c) for i, c in enumerate(levels)],
         )
-    expanded = df.select(F.explode(F.array(*variants)).alias("_r")).select("_r.*")
-    m = group_medians(expanded, ["_level", *levels], {out: measure})
-    total_key = df.sparkSession.range(1).select(F.lit(len(levels)).alias("_level"))
-    computed = m.where(F.col("_level") == len(levels)).drop(*levels)
-    total = total_key.join(computed, "_level", "left").select(
-        "_level",
+        for rolled in range(len(levels) + 1)
+    ]
+    summed = counts.select(measure, "_times", F.inline(F.array(*variants))).groupBy("_level", *levels, measure).agg(
+        F.sum("_times").alias("_times")
+    )
+    # A row that counts 0 times keeps the grand total's group when there is nothing to count.
+    total = df.sparkSession.range(1).select(
+        F.lit(len(levels)).alias("_level"),
         *[F.lit(None).cast("string").alias(c) for c in levels],
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        f"{out}_raw",
-        out,
+        F.lit(None).cast(df.schema[measure].dataType).alias(measure),
+        F.lit(0).cast("long").alias("_times"),
     )
-    return m.where(F.col("_level") < len(levels)).unionByName(total)
+    return group_medians(summed.unionByName(total), ["_level", *levels], {out: measure}, frequency="_times")
 
 
 def grouping_label(column: str, level_col: str, rolled_from: int, label: str) -> Column:

@@ -147,6 +147,69 @@ def _values_at_ranks(counted: DataFrame, wanted: DataFrame, keys: list[str]) ->
     return ranked.where(here).select(*keys, "_end", "_value")
 
 
+def counted_quantiles(
+    counts: DataFrame,
+    keys: Sequence[str],
+    quantiles: Sequence[Quantile],
+    frequency: str,
+    *,
+    count_name: str | None = "n",
+) -> DataFrame:
+    """``exact_quantiles`` of decimal columns whose values have been counted before.
+
+    ``frequency`` says how often a row's values occur. A first aggregation
+    finds the step of each wanted rank, a second one the value in that step.
+    Both hold a bounded number of entries for a group, however many rows were
+    counted: there are some thousand steps, and a step has few decimals.
+    """
+    keys, quantiles = list(keys), list(quantiles)
+    columns = list(dict.fromkeys(q.column for q in quantiles))
+    for c in columns:
+        if not isinstance(counts.schema[c].dataType, T.DecimalType):
+            raise TypeError(f"not a decimal column: {c}")
+    named_keys = [f"`{k}`" for k in keys]
+
+    # Texts of expressions: Spark takes them in one call each.
+    step = "CAST(sign(`{0}`) * floor(ln(1 + abs(CAST(`{0}` AS DOUBLE))) * {1}) AS INT) AS _step{2}"
+    stepped = counts.selectExpr(
+        *named_keys, *[f"`{c}`" for c in columns], f"`{frequency}` AS _times", *[step.format(c, STEPS_PER_E, i) for i, c in enumerate(columns)]
+    )
+    at_rank = [f"percentile(_step{columns.index(q.column)}, {q.p!r}D, _times) AS _at{k}" for k, q in enumerate(quantiles)]
+    totals = [f"sum(_times) FILTER (WHERE `{c}` IS NOT NULL) AS _total{i}" for i, c in enumerate(columns)]
+    groups = _aggregate(stepped, keys, ["coalesce(sum(_times), 0) AS _n", *totals, *at_rank])
+    named = groups.withColumnsRenamed({k: f"_of{i}" for i, k in enumerate(keys)})
+    same = F.expr(" AND ".join(f"`{k}` <=> _of{i}" for i, k in enumerate(keys)) or "true")
+    # Without keys there is one group, so the join has one row on its right.
+    near = stepped.join(named if keys else F.broadcast(named), same, "inner" if keys else "right")
+
+    found = [f"first({c}) AS {c}" for c in ("_n", *[f"_total{i}" for i in range(len(columns))])]
+    out = []
+    for k, q in enumerate(quantiles):
+        i, value = columns.index(q.column), f"`{q.column}`"
+        found += [
+            f"coalesce(sum(_times) FILTER (WHERE _step{i} < _at{k}), 0) AS _before{k}",
+            f"max({value}) FILTER (WHERE _step{i} < _at{k}) AS _lower{k}",
+            f"min({value}) FILTER (WHERE _step{i} > _at{k}) AS _higher{k}",
+            f"array_sort(collect_list(struct({value} AS value, _times AS n)) FILTER (WHERE _step{i} = _at{k})) AS _in{k}",
+        ]
+        position = f"({q.p!r}D * (_total{i} - 1))"
+        kind = counts.schema[q.column].dataType
+        # Walks over the sorted values of the step until the rank is used up.
+        at = (
+            "aggregate(_in{0}, struct({1}({2}) - _before{0} AS left, CAST(NULL AS {3}) AS value), (at, e) -> "
+            "struct(at.left - e.n AS left, if(at.left >= 0 AND at.left < e.n, e.value, at.value) AS value)).value"
+        )
+        low = f"CAST(coalesce({at.format(k, 'floor', position, kind.simpleString())}, _lower{k}) AS DOUBLE)"
+        high = f"CAST(coalesce({at.format(k, 'ceil', position, kind.simpleString())}, _higher{k}) AS DOUBLE)"
+        value = f"{low} + ({high} - {low}) * ({position} - floor({position}))"
+        out.append(f"round({value}, {kind.scale + NOISE_FREE_DIGITS}) AS `{q.name}`")
+    return _aggregate(near, keys, found).selectExpr(*named_keys, *([f"_n AS `{count_name}`"] if count_name else []), *out)
+
+
+def _aggregate(df: DataFrame, keys: list[str], expressions: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.expr(e) for e in expressions])
+
+
 def counts_below(df: DataFrame, keys: Sequence[str], column: str, frequency: str | None = None) -> DataFrame:
     """For each group and distinct value (``value``, a double): how many of the group's rows have a lower one.
 

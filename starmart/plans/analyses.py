@@ -12,17 +12,18 @@ language), never over facts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import UNKNOWN, round_whole
 from starmart.operators import olap
 from starmart.operators.olap import group_medians
-from starmart.operators.quantiles import Quantile, approx_quantiles, counts_below, exact_quantiles
+from starmart.operators.quantiles import Quantile, approx_quantiles, counted_quantiles, counts_below, exact_quantiles
+from starmart.plans.kept import EVERYONE, EXPERIENCE, LANGUAGE, kept, kept_counts, pay_counts
 from starmart.plans.views import decoded_facts, fact_geo_view, language_facts
-from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse
+from starmart.plans.warehouse import Warehouse
 from starmart.runtime import stored
 
 WORLD_LABEL = "** MONDO **"
@@ -42,13 +43,22 @@ rank_desc = olap.rank_groups
 top_k = olap.top_k
 
 
-def country_medians(wh: Warehouse, min_n: int = 30, labels: Sequence[str] = (), where: Column | None = None) -> DataFrame:
+def pay_medians(
+    wh: Warehouse, keys: Sequence[str], measures: Mapping[str, str], dimension: str = EVERYONE, members: Sequence[str] | None = None
+) -> DataFrame:
+    """Exact medians over the counts of pay that are kept with the build (``plans.kept``).
+
+    ``keys`` are geography columns and ``member``, the attribute's label.
+    """
+    counts = pay_counts(wh, dimension, [k for k in keys if k != "member"])
+    if members is not None:
+        counts = counts.where(F.col("member").isin(*members))
+    return group_medians(counts, keys, measures, frequency="times")
+
+
+def country_medians(wh: Warehouse, min_n: int = 30) -> DataFrame:
     """Per country: n, unrounded and rounded medians of both measures, threshold applied."""
-    facts = fact_geo_view(wh, labels=labels)
-    if where is not None:
-        facts = facts.where(where)
-    m = group_medians(facts, ["country_name"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"})
-    return olap.min_support(m, min_n)
+    return olap.min_support(pay_medians(wh, ["country_name"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"}), min_n)
 
 
 def top_countries(wh: Warehouse, min_n: int = 30, k: int = 15) -> DataFrame:
@@ -83,14 +93,14 @@ def rank_climbers(wh: Warehouse, min_n: int = 30, k: int = 8) -> DataFrame:
     return top_k(r, k, order).select("country_name", "n", "rank_nominal", "rank_real", "places_gained")
 
 
-def _rollup(wh: Warehouse, facts: DataFrame, levels: Sequence[str]) -> DataFrame:
+def _rollup(counts: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Exact adjusted-pay medians at every level of ``levels`` (see ``olap.rollup_medians``)."""
-    return olap.rollup_medians(facts, levels, "comp_adjusted", out="med_adj")
+    return olap.rollup_medians(counts, levels, "comp_adjusted", out="med_adj", frequency="times")
 
 
 def geo_rollup(wh: Warehouse) -> DataFrame:
     """Sub-regions, region subtotals and a world total of median adjusted pay."""
-    r = _rollup(wh, fact_geo_view(wh), ["region", "sub_region"])
+    r = _rollup(pay_counts(wh, geo=["region", "sub_region"]), ["region", "sub_region"])
     return r.select(
         olap.grouping_label("region", "_level", 2, WORLD_LABEL),
         olap.grouping_label("sub_region", "_level", 1, ALL_LABEL),
@@ -104,8 +114,8 @@ def geo_rollup(wh: Warehouse) -> DataFrame:
 
 def region_rollup(wh: Warehouse, region: str = "Europe", label: str = "** TOTALE EUROPA **") -> DataFrame:
     """One region's sub-regions and their total; the slice comes before the roll-up."""
-    facts = fact_geo_view(wh).where(F.col("region") == F.lit(region))
-    r = _rollup(wh, facts, ["sub_region"])
+    counts = pay_counts(wh, geo=["region", "sub_region"]).where(F.col("region") == F.lit(region))
+    r = _rollup(counts, ["sub_region"])
     return r.select(
         olap.grouping_label("sub_region", "_level", 1, label),
         "n",
@@ -115,40 +125,37 @@ def region_rollup(wh: Warehouse, region: str = "Europe", label: str = "** TOTALE
 
 
 def experience_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
-    facts = fact_geo_view(wh, labels=["experience_band"]).where(F.col("experience_band") != F.lit(UNKNOWN))
-    m = group_medians(facts, ["experience_band", "region"], {"med_adj": "comp_adjusted"})
-    return m.where(F.col("n") >= min_n).select("experience_band", "region", "n", "med_adj").orderBy(
+    m = pay_medians(wh, ["member", "region"], {"med_adj": "comp_adjusted"}, EXPERIENCE).where(F.col("member") != UNKNOWN)
+    return m.where(F.col("n") >= min_n).select(F.col("member").alias("experience_band"), "region", "n", "med_adj").orderBy(
         "experience_band", F.col("med_adj").desc()
     )
 
 
-def _slice_ranking(wh: Warehouse, label: str, value: str, min_n: int, k: int) -> DataFrame:
-    facts = fact_geo_view(wh, labels=[label]).where(F.col(label) == F.lit(value))
-    m = group_medians(facts, ["country_name"], {"med_adj": "comp_adjusted"}).where(F.col("n") >= min_n)
+def _slice_ranking(wh: Warehouse, dimension: str, value: str, min_n: int, k: int) -> DataFrame:
+    m = pay_medians(wh, ["country_name"], {"med_adj": "comp_adjusted"}, dimension, [value]).where(F.col("n") >= min_n)
     return top_k(m, k, [F.col("med_adj").desc(), F.col("country_name").asc()]).select("country_name", "n", "med_adj")
 
 
 def devtype_drilldown(wh: Warehouse, devtype: str = FULL_STACK, min_n: int = 30, k: int = 10) -> DataFrame:
-    return _slice_ranking(wh, "devtype_name", devtype, min_n, k)
+    return _slice_ranking(wh, "devtype", devtype, min_n, k)
 
 
 def fulltime_robustness(wh: Warehouse, status: str = FULL_TIME, min_n: int = 30, k: int = 10) -> DataFrame:
-    return _slice_ranking(wh, "employment_status", status, min_n, k)
+    return _slice_ranking(wh, "employment", status, min_n, k)
 
 
 def smoke_ranking(wh: Warehouse, min_n: int = 30, k: int = 10) -> DataFrame:
-    m = group_medians(fact_geo_view(wh), ["country_name"], {"med_adj": "comp_adjusted"}).where(F.col("n") >= min_n)
+    m = pay_medians(wh, ["country_name"], {"med_adj": "comp_adjusted"}).where(F.col("n") >= min_n)
     return top_k(m, k, [F.col("med_adj").desc(), F.col("country_name").asc()]).select("country_name", "n", "med_adj")
 
 
-def _cohorts(wh: Warehouse, label: str, cohorts: dict[str, str], keys: Sequence[str]) -> DataFrame:
+def _cohorts(wh: Warehouse, dimension: str, cohorts: dict[str, str], keys: Sequence[str]) -> DataFrame:
     """Per group of ``keys``: count and exact median of each cohort (see ``olap.cohort_medians``)."""
-    facts = fact_geo_view(wh, labels=[label])
-    return olap.cohort_medians(facts, keys, label, cohorts, "comp_adjusted")
+    return olap.cohort_medians(pay_counts(wh, dimension, keys), keys, "member", cohorts, "comp_adjusted", frequency="times")
 
 
 def remote_vs_inperson(wh: Warehouse, a: str = REMOTE, b: str = IN_PERSON, min_n: int = 30) -> DataFrame:
-    c = _cohorts(wh, "work_mode", {"remote": a, "inperson": b}, ["region"])
+    c = _cohorts(wh, "remotework", {"remote": a, "inperson": b}, ["region"])
     c = c.where((F.col("n_remote") >= min_n) & (F.col("n_inperson") >= min_n))
     return c.select("region", "n_remote", "n_inperson", "med_remote", "med_inperson").orderBy(
         F.col("med_remote").desc()
@@ -156,12 +163,12 @@ def remote_vs_inperson(wh: Warehouse, a: str = REMOTE, b: str = IN_PERSON, min_n
 
 
 def cohort_medians(wh: Warehouse, a: str = REMOTE, b: str = IN_PERSON) -> DataFrame:
-    c = _cohorts(wh, "work_mode", {"remote": a, "inperson": b}, ["region"])
+    c = _cohorts(wh, "remotework", {"remote": a, "inperson": b}, ["region"])
     return c.select("region", "med_remote", "med_inperson").orderBy(F.col("med_remote").desc_nulls_first())
 
 
 def remote_premium_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
-    c = _cohorts(wh, "work_mode", {"remote": REMOTE, "inperson": IN_PERSON}, ["region"])
+    c = _cohorts(wh, "remotework", {"remote": REMOTE, "inperson": IN_PERSON}, ["region"])
     c = c.where((F.col("n_remote") >= min_n) & (F.col("n_inperson") >= min_n))
     return c.select(
         "region",
@@ -172,7 +179,7 @@ def remote_premium_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
 
 
 def experience_premium_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
-    c = _cohorts(wh, "experience_band", {"junior": JUNIOR, "expert": EXPERT}, ["region"])
+    c = _cohorts(wh, EXPERIENCE, {"junior": JUNIOR, "expert": EXPERT}, ["region"])
     c = c.where((F.col("n_junior") >= min_n) & (F.col("n_expert") >= min_n))
     return c.select(
         "region",
@@ -186,7 +193,7 @@ def experience_premium_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
 
 def experience_region_matrix(wh: Warehouse, min_n: int = 30) -> DataFrame:
     bands = {"junior": JUNIOR, "mid": MID, "senior": SENIOR, "expert": EXPERT}
-    c = _cohorts(wh, "experience_band", bands, ["region"])
+    c = _cohorts(wh, EXPERIENCE, bands, ["region"])
     return c.select(
         "region",
         *[F.when(F.col(f"n_{b}") >= min_n, F.col(f"med_{b}")).alias(f"med_{b}") for b in bands],
@@ -195,9 +202,8 @@ def experience_region_matrix(wh: Warehouse, min_n: int = 30) -> DataFrame:
 
 def language_medians(wh: Warehouse, min_n: int = 200, keys: Sequence[str] = ()) -> DataFrame:
     """Per language (and ``keys``): facts listing it and their exact median adjusted pay."""
-    facts = language_facts(wh, fact_geo_view(wh, keep_fact_key=True))
-    m = group_medians(facts, ["language_name", *keys], {"med_adj": "comp_adjusted"})
-    return m.where(F.col("n") >= min_n)
+    m = pay_medians(wh, ["member", *keys], {"med_adj": "comp_adjusted"}, LANGUAGE).where(F.col("n") >= min_n)
+    return m.withColumnRenamed("member", "language_name")
 
 
 def language_ranking(wh: Warehouse, min_n: int = 200, k: int = 15) -> DataFrame:
@@ -213,9 +219,7 @@ def language_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
 
 def scorecard(wh: Warehouse, min_n: int = 30) -> DataFrame:
     """Every country over the threshold, with medians and both ranks (unrounded inside)."""
-    facts = fact_geo_view(wh)
-    m = group_medians(facts, ["country_name"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"})
-    m = m.where(F.col("n") >= F.lit(min_n))
+    m = country_medians(wh, min_n)
     geo = wh.geography.select("country_name", "alpha3", "region")
     m = m.join(geo, "country_name", "inner")
     return m.withColumn("rank_nominal", rank_desc("med_usd_raw")).withColumn("rank_real", rank_desc("med_adj_raw"))
@@ -239,7 +243,7 @@ def country_focus(wh: Warehouse, country: str = "Varenland", min_n: int = 30) ->
 
 
 def countries_above_threshold(wh: Warehouse, min_n: int = 30) -> DataFrame:
-    sizes = olap.group_count(fact_geo_view(wh), ["country_name"])
+    sizes = pay_counts(wh).groupBy("country_name").agg(F.sum("times").alias("n"))
     return sizes.agg(F.count_if(F.col("n") >= F.lit(min_n)).cast("long").alias("n_countries"))
 
 
@@ -250,7 +254,7 @@ def threshold_sweep(wh: Warehouse, thresholds: Sequence[int] = DASHBOARD_THRESHO
     computed once; the thresholds form a small literal table that is
     broadcast against them.
     """
-    m = group_medians(fact_geo_view(wh), ["country_name"], {"med_adj": "comp_adjusted"})
+    m = pay_medians(wh, ["country_name"], {"med_adj": "comp_adjusted"})
     t = m.sparkSession.createDataFrame([(int(x),) for x in thresholds], "min_n int")
     pairs = m.join(F.broadcast(t), F.col("n") >= F.col("min_n"), "inner")
     # Leader: highest median, ties by the smallest name.
@@ -268,6 +272,34 @@ def threshold_sweep(wh: Warehouse, thresholds: Sequence[int] = DASHBOARD_THRESHO
     ).orderBy("min_n")
 
 
+def dashboard_answers(wh: Warehouse, thresholds: Sequence[int] = DASHBOARD_THRESHOLDS) -> DataFrame:
+    """The scorecard at every threshold (``min_n``) that the dashboard offers, kept with the build.
+
+    Medians don't depend on the threshold; ranks count the countries that are
+    left at it. Ask ``dashboard_answer`` for one threshold.
+    """
+
+    def compute() -> DataFrame:
+        offered = wh.fact.sparkSession.createDataFrame([(int(n),) for n in thresholds], "min_n int")
+        countries = scorecard(wh, min(thresholds)).drop("rank_nominal", "rank_real")
+        rows = countries.join(F.broadcast(offered), F.col("n") >= F.col("min_n"))
+        return (
+            rows.withColumn("rank_nominal", olap.rank_groups("med_usd_raw", ["min_n"]))
+            .withColumn("rank_real", olap.rank_groups("med_adj_raw", ["min_n"]))
+            .select("min_n", *SCORECARD_COLUMNS)
+        )
+
+    return kept(wh, f"dashboard-{'-'.join(map(str, thresholds))}" if thresholds != DASHBOARD_THRESHOLDS else "dashboard", compute)
+
+
+def dashboard_answer(wh: Warehouse, min_n: int) -> DataFrame:
+    """The stored scorecard of one threshold, highest adjusted pay first; empty if no country reaches it."""
+    if min_n not in DASHBOARD_THRESHOLDS:
+        raise ValueError(f"no stored answer for {min_n}; there is one for each of {DASHBOARD_THRESHOLDS}")
+    rows = dashboard_answers(wh).where(F.col("min_n") == min_n)
+    return rows.select(*SCORECARD_COLUMNS).orderBy(F.col("med_adj").desc(), "country_name")
+
+
 def star_detail(wh: Warehouse, country: str = "Varenland", k: int = 5) -> DataFrame:
     """Single facts of one country, decoded, highest adjusted pay first (NULL first)."""
     from starmart.plans.views import decoded_facts
@@ -295,7 +327,7 @@ def reconciliation_lookup(
 
 
 def subregion_ranking(wh: Warehouse, min_n: int = 30) -> DataFrame:
-    m = group_medians(fact_geo_view(wh), ["region", "sub_region"], {"med_adj": "comp_adjusted"})
+    m = pay_medians(wh, ["region", "sub_region"], {"med_adj": "comp_adjusted"})
     m = m.where(F.col("n") >= min_n)
     return m.withColumn("rank_real", rank_desc("med_adj_raw")).select(
         "region", "sub_region", "n", "med_adj", "rank_real"
@@ -304,42 +336,23 @@ def subregion_ranking(wh: Warehouse, min_n: int = 30) -> DataFrame:
 
 def attribute_medians(wh: Warehouse, min_n: int = 30) -> DataFrame:
     """Medians per member of every flat dimension and experience band."""
-    labels = [d[4] for d in FLAT_DIMENSIONS] + ["experience_band"]
-    names = [d[0] for d in FLAT_DIMENSIONS] + ["experience"]
-    facts = fact_geo_view(wh, labels=labels)
-    stacked = facts.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(n).alias("dimension"), F.col(c).alias("label"))
-                    for n, c in zip(names, labels)
-                ]
-            )
-        ).alias("_d"),
-        "comp_usd",
-        "comp_adjusted",
-    ).select("_d.dimension", "_d.label", "comp_usd", "comp_adjusted")
-    m = group_medians(
-        stacked, ["dimension", "label"], {"med_usd": "comp_usd", "med_adj": "comp_adjusted"},
-    )
-    return m.where(F.col("n") >= min_n).select("dimension", "label", "n", "med_usd", "med_adj")
+    counts = kept_counts(wh).where(~F.col("dimension").isin(EVERYONE, LANGUAGE))
+    measures = {"med_usd": "comp_usd", "med_adj": "comp_adjusted"}
+    m = group_medians(counts, ["dimension", "member"], measures, frequency="times")
+    return m.where(F.col("n") >= min_n).select("dimension", F.col("member").alias("label"), "n", "med_usd", "med_adj")
 
 
 def country_quartiles(wh: Warehouse, min_n: int = 30) -> DataFrame:
-    q = exact_quantiles(
-        fact_geo_view(wh),
-        ["country_name"],
-        [Quantile("p25", "comp_adjusted", 0.25), Quantile("p50", "comp_adjusted", 0.5), Quantile("p75", "comp_adjusted", 0.75)],
-    )
+    quartiles = [Quantile("p25", "comp_adjusted", 0.25), Quantile("p50", "comp_adjusted", 0.5), Quantile("p75", "comp_adjusted", 0.75)]
+    q = counted_quantiles(pay_counts(wh), ["country_name"], quartiles, "times")
     return q.where(F.col("n") >= min_n).select(
         "country_name", "n", "p25", "p50", "p75", (F.col("p75") - F.col("p25")).alias("iqr")
     )
 
 
 def devtype_country_medians(wh: Warehouse, min_n: int = 30) -> DataFrame:
-    facts = fact_geo_view(wh, labels=["devtype_name"])
-    m = group_medians(facts, ["country_name", "devtype_name"], {"med_adj": "comp_adjusted"})
-    m = m.where(F.col("n") >= min_n)
+    m = pay_medians(wh, ["country_name", "member"], {"med_adj": "comp_adjusted"}, "devtype")
+    m = m.where(F.col("n") >= min_n).withColumnRenamed("member", "devtype_name")
     return m.withColumn("rank_in_country", olap.rank_groups("med_adj_raw", ["country_name"])).select(
         "country_name", "devtype_name", "n", "med_adj", "rank_in_country"
     )
@@ -370,15 +383,13 @@ def approx_country_medians(wh: Warehouse, min_n: int = 30, relative_error: float
 
 def country_profile(wh: Warehouse, min_n: int = 30) -> DataFrame:
     """Per country: sample size, median, remote share and most listed language."""
-    facts = fact_geo_view(wh, labels=["work_mode"], keep_fact_key=True)
-    m = group_medians(facts, ["country_name"], {"med_adj": "comp_adjusted"}).where(F.col("n") >= min_n)
-    remote = facts.groupBy("country_name").agg(F.count_if(F.col("work_mode") == F.lit(REMOTE)).alias("_remote"))
-    users = language_facts(wh, facts.select("fact_key", "country_name")).groupBy("country_name", "language_name").agg(
-        F.count(F.lit(1)).alias("_users")
-    )
-    w = Window.partitionBy("country_name").orderBy(F.col("_users").desc(), F.col("language_name").asc())
-    top = users.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
-        "country_name", F.col("language_name").alias("top_language"), "_users"
+    m = pay_medians(wh, ["country_name"], {"med_adj": "comp_adjusted"}).where(F.col("n") >= min_n)
+    times = F.coalesce(F.sum(F.when(F.col("member") == REMOTE, F.col("times"))), F.lit(0))
+    remote = pay_counts(wh, "remotework").groupBy("country_name").agg(times.alias("_remote"))
+    users = pay_counts(wh, LANGUAGE).groupBy("country_name", "member").agg(F.sum("times").alias("_users"))
+    most = F.struct(F.col("_users"), -F.row_number().over(Window.partitionBy("country_name").orderBy("member")))
+    top = users.withColumn("_order", most).groupBy("country_name").agg(
+        F.max_by("member", "_order").alias("top_language"), F.max("_users").alias("_users")
     )
     out = m.join(remote, "country_name", "left").join(top, "country_name", "left")
     return out.select(
@@ -432,7 +443,7 @@ def language_premium(wh: Warehouse, min_n: int = 200) -> DataFrame:
 
 def country_remote_premium(wh: Warehouse, min_n: int = 30) -> DataFrame:
     """Per country: remote and in-person cohorts and the remote premium in real terms."""
-    c = _cohorts(wh, "work_mode", {"remote": REMOTE, "inperson": IN_PERSON}, ["country_name"])
+    c = _cohorts(wh, "remotework", {"remote": REMOTE, "inperson": IN_PERSON}, ["country_name"])
     c = c.where((F.col("n_remote") >= min_n) & (F.col("n_inperson") >= min_n))
     return c.select(
         "country_name",
@@ -446,9 +457,8 @@ def country_remote_premium(wh: Warehouse, min_n: int = 30) -> DataFrame:
 
 def age_band_by_region(wh: Warehouse, min_n: int = 30) -> DataFrame:
     """Median adjusted pay per age band and region, cells with enough facts."""
-    facts = fact_geo_view(wh, labels=["age_band"])
-    m = group_medians(facts, ["age_band", "region"], {"med_adj": "comp_adjusted"})
-    return m.where(F.col("n") >= min_n).select("age_band", "region", "n", "med_adj")
+    m = pay_medians(wh, ["member", "region"], {"med_adj": "comp_adjusted"}, "age")
+    return m.where(F.col("n") >= min_n).select(F.col("member").alias("age_band"), "region", "n", "med_adj")
 
 
 # Whom a respondent is compared with: the closest level with enough facts.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import analyses as A
 from starmart.plans import star as S
-from starmart.plans.views import register_views
+from starmart.plans.kept import kept_counts
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.store import write_tables
 
@@ -56,8 +56,11 @@ def report_root(wh: Warehouse, name: str) -> str:
 def run_batch(
     spark: SparkSession, wh: Warehouse, analyses: dict[str, Callable[[Warehouse], DataFrame]], root: str
 ) -> DataFrame:
-    """Store every analysis result below ``root``; one row per analysis with its row count."""
-    register_views(wh)  # the analysable facts, for SQL beside the analyses
+    """Store every analysis result below ``root``; one row per analysis with its row count.
+
+    The counts of the analysable facts, which the analyses read, come first.
+    """
+    kept_counts(wh)
     results = {name: fn(wh) for name, fn in analyses.items()}
     manifest = write_tables(spark, results, root)
     return manifest.orderBy("position").select(F.col("table_name").alias("analysis"), "n_rows")

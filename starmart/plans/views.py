@@ -8,9 +8,10 @@ stored table that the planner broadcasts from its file size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.olap import bridge_join, star_join
@@ -79,15 +80,28 @@ def language_facts(wh: Warehouse, base: DataFrame) -> DataFrame:
     return bridge_join(base, wh.bridge, names, "fact_key", "language_key").drop("language_key")
 
 
-def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
-    """Expose the stored tables (and the analysable-facts view) as temporary SQL views."""
-    names = []
-    for name, df in wh.tables.items():
-        df.createOrReplaceTempView(prefix + name)
-        names.append(prefix + name)
-    fact_geo_view(wh).createOrReplaceTempView(prefix + "v_fact_geo")
-    names.append(prefix + "v_fact_geo")
-    return names
+def analyst_view(wh: Warehouse) -> DataFrame:
+    """The analysable facts with every stored column, followed by their geography."""
+    geo = wh.geography.select("geography_key", "country_name", "sub_region", "region", "col_index")
+    facts = star_join(wh.fact.where(F.col("comp_adjusted").isNotNull()), [(geo, "geography_key")])
+    return facts.select(*wh.fact.columns, "country_name", "sub_region", "region", "col_index")
+
+
+def sql_session(wh: Warehouse) -> SparkSession:
+    """A session of its own with the stored tables and the analyst's view (``v_fact_geo``) by name.
+
+    The caller's session keeps its own views and tables. Settings are the same in both.
+    """
+    own = wh.fact.sparkSession
+    session = own.newSession()
+    for key, value in own.conf.getAll.items():
+        if key.startswith("spark.sql.") and own.conf.isModifiable(key):
+            session.conf.set(key, value)
+    tables = {name: session.read.schema(df.schema).parquet(wh.paths[name]) for name, df in wh.tables.items()}
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    analyst_view(replace(wh, tables=tables)).createOrReplaceTempView("v_fact_geo")
+    return session
 
 
 def warehouse_sql(wh: Warehouse, text: str | None = None, **values) -> DataFrame:
@@ -99,8 +113,7 @@ def warehouse_sql(wh: Warehouse, text: str | None = None, **values) -> DataFrame
     if text is None:
         text = resources.files("starmart.plans").joinpath("scorecard.sql").read_text(encoding="utf-8")
         values = {"thr": 30, **values}
-    register_views(wh)
-    return wh.fact.sparkSession.sql(text, args=values or None)
+    return sql_session(wh).sql(text, args=values or None)
 
 
 def changed_facts(before: Warehouse, after: Warehouse) -> DataFrame:

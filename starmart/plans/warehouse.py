@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +51,7 @@ from starmart.operators.reconcile import (
 )
 from starmart.runtime import lasting_path, stored
 from starmart.sources.schemas import COST_INDEX_COLUMNS
-from starmart.sources.store import all_manifests, latest_manifest, read_tables, write_tables
+from starmart.sources.store import all_manifests, newest_build, write_tables
 from starmart.sources.tables import RawSources, source_version
 
 LOG = logging.getLogger("starmart")
@@ -459,6 +459,10 @@ class Warehouse:
     tables: dict[str, DataFrame]
     counts: dict[str, int]
     source_version: str | None = None
+    build_id: str = ""
+    paths: dict[str, str] = field(default_factory=dict)
+    # Results that were computed for this build or opened again (see ``plans.kept``).
+    kept: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -478,9 +482,15 @@ class Warehouse:
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Warehouse":
         """The newest complete build below ``root``, whichever application made it."""
-        tables, counts = read_tables(spark, root)
-        version = latest_manifest(spark, root).first()["source_version"]
-        return cls(root=root, tables=tables, counts=counts, source_version=version)
+        entries = newest_build(spark, root)
+        return cls(
+            root=root,
+            tables={e["table_name"]: spark.read.parquet(e["path"]) for e in entries},
+            counts={e["table_name"]: int(e["n_rows"]) for e in entries},
+            source_version=entries[0]["source_version"],
+            build_id=entries[0]["build_id"],
+            paths={e["table_name"]: e["path"] for e in entries},
+        )
 
 
 @dataclass

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -36,6 +36,7 @@ def write_tables(
     row_counts: Mapping[str, int] | None = None,
     stages: Sequence[Sequence[str]] | None = None,
     source_version: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``tables`` as one new build; return its manifest.
 
@@ -45,7 +46,8 @@ def write_tables(
     The manifest has one row per table: build_id, table_name, n_rows, path,
     and the ``source_version`` of the input that the build was made from.
     ``row_counts`` gives counts already known (for example from validation);
-    other tables are counted from the written files.
+    other tables are counted from the written files. ``partition_by`` names
+    columns whose values get folders of their own.
     """
     build_id = build_id or new_build_id()
     base = f"{root.rstrip('/')}/{build_id}"
@@ -55,7 +57,7 @@ def write_tables(
         raise ValueError("stages must name every table exactly once")
 
     def write(name: str) -> None:
-        tables[name].write.mode("errorifexists").parquet(f"{base}/{name}")
+        tables[name].write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{base}/{name}")
 
     for stage in stages:
         if len(stage) == 1:
@@ -101,14 +103,19 @@ def superseded_builds(spark: SparkSession, root: str) -> DataFrame:
     return builds.join(newest, "build_id", "left_anti").select("build_id", "path")
 
 
-def read_tables(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """The tables of the newest complete build, in written order, and their row counts."""
+def newest_build(spark: SparkSession, root: str) -> list[Row]:
+    """The manifest rows of the newest complete build, in written order."""
     entries = latest_manifest(spark, root).orderBy("position").collect()
     if not entries:
         raise FileNotFoundError(f"no complete build below {root}")
+    return entries
+
+
+def read_tables(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """The tables of the newest complete build, in written order, and their row counts."""
+    entries = newest_build(spark, root)
     tables = {e["table_name"]: spark.read.parquet(e["path"]) for e in entries}
-    counts = {e["table_name"]: int(e["n_rows"]) for e in entries}
-    return tables, counts
+    return tables, {e["table_name"]: int(e["n_rows"]) for e in entries}
 
 
 def append_table(df: DataFrame, path: str, schema) -> None:
