@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.spans import SPANS, Span, count_kind, kind_number, spans_text
+from starmart.llm.spans import SPANS, Span, count_kind, kind_number, overlaps, spans_text
 
 KINDS = ["assign", "access", "hex"]
 RANDOM = "random"
@@ -56,8 +56,9 @@ def _steps(run: str) -> np.ndarray:
 
 def runs(text: str, base: list[Span]) -> Iterator[tuple[int, str, bool]]:
     """Long runs of key characters: start, text, and whether a base span touches it."""
+    touched = overlaps(base)
     for m in _RUN.finditer(text):
-        yield m.start(), m[0], any(start < m.end() and m.start() < end for _, start, end in base)
+        yield m.start(), m[0], touched(*m.span())
 
 
 def learn_models(docs: DataFrame) -> np.ndarray:

@@ -1,10 +1,12 @@
 """Placing documents on shards by descending a weighted tree.
 
-Shards hang below racks, racks below regions. At each level every child draws
-a number from the hash of the document's id and its own name, scaled by its
-weight, and the largest draw wins; a child's chance is its part of the weight.
-A draw depends on no other child, so a changed weight moves documents only
-to or from the changed subtree.
+Shards hang below racks, racks below regions. Every shard draws a number from
+the hash of the document's id and its own, scaled by its weight. A rack stands
+for the best draw of its shards and a region for that of its racks, so the
+chance of each is its part of the weight. A document goes down the tree, at
+each level to the child with the largest draw. A draw depends on no other
+shard, so a changed weight moves documents only to or from the changed
+subtree, and a new shard takes documents only to itself, wherever it hangs.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import stored, width
 
 
+SHARDS_PER_RACK, RACKS_PER_REGION = 2, 2
+
+
 @dataclass(frozen=True)
 class Shard:
     number: int
@@ -25,52 +30,30 @@ class Shard:
     weight: float = 1.0
 
 
-def even_tree(n_shards: int, per_rack: int = 2, racks_per_region: int = 2) -> list[Shard]:
-    """Shards 0 to n_shards - 1 of equal weight, filled rack by rack."""
-    per_region = per_rack * racks_per_region
-    return [Shard(i, f"region-{i // per_region}", f"rack-{i // per_rack}") for i in range(n_shards)]
+def even_tree(n_shards: int) -> list[Shard]:
+    """Shards 0 to n_shards - 1 of equal weight, as growing one by one makes them."""
+    tree: list[Shard] = []
+    for _ in range(n_shards):
+        tree = grow(tree)
+    return tree
 
 
 def grow(tree: list[Shard], weight: float = 1.0) -> list[Shard]:
-    """The tree with one more shard, in a region of its own.
-
-    As no weight of an existing subtree changes, the new shard takes
-    documents from all others and nothing else moves.
-    """
+    """The tree with one more shard; racks are filled one after another, and so are regions."""
     number = max((s.number for s in tree), default=-1) + 1
-    return [*tree, Shard(number, f"region-of-{number}", f"rack-of-{number}", weight)]
+    rack = number // SHARDS_PER_RACK
+    return [*tree, Shard(number, f"region-{rack // RACKS_PER_REGION}", f"rack-{rack}", weight)]
 
 
 def place(tree: list[Shard], key: Column) -> Column:
     """The number of the shard that ``key`` belongs to; NULL keys share one shard."""
-    weights: dict[str, dict[str, float]] = {}  # of the children of each node, by name
+    regions: dict[str, dict[str, list[Column]]] = {}
     for s in tree:
-        names = ["", s.region, f"{s.region}/{s.rack}", str(s.number)]
-        for parent, child in zip(names, names[1:], strict=False):
-            children = weights.setdefault(parent, {})
-            children[child] = children.get(child, 0.0) + s.weight
-    children_of = F.create_map(
-        *[
-            x
-            for parent, children in weights.items()
-            for x in (
-                F.lit(parent),
-                F.array(*[F.struct(F.lit(c).alias("name"), F.lit(w).alias("weight")) for c, w in children.items()]),
-            )
-        ]
-    )
-    node = F.lit("")
-    for _ in ("region", "rack", "shard"):
-        node = F.array_max(
-            F.transform(
-                F.element_at(children_of, node),
-                lambda child: F.struct(
-                    (F.log(_uniform(F.xxhash64(key, child["name"]))) / child["weight"]).alias("draw"),
-                    child["name"].alias("name"),
-                ),
-            )
-        )["name"]
-    return node.cast("int")
+        draw = (F.log(_uniform(F.xxhash64(key, F.lit(s.number)))) / s.weight).alias("draw")
+        regions.setdefault(s.region, {}).setdefault(s.rack, []).append(F.struct(draw, F.lit(s.number).alias("shard")))
+    # The largest draw of each node, with the shard that it leads to.
+    best = lambda draws: F.array_max(F.array(*draws))
+    return best([best([best(shards) for shards in racks.values()]) for racks in regions.values()])["shard"]
 
 
 def _uniform(number: Column) -> Column:

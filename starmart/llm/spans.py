@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,18 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 Span = tuple[str, int, int]
 
 
+def overlaps(spans: list[Span]) -> Callable[[int, int], bool]:
+    """Whether any of ``spans`` shares a character with the text from one place to another."""
+    ordered = sorted((start, end) for _, start, end in spans)
+    starts, furthest = [s for s, _ in ordered], list(accumulate((e for _, e in ordered), max))
+
+    def test(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and furthest[before - 1] > start
+
+    return test
+
+
 def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 

@@ -16,7 +16,7 @@ from starmart.llm.features import fingerprint_column, fingerprints, likeness, ra
 from starmart.llm.language import language_of, learn_profiles
 from starmart.llm.mixing import mix_documents, mix_report
 from starmart.llm.pieces import Pieces, encode_documents
-from starmart.llm.sharding import even_tree, shard_documents
+from starmart.llm.sharding import even_tree, grow, place, shard_documents
 
 
 def _speech(syllables, rng, words=60):
@@ -89,6 +89,15 @@ def test_shards_are_even_gapless_and_grow_only_into_the_new_one(documents):
     assert len({r.shard for r in got if r.doc_id == 7}) == 1
 
 
+def test_every_further_shard_takes_rows_only_into_itself(spark):
+    trees = [even_tree(n) for n in range(1, 22)]
+    assert all(grow(a) == b for a, b in zip(trees, trees[1:], strict=False))
+    ids = spark.range(3000).withColumn("id", F.col("id") * 1_000_003 - 2**62)
+    for row in ids.select([place(t, F.col("id")).alias(f"s{len(t)}") for t in trees]).collect():
+        assert row[0] == 0
+        assert all(after in (before, n) for n, (before, after) in enumerate(zip(row, row[1:], strict=False), 1))
+
+
 @pytest.fixture(scope="module")
 def model():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
