@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.exact_dedup import drop_copies
-from starmart.llm.language import UNKNOWN, language_of, learn_profiles
+from starmart.llm.language import language_of, learn_profiles
 from starmart.llm.mixing import mix_documents
 from starmart.llm.pieces import encode_documents
 from starmart.llm.queries import (
@@ -26,9 +26,14 @@ from starmart.llm.tables import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language: those without a letter go."""
+    """Documents in a known language.
+
+    Those without a letter go, and those that share nothing with the profile
+    of any language. If no document has a language label, nothing is known
+    about languages and all documents stay.
+    """
     profiles = learn_profiles(docs.where(~held_out()))
-    return docs.where(language_of(profiles)("text")["lang"] != UNKNOWN)
+    return docs.where(language_of(profiles)("text")["score"] > 0) if profiles.languages else docs
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
