@@ -22,6 +22,7 @@ from starmart.plans import models as M
 from starmart.plans import reports as R
 from starmart.plans import star as S
 from starmart.plans import views as V
+from starmart.plans.nightly import load_drops
 from starmart.plans.warehouse import (
     Warehouse,
     default_root,
@@ -39,6 +40,7 @@ from starmart.sources.store import write_tables
 from starmart.sources.tables import (
     RawSources,
     arriving,
+    read_deliveries,
     read_source_files,
     read_survey,
     source_version,
@@ -157,6 +159,13 @@ def warehouse_validation(spark: SparkSession, folder: str) -> DataFrame:
     return validation_for(spark, folder).select("table_name", "n_violations")
 
 
+def nightly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the drops of answers that have not been loaded yet; the log of all drops."""
+    root = f"{default_root(spark, folder)}-nightly"
+    log, _ = load_drops(spark, RawSources.load(spark, folder), read_deliveries(spark, folder), root)
+    return log
+
+
 # Quality
 quality_report = _of_warehouse(S.quality_report)
 unknown_member_rates = _of_warehouse(S.unknown_member_rates)

@@ -158,8 +158,12 @@ def entering_trim(src: RawSources, geography: DataFrame) -> DataFrame:
     """Answers that enter the outlier trim, with their geography attributes."""
     s = src.survey.where(F.col("ConvertedCompYearly").isNotNull())
     s = exclude_values(s, "Country", rules_of(src.rules, "survey", "deny"))
-    s = distinct_survey(s)
-    s = canonicalize(s, "Country", rules_of(src.rules, "survey", "alias"), "country_name")
+    return reconciled(distinct_survey(s), src, geography)
+
+
+def reconciled(rows: DataFrame, src: RawSources, geography: DataFrame) -> DataFrame:
+    """Rows whose ``Country`` names a country of the geography dimension, with its attributes."""
+    s = canonicalize(rows, "Country", rules_of(src.rules, "survey", "alias"), "country_name")
     geo = geography.select("country_name", "geography_key", F.col("_src_col_index").alias("_col_index"))
     return s.join(geo, "country_name", "inner")
 

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 MANIFEST = "_manifest"
@@ -126,3 +127,32 @@ def append_table(df: DataFrame, path: str, schema) -> None:
     """
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     typed.write.mode("append").parquet(path)
+
+
+def append_batch(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, batch: str) -> bool:
+    """Append rows to the tables below ``root``, once for each ``batch``.
+
+    The batch counts from the moment its manifest is there. If it is already,
+    nothing is written and the result is False. Readers use ``appended``.
+    """
+    try:
+        if not all_manifests(spark, root).where(F.col("source_version") == batch).isEmpty():
+            return False
+    except FileNotFoundError:
+        pass
+    write_tables(spark, tables, root, source_version=batch)
+    return True
+
+
+def appended(spark: SparkSession, root: str, table: str, schema: T.StructType | str) -> DataFrame:
+    """All rows that committed batches have appended to a table; none before the first one.
+
+    Of a batch that two writers committed at the same time, the first counts.
+    """
+    try:
+        parts = all_manifests(spark, root).where(F.col("table_name") == table)
+        first = parts.groupBy("source_version").agg(F.min_by("path", "build_id").alias("path")).orderBy("path")
+        paths = [r.path for r in first.collect()]  # one for each batch
+    except FileNotFoundError:
+        paths = []
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from starmart.functions.text import null_missing
 from starmart.sources.schemas import (
     COST_SCHEMA,
+    DELIVERIES_SCHEMA,
     MASTER_SCHEMA,
     RULES_SCHEMA,
     SOURCE_FILES_SCHEMA,
@@ -78,6 +79,10 @@ def read_source_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "source_files", SOURCE_FILES_SCHEMA)
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "answer_deliveries", DELIVERIES_SCHEMA)
+
+
 WAREHOUSE_INPUTS = ("survey_responses", "country_master", "cost_indices", "name_rules")
 
 
