@@ -40,6 +40,11 @@ class TableSpec:
     # them apart and the table name of each of its values.
     split_by: str | None = None
     split_tables: dict[str, str] = field(default_factory=dict)
+    # A large table: rows are put in order to count repeated keys only if ``has_repeats``.
+    large: bool = False
+    # A key column that should hold exactly the numbers from 1 to ``n_rows``.
+    numbered: str | None = None
+    n_rows: int = 0
 
     def table_name(self) -> Column:
         if not self.split_by:
@@ -84,6 +89,25 @@ def _flagged(spec: TableSpec) -> tuple[DataFrame, list[tuple[str, str]]]:
     return out, flags
 
 
+def has_repeats(spec: TableSpec) -> bool:
+    """Whether any key or unique value of a table occurs more than once.
+
+    Values are counted by hash aggregation, without a sort. Numbered keys are
+    compared in one pass, by a sum of hashes, with the numbers they should be.
+    """
+    found = []
+    for columns in [spec.key, *spec.unique]:
+        if list(columns) == [spec.numbered]:
+            marks = F.struct(F.count("id"), F.sum(F.xxhash64("id").cast("decimal(38,0)"))).alias("marks")
+            here = spec.df.select(F.col(spec.numbered).cast("long").alias("id")).agg(marks)
+            wanted = spec.df.sparkSession.range(1, spec.n_rows + 1).agg(marks)
+            found.append(here.unionByName(wanted).agg(F.count_distinct("marks").alias("times")))
+        else:
+            there = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+            found.append(spec.df.where(there).groupBy(*columns).agg(F.count(F.lit(1)).alias("times")).select("times"))
+    return not reduce(lambda a, b: a.unionByName(b), found).where("times > 1").isEmpty()
+
+
 def check_report(specs: Sequence[TableSpec]) -> DataFrame:
     """One row per (logical) table: table_name, n_rows, n_violations, checks.
 
@@ -102,9 +126,10 @@ def _report_of(spec: TableSpec) -> DataFrame:
     rows, flags = _flagged(spec)
     # The row number settles which of several equal rows is the first, for all constraints alike.
     rows = rows.withColumn("_row", F.monotonically_increasing_id())
+    unordered = spec.large and not has_repeats(spec)
     for i, columns in enumerate([spec.key, *spec.unique]):
         same = Window.partitionBy(*dict.fromkeys([*split, *columns])).orderBy("_bad", "_row")
-        repeated = F.row_number().over(same) > 1
+        repeated = F.lit(False) if unordered else F.row_number().over(same) > 1
         if i:  # a missing value is not a repeated one
             repeated &= reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
         kind = "unique" if i else "unique_key"

@@ -415,7 +415,8 @@ def warehouse_specs(b: BuiltTables) -> list[TableSpec]:
         TableSpec("dim_language", b.language, key=["language_key"], unique=[["language_name"]], required=["language_name"])
     )
     fact = b.fact
-    n_facts = F.lit(b.facts_labeled.count())
+    n_rows = b.facts_labeled.count()
+    n_facts = F.lit(n_rows)
     refs = [Reference(["geography_key"], pub["dim_geography"], ["geography_key"], "dim_geography")]
     refs.append(Reference(["experience_key"], pub["dim_experience"], ["experience_key"], "dim_experience"))
     for d in FLAT_DIMENSIONS:
@@ -433,6 +434,9 @@ def warehouse_specs(b: BuiltTables) -> list[TableSpec]:
                 "fits_decimal_12_2(comp_adjusted)": _fits("_src_comp_adjusted", "comp_adjusted"),
             },
             references=refs,
+            large=True,
+            numbered="fact_key",
+            n_rows=n_rows,
         )
     )
     specs.append(
@@ -445,6 +449,7 @@ def warehouse_specs(b: BuiltTables) -> list[TableSpec]:
             # so they are exactly 1..n and a range test replaces a join.
             row_checks={"references(fact_survey_response)": ~F.col("fact_key").between(F.lit(1), n_facts)},
             references=[Reference(["language_key"], pub["dim_language"], ["language_key"], "dim_language")],
+            large=True,
         )
     )
     return specs

@@ -259,6 +259,17 @@ def test_one_row_that_repeats_two_unique_values_counts_once(spark):
     assert [r.n_violations for r in check_summary(report).collect()] == [1]
 
 
+@pytest.mark.parametrize("ids", [[1, 2, 3], [1, 2, 2], [1, 3, 3], [2, 3, 4], [1, 2, None]])
+def test_large_tables_report_the_same_without_a_sort(spark, ids):
+    rows = spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "id int, other int")
+    plain = TableSpec("t", rows, key=["id"], unique=[["other"]])
+    large = TableSpec("t", rows, key=["id"], unique=[["other"]], large=True, numbered="id", n_rows=3)
+    assert check_report([large]).collect() == check_report([plain]).collect()
+    if ids == [1, 2, 3]:
+        plan = check_report([large])._jdf.queryExecution().toString()
+        assert "Window" not in plan and "Sort" not in plan
+
+
 def test_a_repeated_cost_name_without_a_country_fails_the_build(spark, raw_folder):
     src = RawSources.load(spark, raw_folder)
     twice = spark.createDataFrame([(8, "Zland", *[1.0] * 6), (9, "Zland ", *[2.0] * 6)], COST_SCHEMA)
