@@ -23,8 +23,8 @@ def test_no_python_in_analysis_plans(spark, sf0001, name):
 
 def test_fact_scan_reads_only_needed_columns(spark, sf0001):
     wh = warehouse_for(spark, sf0001)
-    plan = _plan(jobs.top_countries(spark, sf0001))
-    assert "ReadSchema" in plan
+    plan = _plan(jobs.alternative_index_ranking(spark, sf0001))
+    assert "ReadSchema" in plan and "fact_survey_response" in plan
     fact_cols = set(wh.fact.columns)
     for line in plan.splitlines():
         if "fact_survey_response" in line and "ReadSchema" in line:
@@ -35,5 +35,11 @@ def test_fact_scan_reads_only_needed_columns(spark, sf0001):
 
 
 def test_slice_filter_is_pushed_to_the_scan(spark, sf0001):
-    plan = _plan(jobs.top_countries(spark, sf0001))
+    plan = _plan(jobs.fact_geo_view(spark, sf0001))
     assert "PushedFilters: [IsNotNull(comp_adjusted)" in plan
+
+
+def test_country_medians_read_the_counts_of_one_dimension(spark, sf0001):
+    plan = _plan(jobs.top_countries(spark, sf0001))
+    assert "fact_survey_response" not in plan
+    assert "(dimension#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0] and "= everyone)" in plan
