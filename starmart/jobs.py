@@ -23,6 +23,8 @@ from starmart.plans import reports as R
 from starmart.plans import star as S
 from starmart.plans import views as V
 from starmart.plans.nightly import load_drops
+from starmart.plans.recovery import pay_recovery as _pay_recovery
+from starmart.plans.stacks import tech_stacks as _tech_stacks
 from starmart.plans.warehouse import (
     Warehouse,
     default_root,
@@ -119,9 +121,17 @@ country_remote_premium = _of_warehouse(A.country_remote_premium)
 age_band_by_region = _of_warehouse(A.age_band_by_region)
 pay_benchmark = _of_warehouse(A.pay_benchmark)
 relocation_pay = _of_warehouse(A.relocation_pay)
+same_mix_ranking = _of_warehouse(A.same_mix_ranking)
 median_bootstrap_intervals = _of_warehouse(M.median_bootstrap_intervals)
 pay_model = _of_warehouse(M.pay_model)
 
+
+
+def tech_stacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Technologies that many respondents use together, and what their users earn."""
+    return _tech_stacks(warehouse_for(spark, folder), RawSources.load(spark, folder))
+
+
 # Star schema
 fact_build = _of_warehouse(V.fact_build_rows)
 fact_geo_view = _of_warehouse(V.fact_geo_view)
@@ -179,6 +189,7 @@ response_funnel = _of_geography(Q.response_funnel)
 cost_match_report = _of_geography(Q.cost_match_report)
 approx_trim_bounds = _of_geography(Q.approx_trim_bounds)
 alias_suggestions = _of_geography(Q.alias_suggestions)
+pay_recovery = _of_geography(_pay_recovery)
 master_repair_audit = _of_sources(Q.master_repair_audit)
 years_parse = _of_sources(Q.years_parse)
 daily_submissions = _of_sources(Q.daily_submissions)

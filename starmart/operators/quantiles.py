@@ -39,6 +39,7 @@ def median(name: str, column: str) -> Quantile:
 
 
 STEPS_PER_E = 1024  # steps in which values grow by a factor of e
+HALF_TOLERANCE = 1e-9  # share of a group's weight that rounding may take from its half
 NOISE_FREE_DIGITS = 4  # digits kept below the last one of a decimal column
 
 
@@ -210,6 +211,37 @@ def _aggregate(df: DataFrame, keys: list[str], expressions: list[str]) -> DataFr
     return df.groupBy(*keys).agg(*[F.expr(e) for e in expressions])
 
 
+def weighted_medians(df: DataFrame, keys: Sequence[str], column: str, weight: str, name: str) -> DataFrame:
+    """Per group, the lowest value up to which the rows hold half of the group's weight.
+
+    Returns the keys and ``name``, in the type of ``column``. Rows without a
+    value don't count. Weights add up over steps of values first and over the
+    values of one step after that, so no task holds all values of a large
+    group. Sums of doubles are rounded, so a billionth below the half is enough.
+    """
+    keys = list(keys)
+    valued = df.where(F.col(column).isNotNull())
+    values = valued.groupBy(*keys, F.col(column).alias("_value")).agg(F.sum(weight).alias("_weight"))
+    size = F.floor(F.log1p(F.abs(F.col("_value").cast("double"))) * STEPS_PER_E)
+    values = values.withColumn("_step", F.when(F.col("_value") < 0, -size).otherwise(size))
+
+    group = Window.partitionBy(*keys)
+    steps = values.groupBy(*keys, "_step").agg(F.sum("_weight").alias("_of_step"))
+    steps = steps.withColumn("_upto", F.sum("_of_step").over(group.orderBy("_step")))
+    steps = steps.withColumn("_half", F.sum("_of_step").over(group) * (0.5 - HALF_TOLERANCE))
+    reached = steps.where(F.col("_upto") >= F.col("_half"))
+    left = F.col("_half") - (F.col("_upto") - F.col("_of_step"))
+    at = reached.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(
+        F.min("_step").alias("_of__step"), F.min_by(left, "_step").alias("_left")
+    )
+
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in [*keys, "_step"]]
+    near = values.join(at, same).withColumn("_within", F.sum("_weight").over(group.orderBy("_value")))
+    # Where rounding leaves the step's last value just short, that value is meant.
+    first = F.min(F.when(F.col("_within") >= F.col("_left"), F.col("_value")))
+    return near.groupBy(*keys).agg(F.coalesce(first, F.max("_value")).alias(name))
+
+
 def counts_below(df: DataFrame, keys: Sequence[str], column: str, frequency: str | None = None) -> DataFrame:
     """For each group and distinct value (``value``, a double): how many of the group's rows have a lower one.
 

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from starmart.functions.numeric import UNKNOWN, round_whole
 from starmart.operators import olap
 from starmart.operators.olap import group_medians
-from starmart.operators.quantiles import Quantile, approx_quantiles, counted_quantiles, counts_below, exact_quantiles
+from starmart.operators.quantiles import (
+    Quantile,
+    approx_quantiles,
+    counted_quantiles,
+    counts_below,
+    exact_quantiles,
+    median,
+    weighted_medians,
+)
 from starmart.plans.kept import EVERYONE, EXPERIENCE, LANGUAGE, kept, kept_counts, pay_counts
 from starmart.plans.views import decoded_facts, fact_geo_view, language_facts
 from starmart.plans.warehouse import Warehouse
@@ -36,6 +44,7 @@ JUNIOR = "Junior (0-2)"
 MID = "Mid (3-5)"
 SENIOR = "Senior (6-10)"
 EXPERT = "Expert (11+)"
+BANDS = (JUNIOR, MID, SENIOR, EXPERT)
 DASHBOARD_THRESHOLDS = tuple(range(10, 201, 5))
 
 
@@ -554,3 +563,34 @@ def relocation_pay(wh: Warehouse, min_n: int = 30) -> DataFrame:
     return pairs.withColumn("value", F.col("needed_usd").cast("double")).join(below, ["destination", "value"]).select(
         "origin", "destination", "needed_usd", ((F.col("n") - F.col("n_below")) / F.col("n")).alias("share_reaching")
     )
+
+
+def same_mix_ranking(wh: Warehouse, min_n: int = 30) -> DataFrame:
+    """Countries ranked by median adjusted pay, as they are and as if all had the same mix of experience.
+
+    A country that leads only because its respondents are more senior falls
+    back in the second ranking. There, each band weighs in every country what
+    it weighs among all respondents. Countries without respondents in one of
+    the bands can't be weighted and are left out.
+    """
+    counts = pay_counts(wh, EXPERIENCE).where(F.col("member").isin(*BANDS))
+    cells = counts.groupBy("country_name", "member").agg(F.sum("times").alias("_n"))
+    countries = cells.groupBy("country_name").agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("_bands"))
+    countries = countries.where((F.col("n") >= min_n) & (F.col("_bands") == len(BANDS))).select("country_name")
+    bands = counts.groupBy("member").agg(F.sum("times").alias("_of_band"))
+    # One row per band, so its window is small.
+    bands = bands.withColumn("_share", F.col("_of_band") / F.sum("_of_band").over(Window.partitionBy()))
+
+    kept_cells = cells.join(countries, "country_name").join(bands, "member")
+    weights = kept_cells.select("country_name", "member", (F.col("_share") / F.col("_n")).alias("_each"))
+    weighted = counts.join(weights, ["country_name", "member"]).withColumn("_weight", F.col("times") * F.col("_each"))
+    plain = counted_quantiles(weighted, ["country_name"], [median("med_adj", "comp_adjusted")], "times")
+    same_mix = weighted_medians(weighted, ["country_name"], "comp_adjusted", "_weight", "same_mix_adj")
+    return plain.join(same_mix, "country_name").select(
+        "country_name",
+        F.col("n").cast("long").alias("n"),
+        "med_adj",
+        F.col("same_mix_adj").cast("double").alias("same_mix_adj"),
+        rank_desc("med_adj").alias("rank_real"),
+        rank_desc("same_mix_adj").alias("rank_same_mix"),
+    )

@@ -8,9 +8,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import analyses as A
 from starmart.plans import audits, kept, star
+from starmart.plans.recovery import pay_recovery
+from starmart.plans.stacks import tech_stacks
 from starmart.plans.views import sql_session, warehouse_sql
 from starmart.plans.warehouse import geography_dimension, rebuild_warehouse
 from starmart.runtime import scratch_path
@@ -167,3 +170,60 @@ def test_answers_are_kept_for_their_build_only(spark, src, wh, monkeypatch):
     assert rows(kept.answer(again, text, least=400)) == [(3,)]
     fewer = src.with_survey(src.survey.where("ResponseId <> 9"))
     assert rows(kept.answer(rebuild_warehouse(spark, fewer, wh.root).warehouse, text, least=200)) == [(4,)]
+
+
+def test_stacks_of_languages_and_tools(wh, src):
+    # Only answer 3 lists two languages: one of seven analysable facts.
+    assert rows(tech_stacks(wh, src, "0.1428")) == [("C;Go", 2, 1, 300)]
+    assert rows(tech_stacks(wh, src, "0.1429")) == []
+    everyone = src.with_survey(src.survey.withColumn("ToolsTechHaveWorkedWith", F.lit(" Git ;Go;;Git")))
+    stacks = rows(tech_stacks(wh, everyone, "0.2857"))
+    with_c = [("C;Git", 2, 2, 400), ("C;Git;Go", 3, 2, 400), ("C;Go", 2, 2, 400)]
+    with_rust = [("Git;Go;Rust", 3, 2, 250), ("Git;Rust", 2, 2, 250), ("Go;Rust", 2, 2, 250)]
+    assert sorted(stacks) == sorted([*with_c, *with_rust, ("Git;Go", 2, 7, 300)])
+    nobody = src.with_survey(src.survey.withColumn("LanguageHaveWorkedWith", F.lit(None).cast("string")))
+    assert rows(tech_stacks(wh, nobody)) == []
+
+
+def test_local_pay_is_converted_at_the_rate_of_others(spark, src):
+    doubled = src.survey.withColumn("CompTotal", F.col("CompTotal") * 2)
+    local = [
+        (11, "Aland", "EUR", 500.0),
+        (11, "Aland", "EUR", 500.0),  # delivered twice
+        (12, "Bland", "EUR", 600.0),
+        (13, "Dland", "EUR", 600.0),
+        (14, "Aland", "GBP", 500.0),  # nobody else has this currency
+        (15, "Aland", "EUR", 90000.0),  # beyond the bounds of pay
+        (16, "Nowhere", "EUR", 500.0),
+        (17, "Aland", None, 500.0),
+        (18, "Aland", "EUR", 0.0),
+    ]
+    more = spark.createDataFrame(local, "ResponseId long, Country string, Currency string, CompTotal double")
+    both = src.with_survey(doubled.unionByName(more, allowMissingColumns=True))
+    found = sorted(rows(pay_recovery(both, geography_dimension(src), min_n=10)))
+    assert found == [
+        (11, "Aland", "EUR", 2.0, 250.0, 250.0),
+        (12, "Bland", "EUR", 2.0, 300.0, 600.0),
+        (13, "Dland", "EUR", 2.0, 300.0, None),
+    ]
+    assert rows(pay_recovery(both, geography_dimension(src), min_n=11)) == []
+
+
+def test_the_same_mix_of_experience_in_every_country(spark, monkeypatch):
+    cells = [
+        *[("Aland", A.JUNIOR, 100, 1), ("Aland", A.MID, 200, 1), ("Aland", A.SENIOR, 300, 1), ("Aland", A.EXPERT, 400, 3)],
+        *[("Bland", A.JUNIOR, 150, 3), ("Bland", A.MID, 210, 1), ("Bland", A.SENIOR, 250, 1), ("Bland", A.EXPERT, 390, 1)],
+        ("Bland", "Unknown", 9999, 50),
+    ]
+
+    def ranking(cells, min_n=6):
+        rows_of = "country_name string, member string, pay long, times long"
+        counts = spark.createDataFrame(cells, rows_of).withColumn("comp_adjusted", F.col("pay").cast("decimal(12,2)"))
+        monkeypatch.setattr(A, "pay_counts", lambda wh, dimension: counts)
+        return sorted(rows(A.same_mix_ranking(None, min_n)))
+
+    # Juniors are a third of all and mids a sixth: half of the weight is reached at the mids' pay.
+    assert ranking(cells) == [("Aland", 6, 350, 200, 1, 2), ("Bland", 6, 180, 210, 2, 1)]
+    # A country without all bands isn't ranked, but its juniors count in the mix.
+    assert ranking([*cells, ("Cland", A.JUNIOR, 10, 12)]) == [("Aland", 6, 350, 100, 1, 2), ("Bland", 6, 180, 150, 2, 1)]
+    assert ranking(cells, min_n=7) == []

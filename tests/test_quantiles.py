@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.quantiles import Quantile, exact_quantiles, median
+from starmart.operators.quantiles import Quantile, exact_quantiles, median, weighted_medians
 
 
 def _brute(values, p):
@@ -115,3 +115,23 @@ def test_equal_medians_tie(spark):
     df = spark.createDataFrame(rows, "g int, v decimal(14,2)")
     got = {r.g: r.m for r in exact_quantiles(df, ["g"], [median("m", "v")]).collect()}
     assert all(got[2 * i] == got[2 * i + 1] for i in range(60))
+
+
+def test_weighted_medians_match_brute_force(spark):
+    rng = random.Random(11)
+    # Weights are eighths, so that halves are met exactly; some values lie in one step, some are negative.
+    rows = [("hot", rng.choice([1000.0, 1000.1, 1000.2, 5.0, -7.0]), rng.randint(0, 8) / 8) for _ in range(3000)]
+    rows += [(f"g{g}", rng.uniform(-5, 5), rng.randint(1, 8) / 8) for g in range(20) for _ in range(rng.randint(1, 9))]
+    rows += [(None, 3.0, 0.5), (None, 4.0, 0.5), ("hot", None, 900.0)]
+    df = spark.createDataFrame(rows, "g string, x double, w double").repartition(5)
+    got = {r.g: r.m for r in weighted_medians(df, ["g"], "x", "w", "m").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        mine = sorted((x, w) for of, x, w in rows if of == g and x is not None)
+        upto, half = 0.0, sum(w for _, w in mine) / 2
+        for x, w in mine:
+            upto += w
+            if upto >= half:
+                want[g] = x
+                break
+    assert got == want
