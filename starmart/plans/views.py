@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.olap import bridge_join, star_join
 from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse
+from starmart.sources.store import open_table
 
 # Decoded column -> (dimension table, key column).
 LABEL_SOURCES = {
@@ -97,7 +98,7 @@ def sql_session(wh: Warehouse) -> SparkSession:
     for key, value in own.conf.getAll.items():
         if key.startswith("spark.sql.") and own.conf.isModifiable(key):
             session.conf.set(key, value)
-    tables = {name: session.read.schema(df.schema).parquet(wh.paths[name]) for name, df in wh.tables.items()}
+    tables = {name: open_table(session, wh.entries[name], df.schema) for name, df in wh.tables.items()}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     analyst_view(replace(wh, tables=tables)).createOrReplaceTempView("v_fact_geo")

@@ -28,7 +28,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import (
@@ -51,7 +51,7 @@ from starmart.operators.reconcile import (
 )
 from starmart.runtime import lasting_path, stored
 from starmart.sources.schemas import COST_INDEX_COLUMNS
-from starmart.sources.store import all_manifests, newest_build, write_tables
+from starmart.sources.store import all_manifests, newest_build, open_table, write_tables
 from starmart.sources.tables import RawSources, source_version
 
 LOG = logging.getLogger("starmart")
@@ -81,6 +81,10 @@ USED_SURVEY_COLUMNS = (
 TRIM_LOW = 0.01
 TRIM_HIGH = 0.99
 
+# Facts and bridge lie in buckets by fact key, so that they are joined without a shuffle.
+FACTS_PER_BUCKET = 1_000_000
+LEAST_BUCKETS, MOST_BUCKETS = 16, 100_000  # Spark takes no more
+
 
 class WarehouseValidationError(RuntimeError):
     """Raised when a built table breaks a declared constraint; nothing is written."""
@@ -469,7 +473,7 @@ class Warehouse:
     counts: dict[str, int]
     source_version: str | None = None
     build_id: str = ""
-    paths: dict[str, str] = field(default_factory=dict)
+    entries: dict[str, Row] = field(default_factory=dict)  # what the manifest says of each table
     # Results that were computed for this build or opened again (see ``plans.kept``).
     kept: dict[str, DataFrame] = field(default_factory=dict)
 
@@ -494,11 +498,11 @@ class Warehouse:
         entries = newest_build(spark, root)
         return cls(
             root=root,
-            tables={e["table_name"]: spark.read.parquet(e["path"]) for e in entries},
+            tables={e["table_name"]: open_table(spark, e) for e in entries},
             counts={e["table_name"]: int(e["n_rows"]) for e in entries},
             source_version=entries[0]["source_version"],
             build_id=entries[0]["build_id"],
-            paths={e["table_name"]: e["path"] for e in entries},
+            entries={e["table_name"]: e for e in entries},
         )
 
 
@@ -535,13 +539,16 @@ def rebuild_warehouse(spark: SparkSession, src: RawSources, root: str, version:
             raise WarehouseValidationError(f"warehouse not written, constraint violations: {'; '.join(failing)}")
         tables = built.public()
         dims = [n for n in tables if n.startswith("dim_")]
+        counts = {r["table_name"]: r["n_rows"] for r in rows}
+        n_buckets = min(max(LEAST_BUCKETS, counts["fact_survey_response"] // FACTS_PER_BUCKET), MOST_BUCKETS)
         manifest = write_tables(
             spark,
             tables,
             root,
-            row_counts={r["table_name"]: r["n_rows"] for r in rows},
+            row_counts=counts,
             stages=[dims, ["fact_survey_response"], ["bridge_response_language"]],
             source_version=version,
+            buckets={name: ("fact_key", n_buckets) for name in ("fact_survey_response", "bridge_response_language")},
         )
     finally:
         built.fact.unpersist()

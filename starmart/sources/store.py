@@ -20,7 +20,8 @@ from pyspark.sql.utils import AnalysisException
 
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = (
-    "build_id string, position int, table_name string, n_rows long, path string, source_version string"
+    "build_id string, position int, table_name string, n_rows long, path string, source_version string, "
+    "bucket_column string, n_buckets int"
 )
 
 
@@ -38,6 +39,7 @@ def write_tables(
     stages: Sequence[Sequence[str]] | None = None,
     source_version: str | None = None,
     partition_by: Sequence[str] = (),
+    buckets: Mapping[str, tuple[str, int]] | None = None,
 ) -> DataFrame:
     """Write ``tables`` as one new build; return its manifest.
 
@@ -48,8 +50,12 @@ def write_tables(
     and the ``source_version`` of the input that the build was made from.
     ``row_counts`` gives counts already known (for example from validation);
     other tables are counted from the written files. ``partition_by`` names
-    columns whose values get folders of their own.
+    columns whose values get folders of their own. ``buckets`` gives tables
+    that are joined to each other a key column and a number of buckets, the
+    same for all of them; ``open_table`` reads them so that Spark joins them
+    by that key without a shuffle.
     """
+    buckets = buckets or {}
     build_id = build_id or new_build_id()
     base = f"{root.rstrip('/')}/{build_id}"
     names = list(tables)
@@ -58,7 +64,10 @@ def write_tables(
         raise ValueError("stages must name every table exactly once")
 
     def write(name: str) -> None:
-        tables[name].write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{base}/{name}")
+        if name in buckets:
+            _write_bucketed(tables[name], f"{base}/{name}", *buckets[name])
+        else:
+            tables[name].write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{base}/{name}")
 
     for stage in stages:
         if len(stage) == 1:
@@ -73,12 +82,41 @@ def write_tables(
             n = row_counts[name]
         else:
             n = spark.read.parquet(path).count()
-        rows.append((build_id, position, name, int(n), path, source_version))
+        rows.append((build_id, position, name, int(n), path, source_version, *buckets.get(name, (None, None))))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{base}/{MANIFEST}")
     return manifest
 
 
+def _catalog_name() -> str:
+    return f"starmart_{uuid.uuid4().hex}"
+
+
+def _write_bucketed(df: DataFrame, path: str, column: str, number: int) -> None:
+    # Spark buckets tables of the catalog only. The entry goes again, the files stay.
+    name = _catalog_name()
+    dealt = df.repartition(number, column)  # so that each bucket is one file
+    dealt.write.bucketBy(number, column).sortBy(column).option("path", path).saveAsTable(name)
+    df.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def open_table(spark: SparkSession, entry: Row, schema: T.StructType | None = None) -> DataFrame:
+    """The stored table that a row of a manifest names, with its buckets if it has any."""
+    schema = schema or spark.read.parquet(entry["path"]).schema
+    if entry["n_buckets"] is None:
+        return spark.read.schema(schema).parquet(entry["path"])
+    name, key = _catalog_name(), entry["bucket_column"]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    path = entry["path"].replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (path '{path}') "
+        f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {entry['n_buckets']} BUCKETS"
+    )
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the table is resolved; only its name goes
+    return table
+
+
 def all_manifests(spark: SparkSession, root: str) -> DataFrame:
     """Manifest rows of every complete build below ``root``."""
     try:
@@ -115,7 +153,7 @@ def newest_build(spark: SparkSession, root: str) -> list[Row]:
 def read_tables(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """The tables of the newest complete build, in written order, and their row counts."""
     entries = newest_build(spark, root)
-    tables = {e["table_name"]: spark.read.parquet(e["path"]) for e in entries}
+    tables = {e["table_name"]: open_table(spark, e) for e in entries}
     return tables, {e["table_name"]: int(e["n_rows"]) for e in entries}
 
 

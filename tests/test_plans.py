@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
+from starmart.plans.views import warehouse_sql
 from starmart.plans.warehouse import warehouse_for
 
 
@@ -43,3 +44,19 @@ def test_country_medians_read_the_counts_of_one_dimension(spark, sf0001):
     plan = _plan(jobs.top_countries(spark, sf0001))
     assert "fact_survey_response" not in plan
     assert "(dimension#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0] and "= everyone)" in plan
+
+
+def test_facts_meet_their_languages_without_a_shuffle(spark, sf0001):
+    wh = warehouse_for(spark, sf0001)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = wh.fact.join(wh.bridge, "fact_key")
+        plan = _plan(joined)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == wh.counts["bridge_response_language"]
+        again = warehouse_sql(wh, "SELECT * FROM fact_survey_response JOIN bridge_response_language USING (fact_key)")
+        assert "Exchange" not in _plan(again)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not [t.name for t in spark.catalog.listTables() if not t.isTemporary]
