@@ -2,23 +2,25 @@
 
 Strict patterns with their checks give the base spans. Beside them, generous
 patterns propose candidates, which may overlap, and boosted trees score each
-candidate by its format and its surroundings. The trees learn from a sample
-in which a candidate counts as personal data if it is a base span of its
+candidate by its format and its surroundings. The trees learn from all
+candidates, where one counts as personal data if it is a base span of its
 kind. They see neither the check digit nor the ranges that the strict checks
 test, and other spellings (a phone number without its plus, an address with
 its signs spelled out) only as the strict one, so whatever looks and stands
 like verified data scores alike. The
 threshold of each kind is set where most verified candidates that were kept
-out of the training pass. Verified and other candidates of each kind are
-sampled apart, so that a rare kind keeps all its verified ones.
+out of the training pass. Candidates that look alike are learned from as one
+row with a weight. The verified and the other candidates of each kind have a
+highest weight in all, so that a rare kind counts beside a frequent one.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +31,11 @@ from starmart.llm.spans import SPANS, Span, count_kind, kind_number, overlaps, s
 from starmart.llm.tables import stored
 
 KINDS = ["email", "ip", "card", "phone"]
-TRAINING_CANDIDATES = 5_000  # of each kind, verified and others each, about: to fit the trees and set the thresholds
+MOST_WEIGHT = 5_000  # of each kind, verified and others each; a candidate weighs 1 until they are more
 ENOUGH_VERIFIED = 100  # with fewer of a kind, the trees are fitted and the threshold is set on all of them
 KEPT_RECALL = 0.95  # of the verified candidates, how many the threshold of their kind lets through
 LEAST_SCORE = 0.5  # the threshold of a kind without verified candidates
-TREES, DEPTH = 10, 3
+TREES, DEPTH, LEAST_BINS = 10, 3, 32
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -150,27 +152,49 @@ _EXAMINED = (
 )
 
 
+def learn_looks(found: DataFrame) -> tuple[DataFrame, GBTClassificationModel | None]:
+    """All candidates, counted (``times``) by kind and features, and the trees fitted on them.
+
+    Those ``for_threshold`` are verified and, if there are enough of their
+    kind, kept out of the training. No trees if there is nothing to tell apart.
+    """
+    enough = F.count(F.lit(1)) >= ENOUGH_VERIFIED
+    sizes = found.groupBy("kind", "verified").agg(F.count(F.lit(1)).alias("n"), enough.alias("many"))
+    kept_out = F.col("verified") & (F.pmod(F.xxhash64("start", "row"), F.lit(4)) == 0)
+    counted = found.groupBy("kind", "features", "verified", kept_out.alias("drawn")).agg(F.count(F.lit(1)).alias("times"))
+    alike = counted.join(F.broadcast(sizes), ["kind", "verified"]).select(  # two rows per kind
+        "kind",
+        "times",
+        array_to_vector("features").alias("input"),
+        F.col("verified").cast("double").alias("label"),
+        (F.col("times") * F.least(F.lit(1.0), MOST_WEIGHT / F.col("n"))).alias("weight"),
+        (F.col("drawn") & F.col("many")).alias("kept_out"),
+        (F.col("verified") & (F.col("drawn") | ~F.col("many"))).alias("for_threshold"),
+    )
+    alike = stored(alike, "candidates-alike")
+    if alike.select("label").distinct().count() < 2:
+        return alike, None
+    # The trees take their splits from as many rows as the square of the bins: from all of them.
+    bins = max(LEAST_BINS, math.ceil(math.sqrt(alike.count())))
+    trees = GBTClassifier(
+        featuresCol="input", labelCol="label", weightCol="weight", maxBins=bins, maxIter=TREES, maxDepth=DEPTH, seed=7
+    )
+    return alike, trees.fit(alike.where("not kept_out"))
+
+
 def score_candidates(found: DataFrame) -> DataFrame | None:
     """Candidates (``kind``, ``features``, ``verified``, ...) that the trees take for personal data.
 
-    Fits on a sample chosen by hash. None if the candidates are all verified
-    or all not, as there is nothing to learn then.
+    None if the candidates are all verified or all not, as there is nothing
+    to learn then.
     """
-    sizes = found.groupBy("kind", "verified").agg(F.count(F.lit(1)).alias("n"))
-    draw = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(1_000_000)) / 1_000_000
-    rows = found.withColumn("input", array_to_vector("features")).withColumn("label", F.col("verified").cast("double"))
-    drawn = rows.join(F.broadcast(sizes), ["kind", "verified"]).where(draw < TRAINING_CANDIDATES / F.col("n"))  # two rows per kind
-    many = F.col("n") >= ENOUGH_VERIFIED
-    kept_out = F.col("verified") & many & (F.pmod(F.xxhash64("start", "row"), F.lit(4)) == 0)
-    sample = stored(drawn.withColumn("kept_out", kept_out), "sample")
-    if sample.select("label").distinct().count() < 2:
+    alike, trees = learn_looks(found)
+    if trees is None:
         return None
-    trees = GBTClassifier(featuresCol="input", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=7).fit(
-        sample.where("not kept_out")
-    )
     score = vector_to_array("probability")[1].alias("score")
-    verified = trees.transform(sample.where(F.col("verified") & (F.col("kept_out") | ~many))).select("kind", score)
-    passing = verified.groupBy("kind").agg(F.percentile("score", F.lit(1 - KEPT_RECALL)).alias("least"))
+    passing = trees.transform(alike.where("for_threshold")).select("kind", "times", score)
+    passing = passing.groupBy("kind").agg(F.percentile("score", F.lit(1 - KEPT_RECALL), F.col("times")).alias("least"))
+    rows = found.withColumn("input", array_to_vector("features"))
     scored = trees.transform(rows).select("row", "kind", "start", "end", "free", score)
     least = F.coalesce("least", F.lit(LEAST_SCORE))
     return scored.join(F.broadcast(passing), "kind", "left").where(F.col("score") >= least)  # a row per kind
