@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import round_whole
-from starmart.operators.quantiles import Quantile, exact_quantiles
+from starmart.operators.quantiles import Quantile, exact_quantiles, resampled_medians
 from starmart.plans.views import fact_geo_view, language_facts
 from starmart.plans.warehouse import Warehouse
 
@@ -28,7 +28,7 @@ def poisson_weight(u: F.Column) -> F.Column:
         k += 1
         term /= k
         total += term
-    return F.size(F.filter(F.array(*map(F.lit, below)), lambda x: u >= x))
+    return sum(((u >= x).cast("int") for x in below), F.lit(0))
 
 
 def _uniform(*cols: F.Column) -> F.Column:
@@ -50,15 +50,13 @@ def median_bootstrap_intervals(
     point = exact_quantiles(facts, ["country_name"], [Quantile("med", "comp_adjusted", 0.5)])
     point = point.where(F.col("n") >= min_n)
     kept = facts.join(point.select("country_name"), "country_name", "inner")
-    reps = kept.select("country_name", "response_id", "comp_adjusted", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
-    weighted = reps.withColumn("_w", poisson_weight(_uniform(F.col("response_id"), F.col("replicate"), F.lit(seed))))
-    rep_med = exact_quantiles(
-        weighted.where("_w > 0"),
-        ["country_name", "replicate"],
-        [Quantile("med", "comp_adjusted", 0.5)],
-        count_name=None,
-        frequency="_w",
-    )
+
+    def resample(rows: DataFrame) -> DataFrame:
+        reps = rows.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
+        drawn = reps.withColumn("_u", _uniform(F.col("response_id"), F.col("replicate"), F.lit(seed)))
+        return drawn.withColumn("_w", poisson_weight(F.col("_u")))
+
+    rep_med = resampled_medians(kept, ["country_name"], "comp_adjusted", resample, "replicate", "_w", "med")
     w = Window.partitionBy("replicate").orderBy(F.col("med").desc())
     rep_med = rep_med.withColumn("rank", F.rank().over(w).cast("double"))
     lo_p, hi_p = (1.0 - level) / 2.0, (1.0 + level) / 2.0

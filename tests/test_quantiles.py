@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.quantiles import Quantile, exact_quantiles, median, weighted_medians
+from starmart.operators.quantiles import Quantile, exact_quantiles, median, resampled_medians, weighted_medians
 
 
 def _brute(values, p):
@@ -135,3 +135,17 @@ def test_weighted_medians_match_brute_force(spark):
                 want[g] = x
                 break
     assert got == want
+
+
+def test_resampled_medians_equal_those_of_all_resampled_rows(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id % 3 = 0, 'a', 'b') AS g", "CAST(exp(id % 997 / 100) AS DECIMAL(12,2)) AS v")
+    resampled = []
+
+    def resample(df):
+        resampled.append(df)
+        return df.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(6)))).withColumn("w", F.pmod(F.xxhash64("id", "rep"), F.lit(3)))
+
+    got = resampled_medians(rows, ["g"], "v", resample, "rep", "w", "med").collect()
+    want = exact_quantiles(resample(rows), ["g", "rep"], [median("med", "v")], count_name=None, frequency="w").collect()
+    assert len(got) == 14 and sorted(got) == sorted(want)
+    assert resampled[1].count() < 400  # values are looked up near the medians only
