@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.plans import analyses as A
 from starmart.plans import audits, kept, star
 from starmart.plans.recovery import pay_recovery
-from starmart.plans.stacks import tech_stacks
+from starmart.plans.stacks import frequent_sets, tech_stacks
 from starmart.plans.views import sql_session, warehouse_sql
 from starmart.plans.warehouse import geography_dimension, rebuild_warehouse
 from starmart.runtime import scratch_path
@@ -185,6 +185,17 @@ def test_stacks_of_languages_and_tools(wh, src):
     assert rows(tech_stacks(wh, nobody)) == []
 
 
+def test_frequent_sets_of_many_items(spark):
+    items = [f"i{n:02d}" for n in range(70)]
+    baskets = [(items[:3],), (items[:3],), (items[1:4],), (items,), ([],), (["rare"],)]
+    names, found, _ = frequent_sets(spark.createDataFrame(baskets, "items array<string>"), 2)
+    sets = {tuple(names[i] for i in s): n for s, n in found.items()}
+    assert sets == {
+        ("i00",): 3, ("i01",): 4, ("i02",): 4, ("i03",): 2, ("i00", "i01"): 3, ("i00", "i02"): 3, ("i01", "i02"): 4,
+        ("i01", "i03"): 2, ("i02", "i03"): 2, ("i00", "i01", "i02"): 3, ("i01", "i02", "i03"): 2,
+    }
+
+
 def test_local_pay_is_converted_at_the_rate_of_others(spark, src):
     doubled = src.survey.withColumn("CompTotal", F.col("CompTotal") * 2)
     local = [

@@ -8,7 +8,14 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.quantiles import Quantile, exact_quantiles, median, resampled_medians, weighted_medians
+from starmart.operators.quantiles import (
+    Quantile,
+    counts_around_medians,
+    exact_quantiles,
+    median,
+    resampled_medians,
+    weighted_medians,
+)
 
 
 def _brute(values, p):
@@ -149,3 +156,17 @@ def test_resampled_medians_equal_those_of_all_resampled_rows(spark):
     want = exact_quantiles(resample(rows), ["g", "rep"], [median("med", "v")], count_name=None, frequency="w").collect()
     assert len(got) == 14 and sorted(got) == sorted(want)
     assert resampled[1].count() < 400  # values are looked up near the medians only
+
+
+def test_overlapping_groups_keep_their_medians_in_few_counts(spark):
+    df = spark.range(1, 20_001).select((F.col("id") * 7).cast("decimal(12,2)").alias("x"))
+
+    def spread(rows):  # group g holds the rows whose number is a multiple of g, so group 1 holds all
+        number = (F.col("x") / 7).cast("long")
+        return rows.select("*", F.explode(F.array(*[F.lit(g) for g in range(1, 6)])).alias("g")).where(number % F.col("g") == 0)
+
+    counts = counts_around_medians(df, spread, "g", "x", "times")
+    assert counts.count() < spread(df).count() / 20
+    assert {r.g: r.times for r in counts.groupBy("g").agg(F.sum("times").alias("times")).collect()} == {g: 20_000 // g for g in range(1, 6)}
+    found = {r.g: r.m for r in exact_quantiles(counts, ["g"], [median("m", "x")], frequency="times").collect()}
+    assert found == {g: _brute([7 * i for i in range(g, 20_001, g)], 0.5) for g in range(1, 6)}
