@@ -18,8 +18,10 @@ from starmart.plans import warehouse as warehouse_module
 from starmart.plans.audits import alias_suggestions
 from starmart.plans.views import changed_facts, fact_build_rows, warehouse_sql
 from starmart.plans.warehouse import (
+    FLAT_DIMENSIONS,
     DuplicateNameError,
     WarehouseValidationError,
+    build_tables,
     geography_dimension,
     rebuild_warehouse,
     validation_for,
@@ -109,6 +111,13 @@ def test_geography_repairs_and_indices(built):
     assert sorted(r.geography_key for r in geo.values()) == [1, 2, 3, 4]
 
 
+def test_facts_are_put_in_order_without_their_labels(spark, raw_folder):
+    fact = build_tables(RawSources.load(spark, raw_folder)).fact
+    labels = {label for _, _, _, _, label in FLAT_DIMENSIONS} | {"country_name", "experience_band"}
+    assert not labels & set(fact.columns)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_facts_follow_the_trim_and_measures(spark, built):
     expected, lo, hi = _expected_facts()
     assert built.bounds["lo_bound"] == pytest.approx(lo) and built.bounds["hi_bound"] == pytest.approx(hi)
