@@ -72,15 +72,13 @@ def raw_missing_profile(raw_survey: DataFrame) -> DataFrame:
 
 def repeated_responses(raw_survey: DataFrame) -> DataFrame:
     """Ids delivered more than once, with their copy count and whether all copies agree."""
+    copies = raw_survey.groupBy(F.col("ResponseId").alias("response_id")).agg(F.count(F.lit(1)).alias("n_copies"))
+    # Whole rows are compared, and moved, only where an id repeats.
+    repeated = stored(copies.where(F.col("n_copies") > 1), "repeated-ids")
     row = F.struct(*[F.col(c) for c in raw_survey.columns])
-    per_id = raw_survey.groupBy(F.col("ResponseId").alias("response_id")).agg(
-        F.count(F.lit(1)).alias("n_copies"),
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
-    )
-    return per_id.where(F.col("n_copies") > 1).select(
-        "response_id", "n_copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
-    )
+    rows = raw_survey.join(repeated, F.col("ResponseId").eqNullSafe(F.col("response_id")))
+    per_id = rows.groupBy("response_id", "n_copies").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return per_id.select("response_id", "n_copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
 
 
 def country_canonicalization(src: RawSources, geography: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
+from starmart.plans.audits import repeated_responses
 from starmart.plans.views import warehouse_sql
 from starmart.plans.warehouse import warehouse_for
 
@@ -40,6 +41,13 @@ def test_slice_filter_is_pushed_to_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(comp_adjusted)" in plan
 
 
+def test_whole_answers_are_compared_only_where_an_id_repeats(spark):
+    rows = [(1, "a"), (2, "a"), (2, "a"), (3, "a"), (3, None), (None, "b"), (None, "b"), (4, "c")]
+    found = repeated_responses(spark.createDataFrame(rows, "ResponseId long, Country string"))
+    assert {tuple(r) for r in found.collect()} == {(2, 2, True), (3, 2, False), (None, 2, True)}
+    assert "repeated-ids" in _plan(found)
+
+
 def test_country_medians_read_the_counts_of_one_dimension(spark, sf0001):
     plan = _plan(jobs.top_countries(spark, sf0001))
     assert "fact_survey_response" not in plan
