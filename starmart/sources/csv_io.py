@@ -4,9 +4,9 @@ Export quotes fields that hold the separator, quotes or line breaks,
 doubles inner quotes, writes NULL as an empty field, keeps surrounding
 whitespace, timestamps to the microsecond and doubles with all digits.
 Import reads with the declared schema and ``multiLine`` so quoted records
-with line breaks stay whole (each file is then read by one task, so large
-exports should be written as many files), then applies the missing-token
-rule.
+with line breaks stay whole, then applies the missing-token rule. Each file is
+then read by one task, so exports are written as files of a bounded number of
+records.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from starmart.sources.tables import null_missing_text
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+RECORDS_PER_FILE = 100_000
+
 _COMMON = {
     "header": "true",
     "sep": ",",
@@ -28,8 +30,8 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV files into a new folder ``path``."""
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write ``df`` as headed CSV files into a new folder ``path``; ``read_csv`` takes them compressed as well."""
     (
         df.write.mode("errorifexists")
         .options(**_COMMON)
@@ -38,6 +40,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("lineSep", "\n")
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .option("compression", compression)
         .csv(path)
     )
 

@@ -133,3 +133,14 @@ def test_scan_export_reads_the_chosen_file_typed(spark):
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
     rows = sorted(tuple(r) for r in scan_export(spark, folder, schema, "public").collect())
     assert rows == [(1, "x, y"), (2, None)]
+
+
+def test_large_exports_are_written_as_many_files(spark, monkeypatch):
+    monkeypatch.setattr("starmart.sources.csv_io.RECORDS_PER_FILE", 10)
+    df = spark.range(25).select(F.col("id").alias("n"), F.lit("two\nlines").alias("text")).coalesce(1)
+    for compression in ("none", "gzip"):
+        path = os.path.join(tempfile.mkdtemp(prefix="starmart-csv-"), "out")
+        write_csv(df, path, compression)
+        back = read_csv(spark, path, df.schema)
+        assert len(back.inputFiles()) == 3
+        assert sorted(map(tuple, back.collect())) == [(n, "two\nlines") for n in range(25)]
