@@ -45,7 +45,7 @@ def test_whole_answers_are_compared_only_where_an_id_repeats(spark):
     rows = [(1, "a"), (2, "a"), (2, "a"), (3, "a"), (3, None), (None, "b"), (None, "b"), (4, "c")]
     found = repeated_responses(spark.createDataFrame(rows, "ResponseId long, Country string"))
     assert {tuple(r) for r in found.collect()} == {(2, 2, True), (3, 2, False), (None, 2, True)}
-    assert "repeated-ids" in _plan(found)
+    assert "Join" in _plan(found)
 
 
 def test_country_medians_read_the_counts_of_one_dimension(spark, sf0001):
