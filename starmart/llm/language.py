@@ -164,7 +164,11 @@ def language_of(profiles: Profiles):
     """A column function: text to a struct of ``lang`` and ``score``."""
 
     def of(texts: pa.Array) -> pa.Array:
-        names, scores = predict(texts.to_pylist(), profiles)
+        names, scores = [], []
+        for at in range(0, len(texts), BLOCK_TEXTS):  # so that few texts are copied at a time
+            some_names, some_scores = predict(texts.slice(at, BLOCK_TEXTS).to_pylist(), profiles)
+            names += some_names
+            scores += some_scores
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return F.arrow_udf(of, "lang string, score double")

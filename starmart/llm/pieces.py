@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 import re
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -31,9 +31,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-BLOCK_CHARS = 2_000_000  # texts whose words are sorted together
+BLOCK_CHARS = 500_000  # texts whose words are sorted together
 BLOCK_TEXTS = 1_000  # texts decoded together
-KEPT_WORDS = 150_000  # encodings after which a worker forgets those it has not used lately
+KEPT_WORDS = 100_000  # encodings after which a worker forgets those it has not used lately
+
+
+def _all_characters() -> Iterator[str]:
+    """Every character but the blank, in texts of some thousand."""
+    for first in range(0, 0x110000, 0x800):
+        if not 0xD800 <= first < 0xE000:
+            yield "".join(map(chr, range(first or 1, first + 0x800))).replace(" ", "x")
 
 
 class Pieces:
@@ -73,8 +80,7 @@ class Pieces:
             self.word = re.compile(r".+", re.DOTALL)  # pieces may cross blanks
             stops = ""
         # Texts can be split at single blanks if the vocabulary changes nothing but blanks.
-        every = "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x110000)])).replace(" ", "x")
-        self.plain = bool(stops) and p.normalize(every) == BLANK + every
+        self.plain = bool(stops) and all(p.normalize(some) == BLANK + some for some in _all_characters())
 
     def words(self, text: str) -> list[str]:
         """The marked words of a text, in order."""
@@ -195,7 +201,10 @@ def encode_column(model: bytes):
             ids = pieces.encode(part.to_pylist())
             same = pc.equal(pieces.decode(ids), part)
             parts.append(pa.StructArray.from_arrays([ids, same], ["token_ids", "round_trip"]))
-        return pa.concat_arrays(parts)
+        joined = pa.concat_arrays(parts)
+        del parts, part, ids, same
+        pa.default_memory_pool().release_unused()  # workers live on, and each keeps what it has freed
+        return joined
 
     return F.arrow_udf(of, "token_ids array<int>, round_trip boolean")
 
