@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from itertools import combinations
 
@@ -49,27 +49,35 @@ def marks_of(names: list[str]):
     return F.arrow_udf(of, "binary")
 
 
-def _holders(marks: pa.Array, n_names: int, sets: np.ndarray) -> Iterator[np.ndarray]:
-    """For some sets at a time, which baskets hold each of them, as packed bits."""
-    packed = np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(len(marks), -1)
-    by_name = np.packbits(np.unpackbits(packed, axis=1, count=n_names).T, axis=1)
-    for at in range(0, len(sets), SETS_AT_ONCE):
-        some = sets[at : at + SETS_AT_ONCE]
-        held = by_name[some[:, 0]]
-        for column in some.T[1:]:
-            held &= by_name[column]
-        yield held
+def _holders_of(sets: np.ndarray, n_names: int) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """A function of some baskets' marks: for some sets at a time, which baskets hold each, as packed bits.
+
+    It is made here so that it travels to the workers with what calls it.
+    """
+
+    def holders(marks: pa.Array) -> Iterator[np.ndarray]:
+        packed = np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(len(marks), -1)
+        by_name = np.packbits(np.unpackbits(packed, axis=1, count=n_names).T, axis=1)
+        for at in range(0, len(sets), SETS_AT_ONCE):
+            some = sets[at : at + SETS_AT_ONCE]
+            held = by_name[some[:, 0]]
+            for column in some.T[1:]:
+                held &= by_name[column]
+            yield held
+
+    return holders
 
 
 def _count_holders(marked: DataFrame, n_names: int, sets: list[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
     """How many baskets hold each set of names; the sets have one size."""
-    wanted = np.array(sets)
+    holders = _holders_of(np.array(sets), n_names)
+    n_sets = len(sets)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(len(wanted), np.int64)
+        n = np.zeros(n_sets, np.int64)
         for batch in batches:
             if len(batch):
-                n += np.concatenate([np.bitwise_count(h).sum(axis=1, dtype=np.int64) for h in _holders(batch.column(0), n_names, wanted)])
+                n += np.concatenate([np.bitwise_count(h).sum(axis=1, dtype=np.int64) for h in holders(batch.column(0))])
         yield pa.RecordBatch.from_pydict({"number": np.arange(len(n)), "n": n})
 
     counted = marked.select("marks").mapInArrow(count, "number long, n long").groupBy("number").agg(F.sum("n").alias("n"))
@@ -109,12 +117,12 @@ def sets_held(n_names: int, sets: list[tuple[int, ...]]):
     """A column function: the marks of a basket to the numbers of the sets that it holds."""
     # Sets of different sizes have one width when their last member is repeated.
     width = max(map(len, sets))
-    wanted = np.array([s + s[-1:] * (width - len(s)) for s in sets])
+    holders = _holders_of(np.array([s + s[-1:] * (width - len(s)) for s in sets]), n_names)
 
     def of(marks: pa.Array) -> pa.Array:
         if not len(marks):
             return pa.array([], pa.list_(pa.int32()))
-        held = np.concatenate(list(_holders(marks, n_names, wanted)))
+        held = np.concatenate(list(holders(marks)))
         rows, numbers = np.nonzero(np.unpackbits(held, axis=1, count=len(marks)).T)
         ends = np.searchsorted(rows, np.arange(len(marks) + 1))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers, pa.int32()))
