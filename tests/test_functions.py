@@ -22,6 +22,14 @@ def test_strip_removes_unicode_whitespace(spark):
     assert [r[0] for r in df.select(strip_ws("v")).collect()] == ["Italy", "", "a b"]
 
 
+def test_trimming_knows_all_spaces_without_a_regular_expression(spark):
+    codes = [c for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
+    df = _one_col(spark, [f"{chr(c)}a b{chr(c)}" for c in codes])
+    assert df.where(strip_ws("v") != F.regexp_replace("v", r"(?U)^\s+|\s+$", "")).isEmpty()
+    plan = df.select(strip_ws("v"), split_list("v"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan
+
+
 def test_missing_tokens_are_exact_matches(spark):
     df = _one_col(spark, ["NA", " NA", "N/A", "", "nan", "Nan", None, "value"])
     got = [r[0] for r in df.select(null_missing("v")).collect()]
