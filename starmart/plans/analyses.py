@@ -426,8 +426,8 @@ def language_premium(wh: Warehouse, min_n: int = 200) -> DataFrame:
     """Per language: users' and non-users' exact medians and the users' premium.
 
     Non-users are all other analysable facts, including those that list no
-    language; their median comes from rank arithmetic over one global sort
-    (``complement_medians``), never from a facts-by-languages expansion.
+    language; their median comes from counts of pay (``complement_medians``),
+    never from a facts-by-languages expansion.
     """
     from starmart.operators.quantiles import complement_medians
 

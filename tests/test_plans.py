@@ -7,7 +7,7 @@ import pytest
 from starmart import jobs
 from starmart.plans.audits import repeated_responses
 from starmart.plans.views import warehouse_sql
-from starmart.plans.warehouse import warehouse_for
+from starmart.plans.warehouse import bucket_count, warehouse_for
 
 
 def _plan(df) -> str:
@@ -54,6 +54,11 @@ def test_country_medians_read_the_counts_of_one_dimension(spark, sf0001):
     assert "(dimension#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0] and "= everyone)" in plan
 
 
+def test_buckets_do_not_grow_with_the_facts():
+    for n_facts in (1_000, 5_000_000, 900_000_000):
+        assert n_facts / bucket_count(n_facts) <= 250_000
+
+
 def test_facts_meet_their_languages_without_a_shuffle(spark, sf0001):
     wh = warehouse_for(spark, sf0001)
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
