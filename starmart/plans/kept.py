@@ -13,8 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.plans.views import decoded_facts, language_facts, warehouse_sql
-from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse
+from starmart.operators.olap import star_join
+from starmart.plans.views import warehouse_sql
+from starmart.plans.warehouse import FLAT_DIMENSIONS, Warehouse, bucket_count
 from starmart.sources.store import read_tables, write_tables
 
 EVERYONE, EXPERIENCE, LANGUAGE = "everyone", "experience", "language"
@@ -41,18 +42,28 @@ def count_pay(wh: Warehouse) -> DataFrame:
     experience band, a language that the fact lists, or everyone. Pay has
     whole cents within the trim bounds, so the counts stop growing with the
     answers. They can be summed over countries, but not over languages.
+
+    Facts of equal pay in a country meet in one task before their attributes
+    are spread over rows, so every fact is moved once and not once for each
+    attribute.
     """
-    labels = {name: label for name, _, _, _, label in FLAT_DIMENSIONS} | {EXPERIENCE: "experience_band"}
+    labels = {name: (table, key, label) for name, _, table, key, label in FLAT_DIMENSIONS}
+    labels[EXPERIENCE] = ("dim_experience", "experience_key", "experience_band")
     pay = ["geography_key", "comp_usd", "comp_adjusted"]
-    facts = decoded_facts(wh, labels=list(labels.values()), geo=("geography_key",), analysable_only=True, keep_fact_key=True)
+    analysable = wh.fact.where(F.col("comp_adjusted").isNotNull())
+    keyed = analysable.select(*pay, *[key for _, key, _ in labels.values()])
+    met = keyed.repartition(bucket_count(wh.counts["fact_survey_response"]), *pay)
+    facts = star_join(met, [(wh[table].select(key, label), key) for table, key, label in labels.values()])
     members = [F.struct(F.lit(EVERYONE).alias("dimension"), F.lit("").alias("member"))]
-    members += [F.struct(F.lit(name).alias("dimension"), F.col(label).alias("member")) for name, label in labels.items()]
-    by_attribute = facts.select(*pay, F.inline(F.array(*members)))
-    analysable = wh.fact.where(F.col("comp_adjusted").isNotNull()).select("fact_key", *pay)
-    by_language = language_facts(wh, analysable).select(
-        *pay, F.lit(LANGUAGE).alias("dimension"), F.col("language_name").alias("member")
+    members += [F.struct(F.lit(name).alias("dimension"), F.col(label).alias("member")) for name, (_, _, label) in labels.items()]
+    times = F.count(F.lit(1)).alias("times")
+    by_attribute = facts.select(*pay, F.inline(F.array(*members))).groupBy("dimension", "member", *pay).agg(times)
+    # Languages are counted by key; only the counts get the names.
+    listed = analysable.select("fact_key", *pay).join(wh.bridge, "fact_key").groupBy("language_key", *pay).agg(times)
+    by_language = listed.join(wh["dim_language"], "language_key").select(
+        F.lit(LANGUAGE).alias("dimension"), F.col("language_name").alias("member"), *pay, "times"
     )
-    return by_attribute.unionByName(by_language).groupBy("dimension", "member", *pay).agg(F.count(F.lit(1)).alias("times"))
+    return by_attribute.unionByName(by_language)
 
 
 def kept_counts(wh: Warehouse) -> DataFrame:

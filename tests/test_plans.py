@@ -6,6 +6,7 @@ import pytest
 
 from starmart import jobs
 from starmart.plans.audits import repeated_responses
+from starmart.plans.kept import count_pay
 from starmart.plans.views import warehouse_sql
 from starmart.plans.warehouse import bucket_count, warehouse_for
 
@@ -54,6 +55,11 @@ def test_country_medians_read_the_counts_of_one_dimension(spark, sf0001):
     assert "(dimension#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0] and "= everyone)" in plan
 
 
+def test_facts_are_moved_before_their_attributes_are_spread(spark, sf0001):
+    above = _plan(count_pay(warehouse_for(spark, sf0001))).split("Generate", 1)[0]
+    assert "HashAggregate" in above and "Exchange" not in above
+
+
 def test_buckets_do_not_grow_with_the_facts():
     for n_facts in (1_000, 5_000_000, 900_000_000):
         assert n_facts / bucket_count(n_facts) <= 250_000
