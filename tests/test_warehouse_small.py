@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.checks import Reference, TableSpec, check_details, check_report, check_summary
+from starmart.operators.checks import Reference, TableSpec, check_details, check_report, check_summary, has_repeats
 from starmart.plans import analyses as A
 from starmart.plans import warehouse as warehouse_module
 from starmart.plans.audits import alias_suggestions
@@ -22,6 +22,8 @@ from starmart.plans.warehouse import (
     DuplicateNameError,
     WarehouseValidationError,
     build_tables,
+    distinct_answers,
+    distinct_survey,
     geography_dimension,
     rebuild_warehouse,
     validation_for,
@@ -279,6 +281,28 @@ def test_large_tables_report_the_same_without_a_sort(spark, ids):
         assert "Window" not in plan and "Sort" not in plan
 
 
+@pytest.mark.parametrize("lists", [[(1, ["a", "b"]), (2, ["a"]), (3, None)], [(1, ["a", "a"]), (2, ["b"])], [(1, ["a"]), (1, ["a"])]])
+def test_entries_of_numbered_lists_are_compared_within_their_list(spark, lists):
+    listed = spark.createDataFrame(lists, "id int, listed array<string>")
+    pairs = listed.select("id", F.explode("listed").alias("entry"))
+    plain = TableSpec("t", pairs, key=["id", "entry"])
+    large = TableSpec("t", pairs, key=["id", "entry"], large=True, numbered="id", n_rows=len(lists), lists=listed)
+    assert check_report([large]).collect() == check_report([plain]).collect()
+    assert has_repeats(large) == (len(lists) == 2)
+
+
+def test_only_answers_with_a_repeated_id_are_compared(spark):
+    rows = _survey_rows()[:20]
+    other_pay = (*rows[3][:14], 5.0, *rows[3][15:])
+    nameless = (None, *rows[4][1:])
+    survey = spark.createDataFrame([*rows, rows[2], rows[2], other_pay, nameless, nameless], SURVEY_SCHEMA)
+    got = distinct_answers(survey)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, distinct_survey(survey).collect()))
+    # Columns that nobody asks for are not read for answers that occur once.
+    pay = got.select("ConvertedCompYearly")._jdf.queryExecution().optimizedPlan().toString()
+    assert pay.count("Aggregate") == 1 and got.count() == 22
+
+
 def test_a_repeated_cost_name_without_a_country_fails_the_build(spark, raw_folder):
     src = RawSources.load(spark, raw_folder)
     twice = spark.createDataFrame([(8, "Zland", *[1.0] * 6), (9, "Zland ", *[2.0] * 6)], COST_SCHEMA)
