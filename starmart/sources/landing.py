@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from starmart.plans.warehouse import USED_SURVEY_COLUMNS
+from starmart.runtime import stored
 from starmart.sources.csv_io import read_typed_csv
 from starmart.sources.schemas import COST_SCHEMA, MASTER_SCHEMA, SURVEY_SCHEMA
 from starmart.sources.tables import RawSources
@@ -88,9 +90,12 @@ def scan_export(spark: SparkSession, folder: str, schema, keyword: str = "public
 
 
 def load_exports(spark: SparkSession, survey: str, master: str, cost: str, rules: DataFrame) -> RawSources:
-    """The warehouse's inputs from the landing folders of the three exports, and the name rules."""
+    """The warehouse's inputs from the landing folders of the three exports, and the name rules.
+
+    A build reads the answers several times, so the columns it uses are parsed once and stored.
+    """
     return RawSources(
-        survey=scan_export(spark, survey, SURVEY_SCHEMA, "public"),
+        survey=stored(scan_export(spark, survey, SURVEY_SCHEMA, "public").select(*USED_SURVEY_COLUMNS), "exported-answers"),
         master=scan_export(spark, master, MASTER_SCHEMA, "continent"),
         cost=scan_export(spark, cost, COST_SCHEMA, "cost"),
         rules=rules,

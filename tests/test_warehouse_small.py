@@ -30,6 +30,8 @@ from starmart.plans.warehouse import (
     warehouse_for,
 )
 from starmart.runtime import scratch_path
+from starmart.sources.csv_io import write_csv
+from starmart.sources.landing import load_exports
 from starmart.sources.schemas import COST_SCHEMA, MASTER_SCHEMA, RULES_SCHEMA, SURVEY_SCHEMA
 from starmart.sources.store import all_manifests, latest_manifest, superseded_builds
 from starmart.sources.tables import RawSources
@@ -303,6 +305,15 @@ def test_only_answers_with_a_repeated_id_are_compared(spark):
     assert pay.count("Aggregate") == 1 and got.count() == 22
 
 
+def test_exports_are_parsed_once_for_a_build(spark, raw_folder):
+    src, zone = RawSources.load(spark, raw_folder), scratch_path(spark, "zone")
+    for name, table in {"public": src.survey, "continent": src.master, "cost": src.cost}.items():
+        write_csv(table, f"{zone}/{name}/{name}.csv")
+    got = load_exports(spark, f"{zone}/public", f"{zone}/continent", f"{zone}/cost", src.rules).survey
+    assert all(not path.endswith(".csv") for path in got.inputFiles())
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, src.survey.select(*got.columns).collect()))
+
+
 def test_a_repeated_cost_name_without_a_country_fails_the_build(spark, raw_folder):
     src = RawSources.load(spark, raw_folder)
     twice = spark.createDataFrame([(8, "Zland", *[1.0] * 6), (9, "Zland ", *[2.0] * 6)], COST_SCHEMA)
